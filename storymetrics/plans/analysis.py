@@ -10,9 +10,12 @@ Beside several jobs is DuckDB SQL that states the same result over the raw
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storymetrics.operators import authors as A
 from storymetrics.operators import engagement as E
+from storymetrics.operators import stats as S
+from storymetrics.operators import tags as T
 from storymetrics.session import work_folder
 from storymetrics.sources.munged import WORKS_SCALAR_SQL, normalize_works, write_works
 from storymetrics.sources.munged import works_metadata as slim
@@ -295,3 +298,138 @@ SELECT author,
   CASE WHEN nd = n AND nh = n AND sxx > 0 AND syy > 0 THEN least(greatest(sxy / sqrt(sxx * syy), -1.0), 1.0) END AS correlation,
   author IN (SELECT author FROM top) AS in_top
 FROM g"""
+
+
+# ---- tags ----
+
+def tag_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.tag_frequency(load_works(spark, data_dir))
+
+
+def top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.top_tags(T.tag_frequency(load_works(spark, data_dir)), n=10)
+
+
+def tag_cloud_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.tag_cloud_terms(T.tag_frequency(load_works(spark, data_dir), kinds=["other_tags"]), min_freq=10, n=30)
+
+
+def warning_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.warning_contrast(load_works(spark, data_dir))
+
+
+def category_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.category_contrast(load_works(spark, data_dir))
+
+
+def relationship_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.relationship_contrast(load_works(spark, data_dir), n=4)
+
+
+def tag_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    works = load_works(spark, data_dir)
+    return T.tag_lift(
+        {
+            "warnings": T.warning_contrast(works),
+            "categories": T.category_contrast(works),
+            "relationships": T.relationship_contrast(works, n=4),
+        }
+    )
+
+
+# ---- distributions ----
+
+HITS_PLOT_RANGE = (0, 7000)
+WORDS_PLOT_RANGE = (0, 50000)
+
+
+def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.box_stats(load_works(spark, data_dir), "hits", ["corpus"], bounds=HITS_PLOT_RANGE)
+
+
+BOX_STATS_SQL = f"""WITH {WORKS_SCALAR_SQL},
+v AS (SELECT corpus, CAST(hits AS DOUBLE) AS v FROM works WHERE hits BETWEEN 0 AND 7000),
+q AS (
+  SELECT corpus, count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3
+  FROM v GROUP BY corpus
+),
+w AS (
+  SELECT q.corpus, min(v) FILTER (WHERE v >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+    max(v) FILTER (WHERE v <= q3 + 1.5 * (q3 - q1)) AS upper_whisker
+  FROM v JOIN q USING (corpus) GROUP BY q.corpus
+)
+SELECT q.corpus, n, q1, median, q3, lower_whisker, upper_whisker,
+  (SELECT count(*) FROM v WHERE v.corpus = q.corpus AND (v.v < w.lower_whisker OR v.v > w.upper_whisker)) AS outliers
+FROM q JOIN w USING (corpus)"""
+
+
+def approx_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.approx_box_stats(load_works(spark, data_dir), "hits", ["corpus"], bounds=HITS_PLOT_RANGE)
+
+
+def cohort_word_values(works: DataFrame) -> DataFrame:
+    """Words per work of every author (by distinct titles) and of the top authors (by rows)."""
+    everyone = A.author_profile(works).select(F.lit("all").alias("cohort"), "words_per_work")
+    top = A.top_authors(works).select(F.lit("top").alias("cohort"), "words_per_work")
+    return everyone.unionByName(top)
+
+
+def density(spark: SparkSession, data_dir: str) -> DataFrame:
+    values = cohort_word_values(load_works(spark, data_dir))
+    return S.density(values, "words_per_work", ["cohort"], bounds=WORDS_PLOT_RANGE, shared_grid=WORDS_PLOT_RANGE)
+
+
+def binned_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    values = cohort_word_values(load_works(spark, data_dir))
+    return S.density(values, "words_per_work", ["cohort"], bounds=WORDS_PLOT_RANGE, shared_grid=WORDS_PLOT_RANGE, binned=True)
+
+
+def violin_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    works = load_works(spark, data_dir)
+    metrics = F.explode(
+        F.array(
+            F.struct(F.lit("hits").alias("metric"), F.col("hits").cast("double").alias("v")),
+            F.struct(F.lit("kudos").alias("metric"), F.col("kudos").cast("double").alias("v")),
+        )
+    )
+    long = works.select("rating", metrics.alias("m")).select("m.metric", "rating", "m.v")
+    return S.density(long, "v", ["metric", "rating"]).select("metric", "rating", "i", "grid", "density")
+
+
+def linear_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.linear_trend(load_works(spark, data_dir))
+
+
+_PAIRS_CTE = """pairs AS (
+  SELECT corpus, 'words_hits' AS pair, CAST(words AS DOUBLE) AS xv, CAST(hits AS DOUBLE) AS yv FROM works
+  UNION ALL SELECT corpus, 'chapters_hits', CAST(try_cast(nullif(split_part(chapters, '/', 1), '') AS INTEGER) AS DOUBLE), CAST(hits AS DOUBLE) FROM works
+  UNION ALL SELECT corpus, 'per_chapter',
+    words / nullif(CAST(try_cast(nullif(split_part(chapters, '/', 1), '') AS INTEGER) AS DOUBLE), 0),
+    hits / nullif(CAST(try_cast(nullif(split_part(chapters, '/', 1), '') AS INTEGER) AS DOUBLE), 0) FROM works
+)"""
+
+LINEAR_TREND_SQL = f"""WITH {WORKS_SCALAR_SQL}, {_PAIRS_CTE},
+g AS (SELECT corpus, pair, regr_count(yv, xv) AS n, regr_sxy(yv, xv) AS sxy, regr_sxx(yv, xv) AS sxx,
+  regr_avgx(yv, xv) AS ax, regr_avgy(yv, xv) AS ay FROM pairs GROUP BY ALL)
+SELECT corpus, pair, CAST(n AS BIGINT) AS n, sxy / nullif(sxx, 0) AS slope, ay - sxy / nullif(sxx, 0) * ax AS intercept FROM g"""
+
+
+def correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.correlation(load_works(spark, data_dir))
+
+
+CORRELATION_SQL = f"""WITH {WORKS_SCALAR_SQL}, {_PAIRS_CTE},
+g AS (SELECT corpus, pair, regr_count(yv, xv) AS n, regr_sxy(yv, xv) AS sxy, regr_sxx(yv, xv) AS sxx, regr_syy(yv, xv) AS syy
+  FROM pairs GROUP BY ALL)
+SELECT corpus, pair, CAST(n AS BIGINT) AS n,
+  CASE WHEN sxx > 0 AND syy > 0 THEN least(greatest(sxy / sqrt(sxx * syy), -1.0), 1.0) END AS r FROM g"""
+
+
+def zscore_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.zscore_outliers(load_works(spark, data_dir), "hits", threshold=3.0)
+
+
+ZSCORE_OUTLIERS_SQL = f"""WITH {WORKS_SCALAR_SQL},
+s AS (SELECT avg(hits) AS m, stddev_samp(hits) AS sd FROM works WHERE hits IS NOT NULL)
+SELECT x, corpus, work_id, hits, (hits - m) / sd AS z FROM works, s
+WHERE hits IS NOT NULL AND sd > 0 AND abs((hits - m) / sd) > 3"""
