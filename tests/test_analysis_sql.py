@@ -27,6 +27,10 @@ CHECKED = [
     "cohort_means",
     "author_trends",
     "author_time_correlation",
+    "box_stats",
+    "linear_trend",
+    "correlation",
+    "zscore_outliers",
 ]
 
 
