@@ -52,3 +52,12 @@ def read_scores(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
     else:
         df = spark.read.parquet(path)
     return standardize_scores(df)
+
+
+def read_score_files(spark: SparkSession, paths: list[str], fmt: str = "parquet") -> DataFrame:
+    """Load several saved result folders, each with its own column names, as one standard table."""
+    frames = [read_scores(spark, p, fmt) for p in paths]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
