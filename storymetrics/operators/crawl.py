@@ -103,38 +103,61 @@ def page_links(classified: DataFrame) -> DataFrame:
     )
 
 
+ORDER = ["fetched_at", "page_id"]
+
+
 def _latest(df: DataFrame, keys: list[str], value: Column, name: str) -> DataFrame:
-    """Per key, ``value`` from the newest row by (fetched_at, page_id)."""
-    return df.groupBy(*keys).agg(F.max_by(value, F.struct("fetched_at", "page_id")).alias(name))
+    """Per key, ``value`` and its (fetched_at, page_id) from the newest row."""
+    order = F.struct(*ORDER)
+    return df.groupBy(*keys).agg(F.max_by(F.struct(order.alias("_order"), value.alias(name)), order).alias("_n")).select(
+        *keys, "_n._order", f"_n.{name}"
+    )
 
 
-def assemble_works(classified: DataFrame) -> DataFrame:
-    """Every listed work with its assembled fields and ``error`` (NULL when it is written).
+# Component tables: name -> key columns. Each holds the newest value per key.
+COMPONENT_KEYS = {"entry": ["corpus", "work_id"], "last_class": ["work_id"], "work_page": ["work_id"], "full_body": ["work_id"]}
+
 
-    The entry comes from the newest listing copy; tags from the newest ok work
-    page; the body from the newest ok full-text page when the work page links
-    one, else from the work page.
+def work_components(classified: DataFrame) -> dict[str, DataFrame]:
+    """The newest listing entry, work-page fetch, ok work page and ok full page per work.
+
+    Each table has its key columns, ``_order`` (fetched_at, page_id) and one
+    value column named like the table. Merging two sets of components keeps
+    the newer value per key, so batches can be merged in any order, twice.
     """
     entries = listing_entries(classified).where(F.col("work_id").isNotNull())
-    entry_cols = [c for c in entries.columns if c not in ("corpus", "work_id")]
-    latest_entry = _latest(entries, ["corpus", "work_id"], F.struct(*entry_cols), "entry").select("corpus", "work_id", "entry.*")
-
+    entry_cols = [c for c in entries.columns if c not in ("corpus", "work_id", "page_id", "fetched_at")]
     work_pages = classified.where(F.col("kind") == "work").withColumn("work_id", work_number(F.col("url")))
-    last_fetch = _latest(work_pages, ["work_id"], F.col("page_class"), "last_class")
-    ok_work = _latest(
-        work_pages.where(F.col("page_class") == "ok"),
-        ["work_id"],
-        F.struct("characters", "categories", "fandoms", "relationships", "other_tags", F.col("body").alias("work_body"), "full_link"),
-        "w",
-    ).select("work_id", "w.*")
+    ok_work = work_pages.where(F.col("page_class") == "ok")
+    work_fields = F.struct("characters", "categories", "fandoms", "relationships", "other_tags", F.col("body").alias("work_body"), "full_link")
     full_pages = classified.where((F.col("kind") == "full") & (F.col("page_class") == "ok")).withColumn("work_id", work_number(F.col("url")))
-    ok_full = _latest(full_pages, ["work_id"], F.col("body"), "full_body").withColumnRenamed("work_id", "full_work_id")
+    return {
+        "entry": _latest(entries, ["corpus", "work_id"], F.struct(*entry_cols), "entry"),
+        "last_class": _latest(work_pages, ["work_id"], F.col("page_class"), "last_class"),
+        "work_page": _latest(ok_work, ["work_id"], work_fields, "work_page"),
+        "full_body": _latest(full_pages, ["work_id"], F.col("body"), "full_body"),
+    }
+
 
+def merge_components(old: DataFrame, new: DataFrame, name: str) -> DataFrame:
+    """Keep the newer value per key from two component tables."""
+    keys = COMPONENT_KEYS[name]
+    both = old.unionByName(new)
+    merged = both.groupBy(*keys).agg(F.max_by(F.struct("_order", name), F.col("_order")).alias("_n"))
+    return merged.select(*keys, "_n._order", f"_n.{name}")
+
+
+def assemble_from_components(parts: dict[str, DataFrame]) -> DataFrame:
+    """Every listed work with its assembled fields and ``error`` (NULL when it is written)."""
+    latest_entry = parts["entry"].select("corpus", "work_id", "entry.*")
+    last_fetch = parts["last_class"].select("work_id", "last_class")
+    ok_work = parts["work_page"].select("work_id", "work_page.*").withColumn("has_work_page", F.lit(True))
+    ok_full = parts["full_body"].select(F.col("work_id").alias("full_work_id"), "full_body").withColumn("has_full_page", F.lit(True))
     joined = (
         latest_entry.join(last_fetch, "work_id", "left")
-        .join(ok_work.withColumn("has_work_page", F.lit(True)), "work_id", "left")
+        .join(ok_work, "work_id", "left")
         .withColumn("full_work_id", work_number(F.col("full_link")))
-        .join(ok_full.withColumn("has_full_page", F.lit(True)), "full_work_id", "left")
+        .join(ok_full, "full_work_id", "left")
     )
     error = (
         F.when(F.col("hits").isNull(), F.lit("missing_hits"))
@@ -144,12 +167,17 @@ def assemble_works(classified: DataFrame) -> DataFrame:
         .when(F.col("full_link").isNotNull() & F.col("has_full_page").isNull(), F.lit("no_full_page"))
     )
     body = F.when(F.col("full_link").isNotNull(), F.col("full_body")).otherwise(F.col("work_body"))
-    columns = {
-        "url": F.col("link"),
-        "story_body": body,
-    }
-    out = joined.select(*[columns.get(c, F.col(c)).alias(c) for c in WORK_COLUMNS], error.alias("error"))
-    return out
+    columns = {"url": F.col("link"), "story_body": body}
+    return joined.select(*[columns.get(c, F.col(c)).alias(c) for c in WORK_COLUMNS], error.alias("error"))
+
+
+def assemble_works(classified: DataFrame) -> DataFrame:
+    """Every listed work, assembled from the newest listing copy, work page and full-text page.
+
+    Tags come from the newest ok work page; the body from the newest ok
+    full-text page when the work page links one, else from the work page.
+    """
+    return assemble_from_components(work_components(classified))
 
 
 def written_works(assembled: DataFrame) -> DataFrame:
