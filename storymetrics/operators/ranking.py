@@ -3,8 +3,8 @@
 Small ``n`` per group uses a partitioned window, which Spark turns into a
 per-partition group limit before the shuffle. Numbering every row of a large
 table (a top-ten-percent cohort, order statistics) uses ``number_rows``: a
-range-partitioned sort whose partitions are checkpointed, counted, and offset
-by the counts of the partitions before them. No step moves all rows to one
+range-partitioned sort whose partitions are stamped, written once, counted,
+and offset by the counts of the partitions before them. No step moves all rows to one
 task, and ties are split across partitions because the sort key includes the
 tie-breakers.
 """
@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storymetrics.session import reliable_checkpoint
+from storymetrics.session import work_folder
 
 
 def _as_cols(cols) -> list[Column]:
@@ -41,28 +41,35 @@ def number_rows(df: DataFrame, order: Sequence, by: Sequence[str] = (), rank_col
     """Number every row 1, 2, ... in ``order`` within each group of ``by``.
 
     A distributed equivalent of ``row_number()`` over a window with no (or a
-    very large) partition. ``order`` must end in a unique key.
+    very large) partition. The sort range-partitions the rows; each task
+    stamps its partition index and a running row id, and the stamped rows are
+    written once to the checkpoint folder so a recomputed task cannot change
+    them. Offsets come from the per-partition counts (one row per partition).
+    ``order`` must end in a unique key.
     """
     spark = df.sparkSession
     sort_cols = [F.col(c).asc_nulls_first() for c in by] + _as_cols(order)
-    sorted_df = reliable_checkpoint(df.orderBy(*sort_cols))
-    tagged = sorted_df.withColumn("_part", F.spark_partition_id()).withColumn("_rowid", F.monotonically_increasing_id())
-    # One row per partition: a table whose size is the partition count.
+    stamped = df.orderBy(*sort_cols).withColumn("_part", F.spark_partition_id()).withColumn("_rowid", F.monotonically_increasing_id())
+    path = work_folder(spark, "numbered")
+    stamped.write.mode("overwrite").parquet(path)
+    tagged = spark.read.schema(stamped.schema).parquet(path)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(
         "_offset", F.coalesce(F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ).select("_part", "_offset")
-    numbered = tagged.join(F.broadcast(offsets), "_part").withColumn(
-        "_global", F.col("_offset") + (F.col("_rowid") - F.shiftleft(F.col("_part").cast("long"), 33)) + 1
-    )
+    local = F.col("_rowid") - F.shiftleft(F.col("_part").cast("long"), 33)
+    numbered = tagged.join(F.broadcast(offsets), "_part").withColumn("_global", F.col("_offset") + local + 1)
     if by:
         starts = numbered.groupBy(*by).agg(F.min("_global").alias("_start"))
         numbered = numbered.join(starts, [numbered[c].eqNullSafe(starts[c]) for c in by]).drop(*[starts[c] for c in by])
         position = F.col("_global") - F.col("_start") + 1
     else:
         position = F.col("_global")
-    out = numbered.withColumn(rank_col, position.cast("int"))
-    return out.drop("_part", "_rowid", "_offset", "_global", "_start")
+    out = numbered.withColumn(rank_col, position.cast("int")).drop("_part", "_rowid", "_offset", "_global", "_start")
+    # Write the numbered rows too, so every later pass is a plain scan.
+    final = work_folder(spark, "numbered")
+    out.write.mode("overwrite").parquet(final)
+    return spark.read.schema(out.schema).parquet(final)
 
 
 def top_fraction(df: DataFrame, order: Sequence, percent: int = 10, n: int | None = None, by: Sequence[str] = (), rank_col: str = "rank") -> DataFrame:

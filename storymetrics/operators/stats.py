@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from storymetrics.functions.aggregates import intercept, pearson, rows, slope
 from storymetrics.functions.cells import per_chapter
 from storymetrics.operators.ranking import number_rows
-from storymetrics.sources.tables import broadcast_if_small
 
 # Gaussian terms beyond this many bandwidths underflow to 0.0 in double precision.
 KERNEL_REACH = 40.0
@@ -33,8 +32,12 @@ def _join_on(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "i
 
 
 def _join_groups(df: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Attach one-row-per-group statistics to every row of the group (NULL group keys match)."""
-    small = broadcast_if_small(stats)
+    """Attach one-row-per-group statistics to every row of the group (NULL group keys match).
+
+    The statistics side has one row per group; adaptive execution broadcasts
+    it when its measured size is under the broadcast threshold.
+    """
+    small = stats
     if not by:
         return _join_on(df, small, by)
     renamed = small.select(*[F.col(c).alias(f"_g_{c}") for c in by], *[c for c in small.columns if c not in by])
@@ -42,14 +45,24 @@ def _join_groups(df: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFram
     return df.join(renamed, cond).drop(*[f"_g_{c}" for c in by])
 
 
-def exact_quantiles(values: DataFrame, value: str, by: Sequence[str], probs: Sequence[float]) -> DataFrame:
+def numbered_values(values: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """Non-NULL values as double ``_v`` with their ascending 1-based position ``_pos`` per group.
+
+    The result reads from a table written once, so later passes over the
+    values (quantiles, whiskers, kernel sums) do not recompute the input.
+    """
+    clean = values.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    return number_rows(clean, [F.col("_v").asc()], by=list(by), rank_col="_pos")
+
+
+def quantiles_of(numbered: DataFrame, by: Sequence[str], probs: Sequence[float]) -> DataFrame:
     """Quantiles by linear interpolation between order statistics at ``(n - 1) * p``.
 
-    Returns one row per group with ``n`` and one column ``q_<i>`` per entry of ``probs``.
+    ``numbered`` comes from ``numbered_values``. Returns one row per group
+    with ``n`` and one column ``q_<i>`` per entry of ``probs``.
     """
     by = list(by)
-    clean = values.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    counts = clean.groupBy(*by).agg(rows().alias("n"))
+    counts = numbered.groupBy(*by).agg(F.max("_pos").cast("long").alias("n"))
     wanted = counts.select(
         *by,
         "n",
@@ -58,8 +71,8 @@ def exact_quantiles(values: DataFrame, value: str, by: Sequence[str], probs: Seq
                 *[
                     F.struct(
                         F.lit(i).alias("qi"),
-                        (F.floor((F.col("n") - 1) * p) + 1).alias("lo"),
-                        (F.ceil((F.col("n") - 1) * p) + 1).alias("hi"),
+                        (F.floor((F.col("n") - 1) * p) + 1).cast("int").alias("lo"),
+                        (F.ceil((F.col("n") - 1) * p) + 1).cast("int").alias("hi"),
                         ((F.col("n") - 1) * p - F.floor((F.col("n") - 1) * p)).alias("frac"),
                     )
                     for i, p in enumerate(probs)
@@ -67,12 +80,8 @@ def exact_quantiles(values: DataFrame, value: str, by: Sequence[str], probs: Seq
             )
         ).alias("w"),
     ).select(*by, "n", "w.*")
-    numbered = number_rows(clean, [F.col("_v").asc()], by=by, rank_col="_pos")
-    positions = wanted.select(*by, F.explode(F.array_distinct(F.array("lo", "hi"))).alias("_pos"))
-    picked = numbered.join(broadcast_if_small(positions), by + ["_pos"], "left_semi") if by else numbered.join(
-        F.broadcast(positions), ["_pos"], "left_semi"
-    )
-    at = picked.select(*by, "_pos", "_v")
+    positions = wanted.select(*by, F.explode(F.array_distinct(F.array("lo", "hi"))).alias("_pos")).distinct()
+    at = numbered.join(positions, by + ["_pos"], "left_semi").select(*by, "_pos", "_v")
     lo = at.select(*by, F.col("_pos").alias("lo"), F.col("_v").alias("v_lo"))
     hi = at.select(*by, F.col("_pos").alias("hi"), F.col("_v").alias("v_hi"))
     joined = wanted.join(lo, by + ["lo"]).join(hi, by + ["hi"])
@@ -82,6 +91,11 @@ def exact_quantiles(values: DataFrame, value: str, by: Sequence[str], probs: Seq
     )
 
 
+def exact_quantiles(values: DataFrame, value: str, by: Sequence[str], probs: Sequence[float]) -> DataFrame:
+    """Exact interpolated quantiles of ``value`` per group (see ``quantiles_of``)."""
+    return quantiles_of(numbered_values(values, value, by), by, probs)
+
+
 def bounded(df: DataFrame, value: str, bounds: tuple[float, float] | None) -> DataFrame:
     """Rows whose value is present and, when bounds are given, inside them (inclusive)."""
     kept = df.where(F.col(value).isNotNull())
@@ -90,24 +104,48 @@ def bounded(df: DataFrame, value: str, bounds: tuple[float, float] | None) -> Da
     return kept
 
 
-def box_stats(df: DataFrame, value: str, by: Sequence[str], bounds: tuple[float, float] | None = None) -> DataFrame:
-    """Quartiles, whiskers at the furthest values within 1.5 IQR, and the outlier count."""
-    by = list(by)
-    vals = bounded(df, value, bounds).select(*by, F.col(value).cast("double").alias("_v"))
-    q = exact_quantiles(vals, "_v", by, [0.25, 0.5, 0.75]).select(
-        *by, "n", F.col("q_0").alias("q1"), F.col("q_1").alias("median"), F.col("q_2").alias("q3")
+def small_domain_quantiles(values: DataFrame, value: str, by: Sequence[str], probs: Sequence[float]) -> DataFrame:
+    """Exact interpolated quantiles with Spark's ``percentile`` aggregate.
+
+    ``percentile`` keeps one counter per distinct value and merges partial
+    buffers, so it is bounded only when the values come from a small domain,
+    such as whole numbers between fixed bounds. Use ``quantiles_of`` otherwise.
+    """
+    g = values.where(F.col(value).isNotNull()).groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n"), F.percentile(F.col(value).cast("double"), F.array(*[F.lit(p) for p in probs])).alias("_q")
     )
-    fences = q.select(*by, (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lf"), (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_uf"))
-    w = _join_groups(vals, fences, by).groupBy(*by).agg(
+    return g.select(*by, "n", *[F.col("_q")[i].alias(f"q_{i}") for i in range(len(probs))])
+
+
+def box_stats(
+    df: DataFrame, value: str, by: Sequence[str], bounds: tuple[float, float] | None = None, whole_numbers: bool = False
+) -> DataFrame:
+    """Quartiles, whiskers at the furthest values within 1.5 IQR, and the outlier count.
+
+    With ``whole_numbers`` and ``bounds`` the values have at most
+    ``hi - lo + 1`` distinct values per group, and the quartiles come from
+    one bounded ``percentile`` aggregate; otherwise from a distributed sort.
+    A value lies beyond its whisker exactly when it lies beyond the fence, so
+    whiskers and outliers come from one further pass over the values.
+    """
+    by = list(by)
+    inside = bounded(df, value, bounds).select(*by, F.col(value).cast("double").alias("_v"))
+    if whole_numbers and bounds is not None:
+        q = small_domain_quantiles(inside, "_v", by, [0.25, 0.5, 0.75])
+        values = inside
+    else:
+        numbered = numbered_values(inside, "_v", by)
+        q = quantiles_of(numbered, by, [0.25, 0.5, 0.75])
+        values = numbered.select(*by, "_v")
+    q = q.select(*by, "n", F.col("q_0").alias("q1"), F.col("q_1").alias("median"), F.col("q_2").alias("q3"))
+    iqr = F.col("q3") - F.col("q1")
+    fences = q.select(*by, (F.col("q1") - 1.5 * iqr).alias("_lf"), (F.col("q3") + 1.5 * iqr).alias("_uf"))
+    w = _join_groups(values, fences, by).groupBy(*by).agg(
         F.min(F.when(F.col("_v") >= F.col("_lf"), F.col("_v"))).alias("lower_whisker"),
         F.max(F.when(F.col("_v") <= F.col("_uf"), F.col("_v"))).alias("upper_whisker"),
-        F.min("_lf").alias("_lf"),
-        F.min("_uf").alias("_uf"),
-    )
-    out_counts = _join_groups(vals, w.select(*by, "lower_whisker", "upper_whisker"), by).groupBy(*by).agg(
-        F.count_if((F.col("_v") < F.col("lower_whisker")) | (F.col("_v") > F.col("upper_whisker"))).alias("outliers")
+        F.count_if((F.col("_v") < F.col("_lf")) | (F.col("_v") > F.col("_uf"))).alias("outliers"),
     )
-    joined = q.join(w, by).join(out_counts, by)
+    joined = _join_on(q, w, by)
     return joined.select(*by, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
 
 
@@ -120,20 +158,18 @@ def approx_box_stats(df: DataFrame, value: str, by: Sequence[str], bounds=None,
     return g.select(*by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
 
 
-def bandwidth(values: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+def bandwidth(numbered: DataFrame, by: Sequence[str]) -> DataFrame:
     """Silverman's rule per group: ``0.9 * min(sd, IQR / 1.34) * n^(-1/5)``.
 
-    When that minimum is 0 the first non-zero of sd, |value| and 1 is used
-    (sd is 0 only when every value is equal). Groups of fewer than two values
-    get no row.
+    ``numbered`` comes from ``numbered_values``. When that minimum is 0 the
+    first non-zero of sd, |value| and 1 is used (sd is 0 only when every value
+    is equal, so any value stands for the first). Groups of fewer than two
+    values get no row.
     """
     by = list(by)
-    moments = values.groupBy(*by).agg(
-        F.stddev_samp(F.col(value)).alias("sd"), F.min(F.col(value)).alias("lo"), F.max(F.col(value)).alias("hi")
-    )
-    q = exact_quantiles(values, value, by, [0.25, 0.75])
-    g = _join_on(q, moments, by)
-    g = g.where(F.col("n") >= 2)
+    moments = numbered.groupBy(*by).agg(F.stddev_samp("_v").alias("sd"), F.min("_v").alias("lo"), F.max("_v").alias("hi"))
+    q = quantiles_of(numbered, by, [0.25, 0.75])
+    g = _join_on(q, moments, by).where(F.col("n") >= 2)
     b = F.least(F.col("sd"), (F.col("q_1") - F.col("q_0")) / 1.34)
     b = F.when(b > 0, b).when(F.col("sd") > 0, F.col("sd")).when(F.abs(F.col("lo")) > 0, F.abs(F.col("lo"))).otherwise(F.lit(1.0))
     return g.select(*by, "n", "lo", "hi", (0.9 * b * F.pow(F.col("n").cast("double"), -0.2)).alias("h"))
@@ -185,8 +221,9 @@ def density(
     grid, so the cost no longer grows with rows times grid points.
     """
     by = list(by)
-    vals = bounded(df, value, bounds).select(*by, F.col(value).cast("double").alias("_v"))
-    bw = bandwidth(vals, "_v", by)
+    numbered = numbered_values(bounded(df, value, bounds), value, by)
+    vals = numbered.select(*by, "_v")
+    bw = bandwidth(numbered, by)
     if shared_grid is not None:
         lo, hi = float(shared_grid[0]), float(shared_grid[1])
         bw = bw.withColumn("g0", F.lit(lo)).withColumn("step", F.lit((hi - lo) / (points - 1)))

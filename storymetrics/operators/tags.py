@@ -17,7 +17,6 @@ from storymetrics.functions.aggregates import ratio, rows
 from storymetrics.functions.cells import CATEGORY_LABELS, WARNING_LABELS
 from storymetrics.functions.lists import normalize_relationships
 from storymetrics.operators.ranking import top_n
-from storymetrics.sources.tables import broadcast_if_small
 
 # Tag kinds counted by ``tag_frequency``: output name and the works column.
 FREQUENCY_KINDS = ["other_tags", "warnings", "relationships"]
@@ -61,7 +60,7 @@ def tag_contrast(works: DataFrame, tags_col: Column, wanted: DataFrame) -> DataF
     """
     base = works.select("corpus", "hits", tags_col.alias("_tags"))
     totals = base.groupBy("corpus").agg(rows().alias("_rows"), F.count("hits").alias("_hit_rows"), F.sum("hits").alias("_hits"))
-    wanted = broadcast_if_small(wanted.select("corpus", "tag").distinct())
+    wanted = wanted.select("corpus", "tag").distinct()
     held = base.select("corpus", "hits", F.explode(F.array_distinct("_tags")).alias("tag")).join(wanted, ["corpus", "tag"], "left_semi")
     with_side = held.groupBy("corpus", "tag").agg(rows().alias("_w_rows"), F.count("hits").alias("_w_hit_rows"), F.sum("hits").alias("_w_hits"))
     grid = wanted.join(totals, "corpus").join(with_side, ["corpus", "tag"], "left").fillna(0, ["_w_rows", "_w_hit_rows"])

@@ -344,7 +344,7 @@ WORDS_PLOT_RANGE = (0, 50000)
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.box_stats(load_works(spark, data_dir), "hits", ["corpus"], bounds=HITS_PLOT_RANGE)
+    return S.box_stats(load_works(spark, data_dir), "hits", ["corpus"], bounds=HITS_PLOT_RANGE, whole_numbers=True)
 
 
 BOX_STATS_SQL = f"""WITH {WORKS_SCALAR_SQL},

@@ -67,7 +67,24 @@ def normalize_works(munged: DataFrame) -> DataFrame:
     shows keeps one row per show. Unused columns are pruned by the optimizer,
     so a query that never reads bodies never reads them from storage.
     """
-    df = munged.dropDuplicates(["x"])
+    return munged.dropDuplicates(["x"]).select(*_normalized_columns())
+
+
+_COLUMN_CACHE: dict = {}
+
+
+def _normalized_columns() -> list:
+    """The typed column expressions, built once per JVM (they are not bound to any DataFrame)."""
+    from pyspark import SparkContext
+
+    key = id(SparkContext._active_spark_context)
+    if key not in _COLUMN_CACHE:
+        _COLUMN_CACHE.clear()
+        _COLUMN_CACHE[key] = _build_normalized_columns()
+    return _COLUMN_CACHE[key]
+
+
+def _build_normalized_columns() -> list:
     text = lambda name: clean_cell(F.col(name))
     current, total = split_chapters(text("chapters"))
     lists = {new: parse_tag_list(text(old)) for old, new in LIST_COLUMNS.items()}
@@ -103,7 +120,7 @@ def normalize_works(munged: DataFrame) -> DataFrame:
         "series": text("series"),
         "search_page": F.col("search_page"),
     }
-    return df.select(*[columns[c].alias(c) for c in NORMALIZED_COLUMNS])
+    return [columns[c].alias(c) for c in NORMALIZED_COLUMNS]
 
 
 def works_metadata(works: DataFrame) -> DataFrame:
