@@ -46,8 +46,8 @@ def ratio(num, den) -> Column:
 def pearson(x, y) -> Column:
     """Pearson correlation on complete pairs; NULL for fewer than two pairs or a constant side."""
     r = F.try_divide(F.regr_sxy(_col(y), _col(x)), F.sqrt(F.regr_sxx(_col(y), _col(x)) * F.regr_syy(_col(y), _col(x))))
-    r = F.when(F.isnan(r), F.lit(None)).otherwise(r)
-    return F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+    # greatest and least skip NULLs, so clamp only a present value.
+    return F.when(r.isNotNull() & ~F.isnan(r), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
 
 
 def slope(x, y) -> Column:

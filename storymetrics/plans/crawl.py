@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storymetrics.operators import crawl as C
-from storymetrics.schema import WORKS
+from storymetrics.schema import WORKS, with_field
 from storymetrics.session import work_folder
 from storymetrics.sources.html_pages import parse_pages
 from storymetrics.sources.tables import read_archive_pages
@@ -66,7 +66,7 @@ def crawl_ingest(spark: SparkSession, pages: DataFrame, out_dir: str) -> dict[st
     status = F.when(F.col("error").isNull(), F.lit("written")).otherwise(F.lit("rejected"))
     assembled_dir = f"{out_dir}/assembled"
     assembled.withColumn("status", status).write.mode("overwrite").partitionBy("status", "corpus").parquet(assembled_dir)
-    stored = spark.read.schema(assembled.schema.add("status", "string")).parquet(assembled_dir)
+    stored = spark.read.schema(with_field(assembled.schema, "status")).parquet(assembled_dir)
     summary_dir = f"{out_dir}/summary"
     C.ingest_summary(stored).write.mode("overwrite").parquet(summary_dir)
     return {

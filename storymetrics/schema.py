@@ -135,3 +135,8 @@ WORK_FIELDS = [
 ]
 WORKS = StructType([StructField(n, t) for n, t in WORK_FIELDS])
 WORK_COLUMNS = [n for n, _ in WORK_FIELDS]
+
+
+def with_field(struct: StructType, name: str, data_type=STR) -> StructType:
+    """A copy of ``struct`` with one more field (``StructType.add`` would change it in place)."""
+    return StructType(list(struct.fields) + [StructField(name, data_type)])

@@ -221,5 +221,5 @@ def write_typed_exports(typed: DataFrame, path: str) -> tuple[str, str]:
 
 def read_typed_exports(spark: SparkSession, path: str, typed_schema, status: str) -> DataFrame:
     """Read back one side of ``write_typed_exports`` (``ok`` or ``quarantined``), empty sides included."""
-    full = typed_schema.add("status", schema.STR)
+    full = schema.with_field(typed_schema, "status")
     return spark.read.schema(full).parquet(path).where(F.col("status") == status).drop("status")

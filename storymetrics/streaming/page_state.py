@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from storymetrics.operators import crawl as C
+from storymetrics.schema import with_field
 from storymetrics.sources.html_pages import parse_pages
 
 _LOG_SCHEMA = StructType([StructField("batch_id", LongType()), StructField("version", LongType())])
@@ -84,12 +85,14 @@ class PageState:
         status = F.when(F.col("error").isNull(), F.lit("written")).otherwise(F.lit("rejected"))
         out = self.path(version, "assembled")
         assembled.withColumn("status", status).write.mode("overwrite").partitionBy("status", "corpus").parquet(out)
-        stored = self.spark.read.parquet(out)
+        stored = self.spark.read.schema(with_field(assembled.schema, "status")).parquet(out)
         C.ingest_summary(stored).write.mode("overwrite").parquet(self.path(version, "summary"))
 
     def assembled(self, version: int | None = None) -> DataFrame:
+        """The assembled works of a version; the schema is given so an empty version reads as empty."""
         v = self.version() if version is None else version
-        return self.spark.read.parquet(self.path(v, "assembled"))
+        struct = with_field(C.assemble_from_components(self.components(v)).schema, "status")
+        return self.spark.read.schema(struct).parquet(self.path(v, "assembled"))
 
     def works(self, version: int | None = None) -> DataFrame:
         return self.assembled(version).where(F.col("status") == "written")
