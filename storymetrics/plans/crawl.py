@@ -82,7 +82,8 @@ def _ingest(spark: SparkSession, data_dir: str, shows: Sequence[str] | None = No
     if shows is not None:
         pages = pages.where(F.col("corpus").isin(*shows))
     out = crawl_ingest(spark, pages, work_folder(spark, "crawl-ingest"))
-    assembled = spark.read.parquet(out["assembled"])
+    struct = with_field(C.assemble_works(spark.read.parquet(out["parsed"])).schema, "status")
+    assembled = spark.read.schema(struct).parquet(out["assembled"])
     return assembled, out
 
 
