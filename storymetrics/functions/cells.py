@@ -116,3 +116,15 @@ def per_chapter(c, chapters) -> Column:
 def corpus_slug(c) -> Column:
     """A search tag as a file name: runs of non-word characters to ``_``, outer ``_`` trimmed."""
     return F.btrim(F.regexp_replace(_col(c), r"(?U)\W+", "_"), F.lit("_"))
+
+
+def parse_date(c) -> Column:
+    """Any of the archive's date spellings: ``yyyy-MM-dd``, ``yyyy/MM/dd`` or ``d MMM yyyy``."""
+    c = trim_cell(_col(c))
+    return F.coalesce(parse_iso_date(c), parse_listing_date(c))
+
+
+def date_parts(c) -> tuple[Column, Column]:
+    """Calendar year and days since 1970-01-01 of a date."""
+    c = _col(c)
+    return F.year(c), F.unix_date(c)

@@ -34,8 +34,7 @@ def stop_words(extra: Sequence[str] = NARRATIVE_WORDS) -> list[str]:
 
 def raw_tokens(body: Column) -> Column:
     """Delete all but ASCII letters and white space, lower-case, split, drop empty tokens."""
-    letters = F.lower(F.regexp_replace(body, f"[^A-Za-z{_ASCII_SPACE}]", ""))
-    return F.array_remove(F.split(letters, f"[{_ASCII_SPACE}]+"), "")
+    return tokenize(clean_text(body))
 
 
 def clean_tokens(works: DataFrame, keep: Sequence[str] = ("x", "corpus", "work_id"), extra: Sequence[str] = NARRATIVE_WORDS) -> DataFrame:
@@ -55,7 +54,7 @@ def word_frequency(tokens: DataFrame, by: Sequence[str] = ("corpus",)) -> DataFr
 def sole_fandom(works: DataFrame, search_tags: DataFrame) -> DataFrame:
     """Works whose fandom list is exactly the one-element list of their show's fandom."""
     shows = search_tags.select("corpus", "home_fandom")
-    joined = works.join(F.broadcast(shows), "corpus")
+    joined = works.join(shows, "corpus")
     return joined.where(F.col("fandoms") == F.array(F.col("home_fandom"))).drop("home_fandom")
 
 
@@ -124,7 +123,7 @@ def flesch_kincaid(works: DataFrame, min_words: int = 100, keep: Sequence[str] =
         - F.lit(15.59)
     )
     scored = works.where(F.col("words") > min_words).select(*keep, score.alias("fk_score"))
-    return scored.withColumn("grade_level", F.bround("fk_score", 0).cast("int"))
+    return scored.withColumn("grade_level", grade_level(F.col("fk_score")))
 
 
 def attach_readability(works: DataFrame, scores: DataFrame, min_words: int = 100) -> DataFrame:
@@ -153,3 +152,24 @@ def author_readability(scored: DataFrame) -> DataFrame:
         "mean_grade",
         "mean_score",
     )
+
+
+def clean_text(body: Column) -> Column:
+    """Delete all but ASCII letters and ASCII white space, then lower-case."""
+    return F.lower(F.regexp_replace(body, f"[^A-Za-z{_ASCII_SPACE}]", ""))
+
+
+def tokenize(text: Column) -> Column:
+    """Split cleaned text on runs of ASCII white space; empty tokens are dropped."""
+    return F.array_remove(F.split(text, f"[{_ASCII_SPACE}]+"), "")
+
+
+def remove_stop_words(tokens: Column, words: Sequence[str] | None = None) -> Column:
+    """Drop stop words from a token array, keeping order and repeats."""
+    stops = F.array(*[F.lit(w) for w in (words if words is not None else stop_words())])
+    return F.filter(tokens, lambda t: ~F.array_contains(stops, t))
+
+
+def grade_level(score: Column) -> Column:
+    """Whole-number grade: the score rounded half to even."""
+    return F.bround(score, 0).cast("int")
