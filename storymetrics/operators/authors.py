@@ -76,13 +76,14 @@ def prolific_top_authors(top: DataFrame, n: int = 5) -> DataFrame:
 
 def in_cohort(works: DataFrame, authors: DataFrame) -> DataFrame:
     """Works whose author is in ``authors`` (a semi-join on the author key)."""
-    return works.join(authors.select("author"), works["author"].eqNullSafe(authors["author"]), "left_semi")
+    members = authors.select(F.col("author").alias("_member"))
+    return works.join(members, F.col("author").eqNullSafe(F.col("_member")), "left_semi")
 
 
 def mark_cohort(df: DataFrame, authors: DataFrame, name: str) -> DataFrame:
     """Add a boolean ``name``: the row's author is in ``authors``."""
     keys = authors.select(F.col("author").alias("_member")).distinct().withColumn("_flag", F.lit(True))
-    joined = df.join(keys, df["author"].eqNullSafe(keys["_member"]), "left")
+    joined = df.join(keys, F.col("author").eqNullSafe(F.col("_member")), "left")
     return joined.withColumn(name, F.coalesce(F.col("_flag"), F.lit(False))).drop("_member", "_flag")
 
 

@@ -58,10 +58,12 @@ def number_rows(df: DataFrame, order: Sequence, by: Sequence[str] = (), rank_col
         "_offset", F.coalesce(F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ).select("_part", "_offset")
     local = F.col("_rowid") - F.shiftleft(F.col("_part").cast("long"), 33)
+    # offsets has one row per sort partition, a size fixed by the shuffle partition count.
     numbered = tagged.join(F.broadcast(offsets), "_part").withColumn("_global", F.col("_offset") + local + 1)
     if by:
         starts = numbered.groupBy(*by).agg(F.min("_global").alias("_start"))
-        numbered = numbered.join(starts, [numbered[c].eqNullSafe(starts[c]) for c in by]).drop(*[starts[c] for c in by])
+        starts = starts.select(*[F.col(c).alias(f"_s_{c}") for c in by], "_start")
+        numbered = numbered.join(starts, [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in by]).drop(*[f"_s_{c}" for c in by])
         position = F.col("_global") - F.col("_start") + 1
     else:
         position = F.col("_global")
@@ -79,7 +81,8 @@ def top_fraction(df: DataFrame, order: Sequence, percent: int = 10, n: int | Non
         return numbered.where(F.col(rank_col) <= n)
     sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows")) if by else None
     if by:
-        numbered = numbered.join(sizes, [numbered[c].eqNullSafe(sizes[c]) for c in by]).drop(*[sizes[c] for c in by])
+        sizes = sizes.select(*[F.col(c).alias(f"_s_{c}") for c in by], "_rows")
+        numbered = numbered.join(sizes, [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in by]).drop(*[f"_s_{c}" for c in by])
         k = _cohort_size(F.col("_rows"), percent)
         return numbered.where(F.col(rank_col) <= k).drop("_rows")
     total = df.select(F.count(F.lit(1))).scalar()
