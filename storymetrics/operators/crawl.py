@@ -197,3 +197,30 @@ def ingest_summary(assembled: DataFrame) -> DataFrame:
         F.count_if(F.col("error").isNotNull()).alias("skipped"),
     )
     return g.select("corpus", "listed", "written", "skipped")
+
+
+def explode_listings(classified: DataFrame) -> DataFrame:
+    """One row per listed work on each ok listing page: its position and raw parsed entry."""
+    ok = classified.where((F.col("kind") == "listing") & (F.col("page_class") == "ok"))
+    return ok.select("page_id", "corpus", F.posexplode("entries").alias("position", "entry"))
+
+
+def listing_metadata(entries: DataFrame) -> DataFrame:
+    """The descriptive fields of listing entries (title, link, author, gift, summary, series, date, language)."""
+    return entries.select(
+        "page_id", "position", "corpus", "link", "work_id", "title", "author", "commissioned_for", "summary", "series",
+        "date_published", "language",
+    )
+
+
+def listing_counters(entries: DataFrame) -> DataFrame:
+    """The counters of listing entries; absent optional counters are 0, absent hits and words NULL."""
+    return entries.select(
+        "page_id", "position", "hits", "kudos", "comments", "bookmarks", "collections", "words", "chapters",
+        "current_chapter", "total_chapters",
+    )
+
+
+def listing_tags(entries: DataFrame) -> DataFrame:
+    """Rating, split warnings and the free tag links of listing entries."""
+    return entries.select("page_id", "position", "rating", "warnings", "tags")

@@ -223,3 +223,47 @@ def read_typed_exports(spark: SparkSession, path: str, typed_schema, status: str
     """Read back one side of ``write_typed_exports`` (``ok`` or ``quarantined``), empty sides included."""
     full = schema.with_field(typed_schema, "status")
     return spark.read.schema(full).parquet(path).where(F.col("status") == status).drop("status")
+
+
+def works_to_export_rows(works: DataFrame) -> DataFrame:
+    """The typed works table back as the 23 export cells: list literals, ``N/A`` for missing text.
+
+    Counters are written as plain digits and dates as ``dd MMM yyyy``; the
+    row keeps ``corpus`` so the writer can emit one output per show.
+    """
+    from storymetrics.functions.lists import format_tag_list
+
+    na = lambda c: F.coalesce(c.cast("string"), F.lit("N/A"))
+    cells = {
+        "title": F.col("title"),
+        "author": F.col("author"),
+        "date_published": na(F.date_format("date_published", "dd MMM yyyy")),
+        "commissioned_for": na(F.col("commissioned_for")),
+        "summary": na(F.col("summary")),
+        "hits": na(F.col("hits")),
+        "kudos": na(F.col("kudos")),
+        "comments": na(F.col("comments")),
+        "language": na(F.col("language")),
+        "fandom": format_tag_list(F.col("fandoms")),
+        "rating": F.col("rating"),
+        "warnings": F.when(F.col("warnings").isNull(), F.lit("N/A")).otherwise(
+            format_tag_list(F.array(F.array_join(F.col("warnings"), ", ")))
+        ),
+        "chapters": na(F.col("chapters")),
+        "words": na(F.col("words")),
+        "url": na(F.col("url")),
+        "story_body": na(F.col("story_body")),
+        "category": format_tag_list(F.col("categories")),
+        "characters": format_tag_list(F.col("characters")),
+        "relationships": format_tag_list(F.col("relationships")),
+        "other_tags": format_tag_list(F.col("other_tags")),
+        "bookmarks": na(F.col("bookmarks")),
+        "collections": na(F.col("collections")),
+        "series": na(F.col("series")),
+    }
+    return works.select("corpus", *[cells[c].alias(c) for c in schema.EXPORT_COLUMNS])
+
+
+def write_works_export(works: DataFrame, path: str) -> None:
+    """Write the works table as export CSV, one output folder per show."""
+    write_works_csv(works_to_export_rows(works), path, by="corpus")
