@@ -47,8 +47,13 @@ def clean_tokens(works: DataFrame, keep: Sequence[str] = ("x", "corpus", "work_i
 
 
 def word_frequency(tokens: DataFrame, by: Sequence[str] = ("corpus",)) -> DataFrame:
-    """Occurrences of every token per group."""
-    return tokens.select(*by, F.explode("tokens").alias("word")).groupBy(*by, "word").agg(rows().alias("n"))
+    """Occurrences of every token per group.
+
+    ``explode_outer`` keeps the optimizer from adding a ``size(tokens) > 0``
+    filter, which would evaluate the whole tokenizer a second time per row.
+    """
+    words = tokens.select(*by, F.explode_outer("tokens").alias("word")).where(F.col("word").isNotNull())
+    return words.groupBy(*by, "word").agg(rows().alias("n"))
 
 
 def sole_fandom(works: DataFrame, search_tags: DataFrame) -> DataFrame:
@@ -77,7 +82,9 @@ def cloud_text(body: Column) -> Column:
 def term_document_counts(works: DataFrame, min_length: int = 3, keep: Sequence[str] = ("x", "corpus")) -> DataFrame:
     """Per work and term, occurrences of terms of at least ``min_length`` characters."""
     terms = F.filter(F.split(cloud_text(F.col("story_body")), r"\s+"), lambda t: F.length(t) >= min_length)
-    exploded = works.where(F.col("story_body").isNotNull()).select(*keep, F.explode(terms).alias("term"))
+    # explode_outer: an inner explode makes the optimizer re-run the cleaning for a size filter.
+    exploded = works.where(F.col("story_body").isNotNull()).select(*keep, F.explode_outer(terms).alias("term"))
+    exploded = exploded.where(F.col("term").isNotNull())
     return exploded.groupBy(*keep, "term").agg(rows().alias("n"))
 
 

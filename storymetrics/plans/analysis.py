@@ -1,8 +1,9 @@
 """Analysis jobs over the stacked export: each takes (spark, data_dir) and returns a DataFrame.
 
-``data_dir`` holds the stored tables as ``<name>.parquet``. Every job types
-the export with ``normalize_works`` inside its own plan, so the optimizer
-prunes the columns it does not read (bodies stay on disk for metadata work).
+``data_dir`` holds the stored tables as ``<name>.parquet``. The export is
+typed once per session and source version (``load_works``) and written as
+Parquet; jobs read that table, so the optimizer prunes the columns they do
+not read (bodies stay on disk for metadata work).
 Beside several jobs is DuckDB SQL that states the same result over the raw
 ``munged_exports`` table; the tests compare the two.
 """
@@ -19,19 +20,50 @@ from storymetrics.operators import tags as T
 from storymetrics.session import work_folder
 from storymetrics.sources.munged import WORKS_SCALAR_SQL, normalize_works, write_works
 from storymetrics.sources.munged import works_metadata as slim
-from storymetrics.sources.tables import read_munged_exports, read_search_tags
+from storymetrics.sources.tables import read_munged_exports, read_search_tags, table_path
+
+
+_TYPED_TABLES: dict = {}
+
+
+def _source_signature(spark: SparkSession, path: str) -> tuple:
+    """Sizes and modification times of the files under ``path`` (a listing, no data read)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(p, True)
+    out = []
+    while files.hasNext():
+        status = files.next()
+        out.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(out))
 
 
 def load_works(spark: SparkSession, data_dir: str) -> DataFrame:
-    return normalize_works(read_munged_exports(spark, data_dir))
+    """The typed works table of ``data_dir``, typed once per session and source version.
+
+    The first call de-duplicates and types the export and writes the result,
+    partitioned by show, to the checkpoint folder; later calls in the same
+    application read that table while the source files are unchanged. Every
+    job therefore scans typed Parquet with pruned columns instead of
+    re-shuffling and re-parsing the raw export.
+    """
+    source = table_path(data_dir, "munged_exports")
+    key = (spark.sparkContext.applicationId, source, _source_signature(spark, source))
+    typed = normalize_works(read_munged_exports(spark, data_dir))
+    if key not in _TYPED_TABLES:
+        path = work_folder(spark, "typed-works")
+        write_works(typed, path)
+        _TYPED_TABLES[key] = path
+    return spark.read.schema(typed.schema).parquet(_TYPED_TABLES[key]).select(*typed.columns)
 
 
 def normalized_works(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the export, write it as Parquet partitioned by show, and read the written table."""
-    works = load_works(spark, data_dir)
+    works = normalize_works(read_munged_exports(spark, data_dir))
     path = work_folder(spark, "works")
     write_works(works, path)
-    return spark.read.parquet(path).select(*works.columns)
+    return spark.read.schema(works.schema).parquet(path).select(*works.columns)
 
 
 def works_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +71,7 @@ def works_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     works = slim(load_works(spark, data_dir))
     path = work_folder(spark, "works-metadata")
     write_works(works, path)
-    return spark.read.parquet(path).select(*works.columns)
+    return spark.read.schema(works.schema).parquet(path).select(*works.columns)
 
 
 def works_per_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """Whole studies as one job each, returned as a long keyed table.
 
-Each study types the export once, writes it, and runs its sections over the
-written table, so the export is parsed a single time however many sections
-read it. Sections are stacked as rows of (section, corpus, key, metric,
+Each study runs its sections over the written typed table, so the export is
+parsed a single time however many sections read it. Sections are stacked as rows of (section, corpus, key, metric,
 value): one row per number, keyed by the section's own grouping columns.
 """
 
@@ -19,7 +18,6 @@ from storymetrics.operators import stats as S
 from storymetrics.operators import tags as T
 from storymetrics.operators import text as X
 from storymetrics.plans.analysis import HITS_PLOT_RANGE, WORDS_PLOT_RANGE, cohort_word_values, load_works
-from storymetrics.session import work_folder
 from storymetrics.sources.tables import read_search_tags
 
 STUDY_COLUMNS = ["section", "corpus", "key", "metric", "value"]
@@ -46,13 +44,9 @@ def stack(parts: list[DataFrame]) -> DataFrame:
 
 
 def stored_works(spark: SparkSession, data_dir: str, with_bodies: bool = False) -> DataFrame:
-    """Type the export once and read it back from a written table."""
+    """The typed works table, read from its written copy (see ``load_works``)."""
     works = load_works(spark, data_dir)
-    if not with_bodies:
-        works = works.drop("story_body")
-    path = work_folder(spark, "study-works")
-    works.write.mode("overwrite").partitionBy("corpus").parquet(path)
-    return spark.read.parquet(path).select(*works.columns)
+    return works if with_bodies else works.drop("story_body")
 
 
 def length_bands(works: DataFrame) -> DataFrame:
@@ -83,7 +77,7 @@ def popularity_report(spark: SparkSession, data_dir: str) -> DataFrame:
         melt(A.cohort_means(meta, top), "cohort_means", [], ["all_hits_per_work", "all_words_per_work", "top_hits_per_work", "top_words_per_work"], corpus=None),
         melt(readability, "readability", [], ["authors", "mean_grade", "mean_score"]),
         melt(lift, "tag_lift", ["kind", "tag"], ["with_works", "without_works", "prevalence", "hits_gap", "hits_ratio"]),
-        melt(S.box_stats(meta, "hits", ["corpus"], bounds=HITS_PLOT_RANGE), "hits_box", [], ["n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers"]),
+        melt(S.box_stats(meta, "hits", ["corpus"], bounds=HITS_PLOT_RANGE, whole_numbers=True), "hits_box", [], ["n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers"]),
         melt(S.correlation(meta), "correlation", ["pair"], ["n", "r"]),
         melt(S.linear_trend(meta), "linear_trend", ["pair"], ["n", "slope", "intercept"]),
     ]
