@@ -51,7 +51,7 @@ def number_rows(df: DataFrame, order: Sequence, by: Sequence[str] = (), rank_col
     sort_cols = [F.col(c).asc_nulls_first() for c in by] + _as_cols(order)
     stamped = df.orderBy(*sort_cols).withColumn("_part", F.spark_partition_id()).withColumn("_rowid", F.monotonically_increasing_id())
     path = work_folder(spark, "numbered")
-    stamped.write.mode("overwrite").parquet(path)
+    stamped.write.mode("errorifexists").parquet(path)
     tagged = spark.read.schema(stamped.schema).parquet(path)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(
@@ -70,7 +70,7 @@ def number_rows(df: DataFrame, order: Sequence, by: Sequence[str] = (), rank_col
     out = numbered.withColumn(rank_col, position.cast("int")).drop("_part", "_rowid", "_offset", "_global", "_start")
     # Write the numbered rows too, so every later pass is a plain scan.
     final = work_folder(spark, "numbered")
-    out.write.mode("overwrite").parquet(final)
+    out.write.mode("errorifexists").parquet(final)
     return spark.read.schema(out.schema).parquet(final)
 
 

@@ -56,19 +56,21 @@ def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawl_ingest(spark: SparkSession, pages: DataFrame, out_dir: str) -> dict[str, str]:
     """Run the batch ingest over ``pages`` and write works, rejects and counts under ``out_dir``.
 
+    ``out_dir`` must not exist yet; nothing already stored is replaced.
+
     Pages are classified before any extraction and parsed exactly once: the
     parsed table is written first and every later step reads it.
     """
     parsed_dir = f"{out_dir}/parsed_pages"
-    C.classify(parse_pages(pages)).write.mode("overwrite").parquet(parsed_dir)
+    C.classify(parse_pages(pages)).write.mode("errorifexists").parquet(parsed_dir)
     classified = spark.read.parquet(parsed_dir)
     assembled = C.assemble_works(classified)
     status = F.when(F.col("error").isNull(), F.lit("written")).otherwise(F.lit("rejected"))
     assembled_dir = f"{out_dir}/assembled"
-    assembled.withColumn("status", status).write.mode("overwrite").partitionBy("status", "corpus").parquet(assembled_dir)
+    assembled.withColumn("status", status).write.mode("errorifexists").partitionBy("status", "corpus").parquet(assembled_dir)
     stored = spark.read.schema(with_field(assembled.schema, "status")).parquet(assembled_dir)
     summary_dir = f"{out_dir}/summary"
-    C.ingest_summary(stored).write.mode("overwrite").parquet(summary_dir)
+    C.ingest_summary(stored).write.mode("errorifexists").parquet(summary_dir)
     return {
         "works": f"{assembled_dir}/status=written",
         "assembled": assembled_dir,

@@ -13,7 +13,7 @@ def clean_legacy_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the legacy cleaner to every export row, write the cleaned table and read it back."""
     cleaned = X.clean_legacy_exports(read_work_exports(spark, data_dir))
     path = work_folder(spark, "cleaned-exports")
-    cleaned.write.mode("overwrite").parquet(path)
+    cleaned.write.mode("errorifexists").parquet(path)
     return spark.read.schema(cleaned.schema).parquet(path)
 
 

@@ -72,11 +72,14 @@ def _literal_regex(text: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() else ch for ch in text)
 
 
-def write_works_csv(rows: DataFrame, path: str, by: str = "source_file") -> None:
-    """Write export rows as headed CSV, one folder (and file) per value of ``by``."""
+def write_works_csv(rows: DataFrame, path: str, by: str = "source_file", mode: str = "errorifexists") -> None:
+    """Write export rows as headed CSV, one folder (and file) per value of ``by``.
+
+    By default the path must not exist; pass ``mode`` to choose otherwise.
+    """
     out = rows.repartition(by).select(by, *schema.EXPORT_COLUMNS)
     (
-        out.write.mode("overwrite")
+        out.write.mode(mode)
         .partitionBy(by)
         .options(**{k: v for k, v in CSV_OPTIONS.items() if k not in ("multiLine", "mode")})
         .csv(path)
@@ -208,14 +211,14 @@ def quarantined(typed: DataFrame) -> DataFrame:
     )
 
 
-def write_typed_exports(typed: DataFrame, path: str) -> tuple[str, str]:
+def write_typed_exports(typed: DataFrame, path: str, mode: str = "errorifexists") -> tuple[str, str]:
     """Write works and quarantined rows in one pass; returns (works folder, quarantine folder).
 
     Works land under ``status=ok`` partitioned by show, quarantined rows
     beside them under ``status=quarantined``.
     """
     status = F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("quarantined"))
-    typed.withColumn("status", status).write.mode("overwrite").partitionBy("status", "corpus").parquet(path)
+    typed.withColumn("status", status).write.mode(mode).partitionBy("status", "corpus").parquet(path)
     return f"{path}/status=ok", f"{path}/status=quarantined"
 
 
@@ -264,6 +267,6 @@ def works_to_export_rows(works: DataFrame) -> DataFrame:
     return works.select("corpus", *[cells[c].alias(c) for c in schema.EXPORT_COLUMNS])
 
 
-def write_works_export(works: DataFrame, path: str) -> None:
+def write_works_export(works: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the works table as export CSV, one output folder per show."""
-    write_works_csv(works_to_export_rows(works), path, by="corpus")
+    write_works_csv(works_to_export_rows(works), path, by="corpus", mode=mode)

@@ -128,8 +128,8 @@ def works_metadata(works: DataFrame) -> DataFrame:
     return works.drop(*HEAVY_COLUMNS)
 
 
-def write_works(works: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a works table as Parquet, one folder per show."""
+def write_works(works: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a works table as Parquet, one folder per show (by default the path must not exist)."""
     works.write.mode(mode).partitionBy("corpus").parquet(path)
 
 

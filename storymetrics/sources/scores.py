@@ -11,7 +11,7 @@ GRADE_NAMES = ["grade_level", "Level", "Levels", "Grade.Level"]
 KEY_COLUMNS = ["x", "corpus", "work_id"]
 
 
-def write_scores(scores: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
+def write_scores(scores: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
     """Write scores with their key columns; rows are never matched by position later."""
     writer = scores.select(*KEY_COLUMNS, "fk_score", "grade_level").write.mode(mode)
     if fmt == "csv":

@@ -8,6 +8,8 @@ restarts.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -80,43 +82,58 @@ def yearly_from_partials(partials: DataFrame) -> DataFrame:
     )
 
 
+_YEARLY_LOG = StructType(
+    [StructField("batch_id", LongType()), StructField("partial", schema.STR), StructField("yearly", schema.STR)]
+)
+
+
+def _committed(spark: SparkSession, log_dir: str) -> DataFrame:
+    if not _exists(spark, log_dir):
+        return spark.createDataFrame([], _YEARLY_LOG)
+    return spark.read.schema(_YEARLY_LOG).parquet(log_dir)
+
+
 def run_yearly_stream(spark: SparkSession, rows: DataFrame, out_dir: str, checkpoint: str, after: int = 2000, once: bool = True) -> str:
-    """Maintain the yearly engagement table under ``out_dir/yearly`` from a stream of export rows.
+    """Maintain the yearly engagement table under ``out_dir`` from a stream of export rows.
 
     Rows whose ``x`` was already seen are dropped by streaming de-duplication
-    (its state is checkpointed). Each micro-batch adds its partial sums per
-    (show, year, author) as its own partition, so a replayed batch overwrites
-    rather than doubles; the yearly table is then rebuilt from the partials.
+    (its state is checkpointed). Each micro-batch writes its partial sums per
+    (show, year, author) and the rebuilt yearly table to fresh folders, then
+    commits them in a batch log; a replayed batch finds itself in the log and
+    is skipped, so nothing is counted twice and nothing is overwritten.
     """
     works = normalize_works(rows)
     dated = works.where(F.col("date_published") >= F.make_date(F.lit(after + 1), F.lit(1), F.lit(1)))
     slim = dated.select("corpus", F.year("date_published").alias("year"), "author", "hits", "kudos", "bookmarks")
-    partial_dir = f"{out_dir}/partials"
-    yearly_dir = f"{out_dir}/yearly"
+    log_dir = f"{out_dir}/batch_log"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        log = _committed(spark, log_dir)
+        if log.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
+            return
+        token = uuid.uuid4().hex
+        partial_dir = f"{out_dir}/partials/batch-{batch_id}-{token}"
         partial = batch.groupBy("corpus", "year", "author").agg(
             F.count(F.lit(1)).alias("works"), F.sum("hits").alias("hits"), F.sum("kudos").alias("kudos"), F.sum("bookmarks").alias("bookmarks")
         )
         partial = partial.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        (
-            partial.select(*[f.name for f in _PARTIAL.fields])
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(partial_dir)
-        )
-        yearly_from_partials(spark.read.schema(_PARTIAL).parquet(partial_dir)).write.mode("overwrite").parquet(yearly_dir)
+        partial.select(*[f.name for f in _PARTIAL.fields]).write.mode("errorifexists").parquet(partial_dir)
+        folders = [r.partial for r in log.select("partial").collect()] + [partial_dir]
+        yearly_dir = f"{out_dir}/yearly/after-batch-{batch_id}-{token}"
+        yearly_from_partials(spark.read.schema(_PARTIAL).parquet(*folders)).write.mode("errorifexists").parquet(yearly_dir)
+        entry = spark.createDataFrame([(int(batch_id), partial_dir, yearly_dir)], _YEARLY_LOG)
+        entry.coalesce(1).write.mode("append").parquet(log_dir)
 
     writer = slim.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     query = (writer.trigger(availableNow=True) if once else writer).start()
     if once:
         query.awaitTermination()
-    return yearly_dir
+    return out_dir
 
 
 def yearly_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    path = f"{out_dir}/yearly"
-    if not _exists(spark, path):
+    """The yearly table of the last committed batch (empty before the first)."""
+    last = _committed(spark, f"{out_dir}/batch_log").orderBy(F.col("batch_id").desc()).select("yearly").first()
+    if last is None:
         return yearly_from_partials(spark.createDataFrame([], _PARTIAL))
-    return spark.read.parquet(path)
+    return spark.read.parquet(last[0])

@@ -7,11 +7,12 @@ work-page fetch, ok work page and ok full page per work). Applying a batch:
 2. parse and classify the batch's pages, reduce them to components;
 3. merge with the current components, keeping the newer value per key by
    (fetched_at, page_id), so an older fetch never overwrites a newer one;
-4. write the merged components, works, rejects and counts as version N+1;
-5. record the batch in the log, which is the commit point.
+4. write the merged components, works, rejects and counts as version N+1
+   into a fresh attempt folder;
+5. record the batch, version and folder in the log, which is the commit point.
 
-A stop anywhere before step 5 leaves version N current; the retry rewrites
-version N+1 from scratch. Because the merge is a per-key maximum, the final
+A stop anywhere before step 5 leaves version N current; the retry writes a
+new attempt folder, so nothing written earlier is ever replaced. Because the merge is a per-key maximum, the final
 table does not depend on batch boundaries or arrival order.
 """
 
@@ -19,13 +20,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+import uuid
+
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from storymetrics.operators import crawl as C
 from storymetrics.schema import with_field
 from storymetrics.sources.html_pages import parse_pages
 
-_LOG_SCHEMA = StructType([StructField("batch_id", LongType()), StructField("version", LongType())])
+_LOG_SCHEMA = StructType(
+    [StructField("batch_id", LongType()), StructField("version", LongType()), StructField("folder", StringType())]
+)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -56,8 +61,14 @@ class PageState:
     def is_applied(self, batch_id: int) -> bool:
         return self.applied().where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
+    def folder(self, version: int) -> str:
+        row = self.applied().where(F.col("version") == version).select("folder").first()
+        if row is None:
+            raise ValueError(f"version {version} is not committed under {self.root}")
+        return row[0]
+
     def path(self, version: int, name: str) -> str:
-        return f"{self.root}/v{version}/{name}"
+        return f"{self.folder(version)}/{name}"
 
     def components(self, version: int) -> dict[str, DataFrame] | None:
         if version == 0:
@@ -72,21 +83,23 @@ class PageState:
         fresh = C.work_components(C.classify(parse_pages(pages)))
         previous = self.components(current)
         target = current + 1
+        attempt = f"{self.root}/v{target}-{uuid.uuid4().hex}"
         for name, table in fresh.items():
             merged = table if previous is None else C.merge_components(previous[name], table, name)
-            merged.write.mode("overwrite").parquet(self.path(target, name))
-        self._write_outputs(target)
-        entry = self.spark.createDataFrame([(int(batch_id), target)], _LOG_SCHEMA)
+            merged.write.mode("errorifexists").parquet(f"{attempt}/{name}")
+        self._write_outputs(attempt)
+        entry = self.spark.createDataFrame([(int(batch_id), target, attempt)], _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self._log_path())
         return target
 
-    def _write_outputs(self, version: int) -> None:
-        assembled = C.assemble_from_components(self.components(version))
+    def _write_outputs(self, attempt: str) -> None:
+        parts = {name: self.spark.read.parquet(f"{attempt}/{name}") for name in C.COMPONENT_KEYS}
+        assembled = C.assemble_from_components(parts)
         status = F.when(F.col("error").isNull(), F.lit("written")).otherwise(F.lit("rejected"))
-        out = self.path(version, "assembled")
-        assembled.withColumn("status", status).write.mode("overwrite").partitionBy("status", "corpus").parquet(out)
+        out = f"{attempt}/assembled"
+        assembled.withColumn("status", status).write.mode("errorifexists").partitionBy("status", "corpus").parquet(out)
         stored = self.spark.read.schema(with_field(assembled.schema, "status")).parquet(out)
-        C.ingest_summary(stored).write.mode("overwrite").parquet(self.path(version, "summary"))
+        C.ingest_summary(stored).write.mode("errorifexists").parquet(f"{attempt}/summary")
 
     def assembled(self, version: int | None = None) -> DataFrame:
         """The assembled works of a version; the schema is given so an empty version reads as empty."""
