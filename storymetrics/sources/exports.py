@@ -25,7 +25,6 @@ from storymetrics.functions.cells import (
     parse_count,
     parse_listing_date,
     split_chapters,
-    trim_cell,
     work_number,
 )
 from storymetrics.functions.lists import parse_tag_list, split_warnings
