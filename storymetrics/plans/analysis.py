@@ -465,3 +465,56 @@ ZSCORE_OUTLIERS_SQL = f"""WITH {WORKS_SCALAR_SQL},
 s AS (SELECT avg(hits) AS m, stddev_samp(hits) AS sd FROM works WHERE hits IS NOT NULL)
 SELECT x, corpus, work_id, hits, (hits - m) / sd AS z FROM works, s
 WHERE hits IS NOT NULL AND sd > 0 AND abs((hits - m) / sd) > 3"""
+
+
+# ---- length and completion ----
+
+# Word-count bands: label, lower bound (inclusive), upper bound (exclusive; None for open).
+LENGTH_BANDS = [("under 1k", 0, 1000), ("1k-5k", 1000, 5000), ("5k-20k", 5000, 20000), ("20k and over", 20000, None)]
+
+
+def length_band() -> F.Column:
+    """The word-count band of a work; NULL when the word count is missing."""
+    band = F.lit(None).cast("string")
+    for label, lo, hi in reversed(LENGTH_BANDS):
+        cond = F.col("words") >= lo if hi is None else (F.col("words") >= lo) & (F.col("words") < hi)
+        band = F.when(cond, F.lit(label)).otherwise(band)
+    return band
+
+
+def length_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per show and word-count band: works, mean hits and mean per-work kudos rate."""
+    works = load_works(spark, data_dir).withColumn("length_band", length_band())
+    return E.popularity_by(works, "length_band").select("corpus", "length_band", "works", "mean_hits", "mean_kudos_per_100_hits")
+
+
+LENGTH_POPULARITY_SQL = f"""WITH {WORKS_SCALAR_SQL}
+SELECT corpus,
+  CASE WHEN words >= 20000 THEN '20k and over' WHEN words >= 5000 THEN '5k-20k' WHEN words >= 1000 THEN '1k-5k'
+    WHEN words >= 0 THEN 'under 1k' END AS length_band,
+  count(*) AS works, avg(hits) AS mean_hits, avg(100.0 * kudos / nullif(hits, 0)) AS mean_kudos_per_100_hits
+FROM works GROUP BY ALL"""
+
+
+def completion_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per show: finished works (current chapter count equals the announced total) against unfinished ones."""
+    works = load_works(spark, data_dir)
+    status = (
+        F.when(F.col("current_chapter").isNull(), F.lit("unknown"))
+        .when(F.col("total_chapters").isNotNull() & (F.col("current_chapter") >= F.col("total_chapters")), F.lit("complete"))
+        .otherwise(F.lit("in progress"))
+    )
+    flagged = works.withColumn("completion", status)
+    return E.popularity_by(flagged, "completion").select("corpus", "completion", "works", "mean_hits", "mean_kudos_per_100_hits")
+
+
+COMPLETION_POPULARITY_SQL = f"""WITH {WORKS_SCALAR_SQL},
+c AS (
+  SELECT *, TRY_CAST(CASE WHEN regexp_full_match(split_part(chapters, '/', 1), '[0-9]{{1,9}}') THEN split_part(chapters, '/', 1) END AS INTEGER) AS cur,
+    TRY_CAST(CASE WHEN regexp_full_match(split_part(chapters, '/', 2), '[0-9]{{1,9}}') THEN split_part(chapters, '/', 2) END AS INTEGER) AS tot
+  FROM works
+)
+SELECT corpus,
+  CASE WHEN cur IS NULL THEN 'unknown' WHEN tot IS NOT NULL AND cur >= tot THEN 'complete' ELSE 'in progress' END AS completion,
+  count(*) AS works, avg(hits) AS mean_hits, avg(100.0 * kudos / nullif(hits, 0)) AS mean_kudos_per_100_hits
+FROM c GROUP BY ALL"""

@@ -1,8 +1,9 @@
 """Whole studies as one job each, returned as a long keyed table.
 
 Each study runs its sections over the written typed table, so the export is
-parsed a single time however many sections read it. Sections are stacked as rows of (section, corpus, key, metric,
-value): one row per number, keyed by the section's own grouping columns.
+parsed a single time however many sections read it. Sections are stacked as
+rows of (section, corpus, key, metric, value): one row per number, keyed by
+the section's own grouping columns.
 """
 
 from __future__ import annotations
@@ -17,14 +18,11 @@ from storymetrics.operators import engagement as E
 from storymetrics.operators import stats as S
 from storymetrics.operators import tags as T
 from storymetrics.operators import text as X
-from storymetrics.plans.analysis import HITS_PLOT_RANGE, WORDS_PLOT_RANGE, cohort_word_values, load_works
+from storymetrics.plans.analysis import HITS_PLOT_RANGE, WORDS_PLOT_RANGE, cohort_word_values, length_band, load_works
 from storymetrics.sources.tables import read_search_tags
 
 STUDY_COLUMNS = ["section", "corpus", "key", "metric", "value"]
 
-# Word-count bands for the length section: label, lower bound (inclusive), upper bound (exclusive).
-LENGTH_BANDS = [("under 1k", 0, 1000), ("1k-5k", 1000, 5000), ("5k-20k", 5000, 20000), ("20k and over", 20000, None)]
-
 
 def melt(df: DataFrame, section: str, keys: Sequence[str], metrics: Sequence[str], corpus: str | None = "corpus") -> DataFrame:
     """One row per (row of ``df``, metric) with the value as double; keys joined with ``|``."""
@@ -50,11 +48,7 @@ def stored_works(spark: SparkSession, data_dir: str, with_bodies: bool = False)
 
 
 def length_bands(works: DataFrame) -> DataFrame:
-    band = F.lit(None).cast("string")
-    for label, lo, hi in reversed(LENGTH_BANDS):
-        cond = F.col("words") >= lo if hi is None else (F.col("words") >= lo) & (F.col("words") < hi)
-        band = F.when(cond, F.lit(label)).otherwise(band)
-    return E.popularity_by(works.withColumn("length_band", band), "length_band")
+    return E.popularity_by(works.withColumn("length_band", length_band()), "length_band")
 
 
 def popularity_report(spark: SparkSession, data_dir: str) -> DataFrame:
