@@ -21,6 +21,8 @@ _JSON_OPTIONS = {
 # An escape preceded by an even number of backslashes is a real escape.
 _HEX_ESCAPE = r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})"
 _WIDE_ESCAPE = r"(?<!\\)((?:\\\\)*)\\U0000([0-9a-fA-F]{4})"
+# Python's bell, vertical-tab and NUL escapes, which JSON lacks, with their \u forms.
+_CONTROL_ESCAPES = [("a", "0007"), ("v", "000b"), ("0(?![0-7])", "0000")]
 # One quoted item of a list literal, quotes included.
 _QUOTED_ITEM = r"""('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")"""
 
@@ -37,6 +39,8 @@ def parse_tag_list(c) -> Column:
     """
     c = _col(c)
     as_json = F.regexp_replace(F.regexp_replace(c, _HEX_ESCAPE, r"$1\\u00$2"), _WIDE_ESCAPE, r"$1\\u$2")
+    for letter, code in _CONTROL_ESCAPES:
+        as_json = F.regexp_replace(as_json, r"(?<!\\)((?:\\\\)*)\\" + letter, r"$1\\u" + code)
     parsed = F.from_json(as_json, "array<string>", _JSON_OPTIONS)
     quoted = F.regexp_extract_all(c, F.lit(_QUOTED_ITEM), 1)
     fallback = F.transform(quoted, lambda q: F.substring(q, 2, F.greatest(F.length(q) - 2, F.lit(0))))

@@ -50,7 +50,7 @@ def test_list_literal_round_trip(spark):
 
 
 def test_list_literal_forms(spark):
-    cells = ["['a', 'b, c', \"it's\"]", "[]", "Gen", "['a\\xa0b']", None]
+    cells = ["['a', 'b, c', \"it's\"]", "[]", "Gen", "['a\\xa0b']", None, "['bell\\a', 'vt\\v', 'nul\\0', 'kept\\\\a']"]
     df = spark.createDataFrame([(c,) for c in cells], "c string")
     got = [r.p for r in df.select(parse_tag_list("c").alias("p")).collect()]
-    assert got == [["a", "b, c", "it's"], [], ["Gen"], ["a b"], None]
+    assert got == [["a", "b, c", "it's"], [], ["Gen"], ["a\u00a0b"], None, ["bell\x07", "vt\x0b", "nul\x00", "kept\\a"]]
