@@ -88,6 +88,7 @@ def mark_cohort(df: DataFrame, authors: DataFrame, name: str) -> DataFrame:
 
 
 def repeat_top_authors(repeat: DataFrame, top: DataFrame) -> DataFrame:
+    """Authors present in both cohorts."""
     return repeat.select("author").intersect(top.select("author"))
 
 

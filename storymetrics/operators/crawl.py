@@ -27,6 +27,7 @@ def listing_total() -> Column:
 
 
 def page_class() -> Column:
+    """The first class that applies: rate limited, HTTP error, empty listing, else ok."""
     rate_limited = F.coalesce(F.col("pre_text").contains("Retry later"), F.lit(False))
     empty = (F.col("kind") == "listing") & ((listing_total() == 0) | (F.coalesce(F.col("work_items"), F.lit(0)) == 0))
     return (
@@ -79,6 +80,7 @@ def listing_entries(classified: DataFrame) -> DataFrame:
 
 
 def work_page_tags(classified: DataFrame) -> DataFrame:
+    """The tag lists of ok work pages, keyed by page and work number."""
     ok = classified.where((F.col("kind") == "work") & (F.col("page_class") == "ok"))
     return ok.select(
         "page_id", "url", work_number(F.col("url")).alias("work_id"), "fetched_at",
@@ -87,6 +89,7 @@ def work_page_tags(classified: DataFrame) -> DataFrame:
 
 
 def story_text(classified: DataFrame) -> DataFrame:
+    """Bodies of ok work and full-text pages, with the full-text link of work pages."""
     ok = classified.where(F.col("kind").isin("work", "full") & (F.col("page_class") == "ok"))
     return ok.select(
         "page_id", "url", "kind", work_number(F.col("url")).alias("work_id"), "fetched_at", "body",
@@ -95,6 +98,7 @@ def story_text(classified: DataFrame) -> DataFrame:
 
 
 def page_links(classified: DataFrame) -> DataFrame:
+    """Own page number, next page number and last-page flag of ok listing pages."""
     ok = classified.where((F.col("kind") == "listing") & (F.col("page_class") == "ok"))
     page_number = lambda c: F.when(F.regexp_extract(c, r"page=([0-9]+)", 1) != "", F.regexp_extract(c, r"page=([0-9]+)", 1).try_cast("int"))
     nxt = page_number(F.coalesce(F.col("next_href"), F.lit("")))
@@ -181,16 +185,19 @@ def assemble_works(classified: DataFrame) -> DataFrame:
 
 
 def written_works(assembled: DataFrame) -> DataFrame:
+    """Assembled works that passed every check, as the works table."""
     return assembled.where(F.col("error").isNull()).select(*WORK_COLUMNS)
 
 
 def rejected_works(assembled: DataFrame) -> DataFrame:
+    """Assembled works that failed a check, with title, date, link and reason."""
     return assembled.where(F.col("error").isNotNull()).select(
         "corpus", "work_id", "title", "date_published", F.col("url").alias("link"), "error"
     )
 
 
 def ingest_summary(assembled: DataFrame) -> DataFrame:
+    """Listed, written and skipped works per show."""
     g = assembled.groupBy("corpus").agg(
         F.count(F.lit(1)).alias("listed"),
         F.count_if(F.col("error").isNull()).alias("written"),

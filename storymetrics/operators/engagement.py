@@ -21,10 +21,12 @@ def published_after(works: DataFrame, year: int = 2000) -> DataFrame:
 
 
 def works_per_corpus(works: DataFrame) -> DataFrame:
+    """Rows per show."""
     return works.groupBy("corpus").agg(rows().alias("works"))
 
 
 def works_per_year(works: DataFrame) -> DataFrame:
+    """Rows per show and publication year."""
     return works.groupBy("corpus", F.year("date_published").alias("year")).agg(rows().alias("works"))
 
 
@@ -93,6 +95,7 @@ def popularity_by(works: DataFrame, dim: str) -> DataFrame:
 
 
 def popularity_by_rating(works: DataFrame) -> DataFrame:
+    """``popularity_by`` on rating, with the rating's rank in the archive order."""
     g = popularity_by(works, "rating")
     return g.withColumn("rating_rank", rating_rank("rating"))
 
@@ -110,11 +113,13 @@ def crossover_flag():
 
 
 def crossover_popularity(works: DataFrame, search_tags: DataFrame) -> DataFrame:
+    """``popularity_by`` on the crossover flag."""
     flagged = with_home_fandom(works, search_tags).withColumn("crossover", crossover_flag())
     return popularity_by(flagged, "crossover").select("corpus", "crossover", "works", "mean_hits", "mean_kudos_per_100_hits")
 
 
 def kudos_by_rating(works: DataFrame) -> DataFrame:
+    """Mean kudos per show and rating among works with kudos above zero."""
     return (
         works.where(F.col("kudos") > 0)
         .groupBy("corpus", "rating")
@@ -146,6 +151,7 @@ def rating_mix(df: DataFrame, grp: str, by=("corpus",)) -> DataFrame:
 
 
 def top_works_rating_mix(works: DataFrame, n: int = 100) -> DataFrame:
+    """Rating mix of each show's top works beside that of all its works."""
     top = top_works(works, n)
     mixed = rating_mix(top, "top").unionByName(rating_mix(works, "all"))
     return mixed.select("corpus", "grp", "rating", "works", "share")

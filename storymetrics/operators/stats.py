@@ -262,6 +262,7 @@ def _linear_bins(with_bw: DataFrame, by: Sequence[str], per_bandwidth: int = 16,
 
 # Trend and correlation pairs: name, x expression, y expression.
 def trend_pairs() -> list[tuple[str, Column, Column]]:
+    """The (name, x, y) pairs shared by trend lines and correlations."""
     return [
         ("words_hits", F.col("words").cast("double"), F.col("hits").cast("double")),
         ("chapters_hits", F.col("current_chapter").cast("double"), F.col("hits").cast("double")),
@@ -275,6 +276,7 @@ def _pair_rows(works: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def linear_trend(works: DataFrame, by: Sequence[str] = ("corpus",)) -> DataFrame:
+    """Least-squares slope and intercept per group and pair, on complete pairs."""
     by = list(by)
     g = _pair_rows(works, by).groupBy(*by, "pair").agg(
         F.regr_count("yv", "xv").alias("n"), slope("xv", "yv").alias("slope"), intercept("xv", "yv").alias("intercept")
@@ -283,6 +285,7 @@ def linear_trend(works: DataFrame, by: Sequence[str] = ("corpus",)) -> DataFrame
 
 
 def correlation(works: DataFrame, by: Sequence[str] = ("corpus",)) -> DataFrame:
+    """Pearson correlation per group and pair, on complete pairs."""
     by = list(by)
     g = _pair_rows(works, by).groupBy(*by, "pair").agg(F.regr_count("yv", "xv").alias("n"), pearson("xv", "yv").alias("r"))
     return g.select(*by, "pair", "n", "r")

@@ -42,11 +42,13 @@ def tag_frequency(works: DataFrame, kinds: Sequence[str] = FREQUENCY_KINDS, by:
 
 
 def top_tags(freq: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` most frequent tags per show and kind, ties by tag."""
     ranked = top_n(freq, [F.col("n").desc(), F.col("tag").asc()], n=n, by=["corpus", "kind"])
     return ranked.select("corpus", "kind", "rank", "tag", "n")
 
 
 def tag_cloud_terms(freq: DataFrame, min_freq: int = 10, n: int = 30) -> DataFrame:
+    """Free tags used at least ``min_freq`` times, the ``n`` most frequent per show."""
     frequent = freq.where((F.col("kind") == "other_tags") & (F.col("n") >= min_freq))
     ranked = top_n(frequent, [F.col("n").desc(), F.col("tag").asc()], n=n, by=["corpus"])
     return ranked.select("corpus", "rank", "tag", "n")
@@ -86,10 +88,12 @@ def fixed_tags(works: DataFrame, labels: Sequence[str]) -> DataFrame:
 
 
 def warning_contrast(works: DataFrame, labels: Sequence[str] = WARNING_LABELS) -> DataFrame:
+    """``tag_contrast`` over the archive warnings."""
     return tag_contrast(works, F.col("warnings"), fixed_tags(works, labels))
 
 
 def category_contrast(works: DataFrame, labels: Sequence[str] = CATEGORY_LABELS) -> DataFrame:
+    """``tag_contrast`` over the relationship categories."""
     return tag_contrast(works, F.col("categories"), fixed_tags(works, labels))
 
 

@@ -64,6 +64,7 @@ def sole_fandom(works: DataFrame, search_tags: DataFrame) -> DataFrame:
 
 
 def top_words(freq: DataFrame, n: int = 10, by: Sequence[str] = ("corpus",)) -> DataFrame:
+    """The ``n`` most frequent words per group, ties by word."""
     ranked = top_n(freq, [F.col("n").desc(), F.col("word").asc()], n=n, by=list(by))
     return ranked.select(*by, "rank", "word", "n")
 
@@ -89,6 +90,7 @@ def term_document_counts(works: DataFrame, min_length: int = 3, keep: Sequence[s
 
 
 def top_terms(counts: DataFrame, n: int = 100, by: Sequence[str] = ("corpus",)) -> DataFrame:
+    """Term totals over all documents of a group, the ``n`` largest, ties by term."""
     totals = counts.groupBy(*by, "term").agg(F.sum("n").alias("n"))
     ranked = top_n(totals, [F.col("n").desc(), F.col("term").asc()], n=n, by=list(by))
     return ranked.select(*by, "rank", "term", "n")
@@ -113,6 +115,7 @@ def text_counts(body: Column) -> tuple[Column, Column, Column]:
 
 
 def text_statistics(works: DataFrame, keep: Sequence[str] = ("x", "corpus", "work_id")) -> DataFrame:
+    """Word, sentence and syllable counts of every non-NULL body."""
     w, s, y = text_counts(F.col("story_body"))
     return works.where(F.col("story_body").isNotNull()).select(*keep, w.alias("words"), s.alias("sentences"), y.alias("syllables"))
 

@@ -75,6 +75,7 @@ def works_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def works_per_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many works each show has."""
     return E.works_per_corpus(load_works(spark, data_dir))
 
 
@@ -83,6 +84,7 @@ SELECT corpus, count(*) AS works FROM works GROUP BY corpus"""
 
 
 def works_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Works per show and publication year; undated works form their own NULL year."""
     return E.works_per_year(load_works(spark, data_dir))
 
 
@@ -91,6 +93,7 @@ SELECT corpus, CAST(year(date_published) AS INTEGER) AS year, count(*) AS works
 
 
 def yearly_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per show and year after 2000: volume, summed engagement, distinct authors and engagement ratios."""
     return E.yearly_engagement(load_works(spark, data_dir), after=2000)
 
 
@@ -109,10 +112,12 @@ FROM g"""
 
 
 def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly distinct authors per show from HLL sketches, for archives too large for exact counts."""
     return E.approx_distinct_authors(load_works(spark, data_dir), after=2000)
 
 
 def popularity_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean hits per work language in each show, ranked from least to most popular."""
     return E.popularity_by_language(load_works(spark, data_dir))
 
 
@@ -124,6 +129,7 @@ FROM g"""
 
 
 def popularity_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean hits and mean per-work kudos rate per content rating in each show."""
     return E.popularity_by_rating(load_works(spark, data_dir))
 
 
@@ -139,10 +145,12 @@ FROM works GROUP BY corpus, rating"""
 
 
 def crossover_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crossover works against single-fandom works in each show, on hits and kudos rate."""
     return E.crossover_popularity(load_works(spark, data_dir), read_search_tags(spark, data_dir))
 
 
 def kudos_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean kudos per show and rating among works that received kudos."""
     return E.kudos_by_rating(load_works(spark, data_dir))
 
 
@@ -151,6 +159,7 @@ SELECT corpus, rating, count(*) AS works, avg(kudos) AS mean_kudos FROM works WH
 
 
 def top_works(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 most-hit works of each show."""
     return E.top_works(load_works(spark, data_dir), n=100)
 
 
@@ -166,6 +175,7 @@ SELECT * FROM top"""
 
 
 def top_works_rating_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating counts and shares among each show's 100 most-hit works beside all its works."""
     return E.top_works_rating_mix(load_works(spark, data_dir), n=100)
 
 
@@ -177,10 +187,12 @@ FROM both_groups GROUP BY corpus, grp, rating"""
 
 
 def work_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One flag per category and archive warning, and the crossover flag, for every work."""
     return E.work_flags(load_works(spark, data_dir), read_search_tags(spark, data_dir))
 
 
 def metric_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points of the hits-kudos, words-kudos and words-hits scatter plots."""
     return E.metric_pairs(load_works(spark, data_dir))
 
 
@@ -193,6 +205,7 @@ UNION ALL SELECT x, corpus, 'words_hits', words, hits FROM works WHERE words > 0
 # ---- authors and cohorts ----
 
 def author_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per author over all shows: distinct titles, shows, hits, words and per-work averages."""
     return A.author_profile(load_works(spark, data_dir))
 
 
@@ -211,6 +224,7 @@ FROM profile"""
 
 
 def repeat_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors with more than one distinct title."""
     return A.repeat_authors(load_works(spark, data_dir))
 
 
@@ -219,6 +233,7 @@ SELECT author, n_works FROM profile WHERE n_works > 1"""
 
 
 def top_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top ten percent of authors by hits per work (every row counts as a work)."""
     return A.top_authors(load_works(spark, data_dir), percent=10)
 
 
@@ -239,6 +254,7 @@ SELECT * FROM top"""
 
 
 def prolific_top_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five top authors with the most works."""
     return A.prolific_top_authors(A.top_authors(load_works(spark, data_dir)), n=5)
 
 
@@ -253,6 +269,7 @@ SELECT * FROM prolific"""
 
 
 def repeat_top_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors who are both top authors and repeat authors."""
     works = load_works(spark, data_dir)
     return A.repeat_top_authors(A.repeat_authors(works), A.top_authors(works))
 
@@ -262,6 +279,7 @@ SELECT author FROM profile WHERE n_works > 1 INTERSECT SELECT author FROM top"""
 
 
 def cohort_rating_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each rating among all works and among the top authors' works."""
     works = load_works(spark, data_dir)
     return A.cohort_rating_mix(works, A.top_authors(works))
 
@@ -277,6 +295,7 @@ FROM both_groups GROUP BY grp, rating"""
 
 
 def cohort_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-work means over all works beside the means of the top authors' own averages."""
     works = load_works(spark, data_dir)
     return A.cohort_means(works, A.top_authors(works))
 
@@ -290,6 +309,7 @@ SELECT
 
 
 def author_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hit and kudos-rate trend lines over time for prolific top authors with several titles."""
     works = load_works(spark, data_dir)
     top = A.top_authors(works)
     chosen = A.prolific_top_authors(top).select("author").intersect(A.repeat_authors(works).select("author"))
@@ -314,6 +334,7 @@ SELECT author, metric, CAST(n AS BIGINT) AS n, sxy / nullif(sxx, 0) AS slope, ay
 
 
 def author_time_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per repeat author, the correlation of publication date with hits, flagged by top-cohort membership."""
     works = load_works(spark, data_dir)
     return A.author_time_correlation(works, A.repeat_authors(works), A.top_authors(works))
 
@@ -335,30 +356,37 @@ FROM g"""
 # ---- tags ----
 
 def tag_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of every free tag, warning and relationship in each show."""
     return T.tag_frequency(load_works(spark, data_dir))
 
 
 def top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent tags of each kind per show."""
     return T.top_tags(T.tag_frequency(load_works(spark, data_dir)), n=10)
 
 
 def tag_cloud_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The free tags behind each show's tag cloud: at least ten uses, at most thirty tags."""
     return T.tag_cloud_terms(T.tag_frequency(load_works(spark, data_dir), kinds=["other_tags"]), min_freq=10, n=30)
 
 
 def warning_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean hits of works with and without each archive warning, per show."""
     return T.warning_contrast(load_works(spark, data_dir))
 
 
 def category_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean hits of works with and without each relationship category, per show."""
     return T.category_contrast(load_works(spark, data_dir))
 
 
 def relationship_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean hits of works with and without each of a show's four most frequent pairings."""
     return T.relationship_contrast(load_works(spark, data_dir), n=4)
 
 
 def tag_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How common each contrasted tag is and how far its works' mean hits sit from the rest."""
     works = load_works(spark, data_dir)
     return T.tag_lift(
         {
@@ -376,6 +404,7 @@ WORDS_PLOT_RANGE = (0, 50000)
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot numbers of hits per show within the plotted range 0 to 7000."""
     return S.box_stats(load_works(spark, data_dir), "hits", ["corpus"], bounds=HITS_PLOT_RANGE, whole_numbers=True)
 
 
@@ -396,6 +425,7 @@ FROM q JOIN w USING (corpus)"""
 
 
 def approx_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hit quartiles per show within the plotted range, with a bounded rank error."""
     return S.approx_box_stats(load_works(spark, data_dir), "hits", ["corpus"], bounds=HITS_PLOT_RANGE)
 
 
@@ -407,16 +437,19 @@ def cohort_word_values(works: DataFrame) -> DataFrame:
 
 
 def density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact kernel density of words per work for all authors and for top authors, on one grid."""
     values = cohort_word_values(load_works(spark, data_dir))
     return S.density(values, "words_per_work", ["cohort"], bounds=WORDS_PLOT_RANGE, shared_grid=WORDS_PLOT_RANGE)
 
 
 def binned_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cohort word densities computed from linear-binned values."""
     values = cohort_word_values(load_works(spark, data_dir))
     return S.density(values, "words_per_work", ["cohort"], bounds=WORDS_PLOT_RANGE, shared_grid=WORDS_PLOT_RANGE, binned=True)
 
 
 def violin_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kernel densities of hits and of kudos per rating, each over its own range."""
     works = load_works(spark, data_dir)
     metrics = F.explode(
         F.array(
@@ -429,6 +462,7 @@ def violin_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linear_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares lines per show: hits on words, hits on chapters, and per-chapter hits on per-chapter words."""
     return S.linear_trend(load_works(spark, data_dir))
 
 
@@ -447,6 +481,7 @@ SELECT corpus, pair, CAST(n AS BIGINT) AS n, sxy / nullif(sxx, 0) AS slope, ay -
 
 
 def correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation per show for the same three pairs as the trend lines."""
     return S.correlation(load_works(spark, data_dir))
 
 
@@ -458,6 +493,7 @@ SELECT corpus, pair, CAST(n AS BIGINT) AS n,
 
 
 def zscore_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Works whose hits lie more than three sample standard deviations from the mean."""
     return S.zscore_outliers(load_works(spark, data_dir), "hits", threshold=3.0)
 
 

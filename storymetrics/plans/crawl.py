@@ -29,27 +29,33 @@ def classified_pages(spark: SparkSession, data_dir: str, shows: Sequence[str] |
 
 
 def classify_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of every stored page: ok, rate limited, HTTP error or empty."""
     return classified_pages(spark, data_dir).select("page_id", "corpus", "url", "kind", "status", "page_class")
 
 
 def listing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The total number of works each listing page claims for its show."""
     return classified_pages(spark, data_dir).where(F.col("kind") == "listing").select("page_id", "corpus", "url", "total")
 
 
 def listing_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per work listed on each ok listing page, with every listed field."""
     entries = C.listing_entries(classified_pages(spark, data_dir))
     return entries.drop("fetched_at", "entry_error")
 
 
 def work_page_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five tag lists of every ok work page."""
     return C.work_page_tags(classified_pages(spark, data_dir))
 
 
 def story_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The story body of each ok work or full-text page, and the full-text link of work pages."""
     return C.story_text(classified_pages(spark, data_dir))
 
 
 def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next page to crawl from each ok listing page, and whether it is the last."""
     return C.page_links(classified_pages(spark, data_dir))
 
 
@@ -90,15 +96,18 @@ def _ingest(spark: SparkSession, data_dir: str, shows: Sequence[str] | None = No
 
 
 def crawl_store_to_works(spark: SparkSession, data_dir: str, shows: Sequence[str] | None = None) -> DataFrame:
+    """The works table assembled from the stored pages (optionally only some shows)."""
     assembled, _ = _ingest(spark, data_dir, shows)
     return assembled.where(F.col("status") == "written").select(*[F.col(f.name).cast(f.dataType) for f in WORKS.fields])
 
 
 def rejected_works(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed works that could not be written, with the reason."""
     assembled, _ = _ingest(spark, data_dir)
     return C.rejected_works(assembled.where(F.col("status") == "rejected"))
 
 
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per show, listed, written and skipped works of the crawl ingest."""
     _, out = _ingest(spark, data_dir)
     return spark.read.parquet(out["summary"]).select("corpus", "listed", "written", "skipped")

@@ -35,6 +35,7 @@ def melt(df: DataFrame, section: str, keys: Sequence[str], metrics: Sequence[str
 
 
 def stack(parts: list[DataFrame]) -> DataFrame:
+    """Stack section tables that share the study columns."""
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -48,6 +49,7 @@ def stored_works(spark: SparkSession, data_dir: str, with_bodies: bool = False)
 
 
 def length_bands(works: DataFrame) -> DataFrame:
+    """Popularity per word-count band."""
     return E.popularity_by(works.withColumn("length_band", length_band()), "length_band")
 
 

@@ -15,10 +15,12 @@ from storymetrics.sources.tables import broadcast_if_small, read_search_tags
 
 
 def clean_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each story body as cleaned lower-case tokens without stop words."""
     return X.clean_tokens(load_works(spark, data_dir))
 
 
 def word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of every remaining story word per show."""
     return X.word_frequency(X.clean_tokens(load_works(spark, data_dir), keep=("corpus",)))
 
 
@@ -31,6 +33,7 @@ def fandom_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def term_document_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sparse term counts per work after the word-cloud cleaning."""
     return X.term_document_counts(load_works(spark, data_dir))
 
 
@@ -50,6 +53,7 @@ SELECT * FROM counts"""
 
 
 def word_cloud_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 most frequent word-cloud terms per show."""
     return X.top_terms(X.term_document_counts(load_works(spark, data_dir), keep=("x", "corpus")), n=100)
 
 
@@ -61,6 +65,7 @@ SELECT * FROM (
 
 
 def text_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word, sentence and syllable counts of every story body."""
     return X.text_statistics(load_works(spark, data_dir))
 
 
@@ -83,14 +88,16 @@ SELECT x, corpus, work_id, words, sentences, words + extra AS syllables FROM cou
 
 
 def readability_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flesch-Kincaid score and grade of every work over 100 words (not written)."""
     return X.flesch_kincaid(load_works(spark, data_dir), min_words=100)
 
 
 def readability_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every work over 100 words, write the keyed scores, and read them back."""
     path = work_folder(spark, "readability")
-    write_scores(readability_table(spark, data_dir), path)
-    return spark.read.parquet(path).select("x", "corpus", "work_id", "fk_score", "grade_level")
+    scores = readability_table(spark, data_dir)
+    write_scores(scores, path)
+    return spark.read.schema(scores.schema).parquet(path).select("x", "corpus", "work_id", "fk_score", "grade_level")
 
 
 READABILITY_SCORES_SQL = f"""WITH {WORKS_SCALAR_SQL}, {_COUNTS_CTE},
@@ -103,12 +110,14 @@ SELECT x, corpus, work_id, fk_score, CAST(round_even(fk_score, 0) AS INTEGER) AS
 
 
 def scored_works(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Works over 100 words with their readability score and grade, matched by key."""
     works = load_works(spark, data_dir)
     scored = X.attach_readability(works, X.flesch_kincaid(works))
     return scored.select("x", "corpus", "work_id", "author", "title", "hits", "words", "fk_score", "grade_level")
 
 
 def author_readability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per show and author: the profile of scored works and the mean grade and score."""
     works = load_works(spark, data_dir)
     return X.author_readability(X.attach_readability(works, X.flesch_kincaid(works)))
 
