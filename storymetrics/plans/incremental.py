@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storymetrics import schema
+from storymetrics.plans.analysis import YEARLY_ENGAGEMENT_SQL
 from storymetrics.session import work_folder
 from storymetrics.sources.tables import read_archive_pages
 from storymetrics.streaming.ingest import run_page_stream, run_yearly_stream, stream_table, yearly_table
@@ -45,3 +46,7 @@ def stream_yearly_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = stream_table(spark, data_dir, "munged_exports", schema.MUNGED_EXPORTS)
     run_yearly_stream(spark, rows, f"{root}/out", f"{root}/checkpoint")
     return yearly_table(spark, f"{root}/out")
+
+
+# Once every row is consumed, the streamed table equals the batch yearly engagement table.
+STREAM_YEARLY_ENGAGEMENT_SQL = YEARLY_ENGAGEMENT_SQL

@@ -139,3 +139,46 @@ def cohort_readability(spark: SparkSession, data_dir: str, percent: int = 10) ->
         F.count(F.lit(1)).alias("authors"), F.avg("mean_grade").alias("mean_grade"), F.avg("mean_score").alias("mean_score")
     )
     return g.select("corpus", "cohort", "authors", "mean_grade", "mean_score")
+
+
+_SCORED_CTE = f"""scores AS (
+  SELECT w.x, w.corpus, w.work_id, w.author, w.title, w.hits, w.words,
+    0.39 * c.words / nullif(c.sentences, 0) + 11.8 * (c.words + c.extra) / nullif(c.words, 0) - 15.59 AS fk_score
+  FROM works w LEFT JOIN counted c USING (x) WHERE w.words > 100
+),
+scored AS (SELECT *, CAST(round_even(fk_score, 0) AS INTEGER) AS grade_level FROM scores)"""
+
+SCORED_WORKS_SQL = f"""WITH {WORKS_SCALAR_SQL}, {_COUNTS_CTE}, {_SCORED_CTE}
+SELECT x, corpus, work_id, author, title, hits, words, fk_score, grade_level FROM scored"""
+
+_AUTHOR_READABILITY_CTE = """per_author AS (
+  SELECT corpus, author,
+    count(DISTINCT title) + CASE WHEN count(*) FILTER (WHERE title IS NULL) > 0 THEN 1 ELSE 0 END AS n_works,
+    CAST(coalesce(sum(hits), 0) AS BIGINT) AS hits,
+    CAST(CASE WHEN count(words) = count(*) THEN sum(words) END AS BIGINT) AS total_words,
+    CASE WHEN count(grade_level) = count(*) THEN avg(grade_level) END AS mean_grade,
+    CASE WHEN count(fk_score) = count(*) THEN avg(fk_score) END AS mean_score
+  FROM scored GROUP BY corpus, author
+)"""
+
+AUTHOR_READABILITY_SQL = f"""WITH {WORKS_SCALAR_SQL}, {_COUNTS_CTE}, {_SCORED_CTE}, {_AUTHOR_READABILITY_CTE}
+SELECT corpus, author, n_works, hits, total_words, hits / n_works AS hits_per_work, total_words / n_works AS words_per_work,
+  mean_grade, mean_score
+FROM per_author"""
+
+COHORT_READABILITY_SQL = f"""WITH {WORKS_SCALAR_SQL}, {_COUNTS_CTE}, {_SCORED_CTE}, {_AUTHOR_READABILITY_CTE},
+by_rows AS (SELECT corpus, author, coalesce(sum(hits), 0) / count(*) AS hpw FROM scored GROUP BY corpus, author),
+ranked AS (
+  SELECT corpus, author,
+    row_number() OVER (PARTITION BY corpus ORDER BY hpw DESC NULLS LAST, author ASC NULLS LAST) AS rn,
+    count(*) OVER (PARTITION BY corpus) AS a
+  FROM by_rows
+),
+top AS (SELECT corpus, author FROM ranked WHERE rn <= (a * 10 + 99) // 100),
+both_cohorts AS (
+  SELECT corpus, 'all' AS cohort, mean_grade, mean_score FROM per_author
+  UNION ALL
+  SELECT p.corpus, 'top', p.mean_grade, p.mean_score FROM per_author p JOIN top t ON p.corpus = t.corpus AND p.author IS NOT DISTINCT FROM t.author
+)
+SELECT corpus, cohort, count(*) AS authors, avg(mean_grade) AS mean_grade, avg(mean_score) AS mean_score
+FROM both_cohorts GROUP BY corpus, cohort"""
