@@ -61,11 +61,15 @@ def top_author_order():
     return [F.col("hits_per_work").desc_nulls_last(), F.col("author").asc_nulls_last()]
 
 
-def top_authors(works: DataFrame, percent: int = 10, n: int | None = None) -> DataFrame:
-    """The first ten percent (or ``n``) of authors by hits per work, counting rows as works."""
-    profile = author_profile(works, count="rows")
-    top = top_fraction(profile, top_author_order(), percent=percent, n=n)
-    return top.select("rank", "author", "n_works", "hits", "hits_per_work", "total_words", "words_per_work")
+def top_authors(works: DataFrame, percent: int = 10, n: int | None = None, by=()) -> DataFrame:
+    """The first ten percent (or ``n``) of authors by hits per work, counting rows as works.
+
+    With ``by`` (for example ``["corpus"]``) the cohort is chosen within each group.
+    """
+    by = list(by)
+    profile = author_profile(works, count="rows", by=by)
+    top = top_fraction(profile, top_author_order(), percent=percent, n=n, by=by)
+    return top.select(*by, "rank", "author", "n_works", "hits", "hits_per_work", "total_words", "words_per_work")
 
 
 def prolific_top_authors(top: DataFrame, n: int = 5) -> DataFrame:

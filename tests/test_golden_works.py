@@ -118,3 +118,8 @@ def test_author_trend_and_correlation(spark, works):
     assert corr[("ann",)].correlation == pytest.approx(0.970725, abs=1e-6)
     assert corr[("bob",)].correlation is None
     assert corr[("cyd",)].correlation is None
+
+
+def test_top_authors_per_show(works):
+    per_show = {(r.corpus, r.rank): r.author for r in A.top_authors(works, by=["corpus"]).collect()}
+    assert per_show == {("A", 1): "ann", ("B", 1): "cyd"}
