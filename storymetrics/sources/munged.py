@@ -60,14 +60,31 @@ NORMALIZED_COLUMNS = [
 HEAVY_COLUMNS = ["story_body", "collections", "search_page"]
 
 
-def normalize_works(munged: DataFrame) -> DataFrame:
+def drop_copies(df: DataFrame, key: str = "x") -> DataFrame:
+    """Keep one row per ``key`` when rows sharing the key are exact copies.
+
+    Only the key is shuffled to find repeated keys; rows whose key is unique
+    (nearly all of them) pass through an anti-join, which adaptive execution
+    runs as a broadcast join when the repeated keys are few, so the wide rows
+    are never shuffled. Only rows with repeated keys are de-duplicated, and
+    partial aggregation collapses even a key holding a large share of rows.
+    """
+    repeated = df.groupBy(key).agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1).select(key)
+    singles = df.join(repeated, key, "left_anti")
+    copies = df.join(repeated, key, "left_semi").dropDuplicates([key])
+    return singles.unionByName(copies)
+
+
+def normalize_works(munged: DataFrame, streaming: bool = False) -> DataFrame:
     """Type the stacked analysis export.
 
     Rows sharing ``x`` are copies and count once; a work collected under two
     shows keeps one row per show. Unused columns are pruned by the optimizer,
-    so a query that never reads bodies never reads them from storage.
+    so a query that never reads bodies never reads them from storage. A
+    streaming input is de-duplicated with streaming state instead.
     """
-    return munged.dropDuplicates(["x"]).select(*_normalized_columns())
+    unique = munged.dropDuplicates(["x"]) if streaming or munged.isStreaming else drop_copies(munged, "x")
+    return unique.select(*_normalized_columns())
 
 
 _COLUMN_CACHE: dict = {}
