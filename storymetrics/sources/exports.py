@@ -130,6 +130,21 @@ def _export_corpus(exports: DataFrame, search_tags: DataFrame) -> DataFrame:
     return exports.withColumn("_slug", stem).join(shows, "_slug", "left").drop("_slug")
 
 
+def drop_identical_rows(df: DataFrame) -> DataFrame:
+    """Keep one of each set of rows identical in every cell.
+
+    Only a 64-bit hash of each row is shuffled to find candidates; rows with a
+    unique hash are certainly unique and pass a (usually broadcast) anti-join,
+    and only rows sharing a hash go through an exact ``distinct``, so hash
+    collisions never merge different rows.
+    """
+    keyed = df.withColumn("_row_hash", F.xxhash64(*[F.col(c) for c in df.columns]))
+    repeated = keyed.groupBy("_row_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_row_hash")
+    singles = keyed.join(repeated, "_row_hash", "left_anti")
+    copies = keyed.join(repeated, "_row_hash", "left_semi").distinct()
+    return singles.unionByName(copies).drop("_row_hash")
+
+
 # Quarantine reasons, in the order they are tested.
 QUARANTINE_REASONS = ["bad_hits", "bad_words", "bad_rating", "bad_url"]
 
@@ -140,7 +155,7 @@ def type_exports(exports: DataFrame, search_tags: DataFrame) -> DataFrame:
     The raw ``hits``, ``words`` and ``rating`` cells ride along as ``raw_*``
     so quarantined rows can be reported as stored.
     """
-    distinct = exports.distinct()
+    distinct = drop_identical_rows(exports)
     df = _export_corpus(distinct, search_tags)
     text = lambda name: clean_cell(F.col(name), EXPORT_SENTINELS)
     rating = unwrap_singleton(text("rating"))

@@ -46,3 +46,14 @@ def test_shares_and_stacking(spark):
     assert shares == {("A", "x"): 0.25, ("A", "y"): 0.75, ("B", "x"): 1.0}
     ranked = {r.k: r.rank for r in R.order_by_metric(a.withColumn("corpus", F.lit("A")), "n", "k").collect()}
     assert ranked == {"x": 1, "y": 2}
+
+
+def test_copy_removal_matches_distinct(spark):
+    from storymetrics.sources.exports import drop_identical_rows
+    from storymetrics.sources.munged import drop_copies
+
+    rows = [(1, "a", None), (1, "a", None), (2, "b", "x"), (2, "b", "y"), (3, None, None), (3, None, None), (3, None, None), (4, "", " ")]
+    df = spark.createDataFrame(rows, "x long, s string, t string")
+    assert sorted(map(tuple, drop_identical_rows(df).collect()), key=repr) == sorted(map(tuple, df.distinct().collect()), key=repr)
+    copies = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (3, "c"), (3, "c"), (3, "c")], "x long, s string")
+    assert sorted(map(tuple, drop_copies(copies, "x").collect())) == [(1, "a"), (2, "b"), (3, "c")]
