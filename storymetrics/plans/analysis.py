@@ -20,25 +20,12 @@ from storymetrics.operators import tags as T
 from storymetrics.session import work_folder
 from storymetrics.sources.munged import WORKS_SCALAR_SQL, normalize_works, write_works
 from storymetrics.sources.munged import works_metadata as slim
-from storymetrics.sources.tables import read_munged_exports, read_search_tags, table_path
+from storymetrics.sources.tables import read_munged_exports, read_search_tags, source_signature, table_path
 
 
 _TYPED_TABLES: dict = {}
 
 
-def _source_signature(spark: SparkSession, path: str) -> tuple:
-    """Sizes and modification times of the files under ``path`` (a listing, no data read)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files = fs.listFiles(p, True)
-    out = []
-    while files.hasNext():
-        status = files.next()
-        out.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
-    return tuple(sorted(out))
-
-
 def load_works(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed works table of ``data_dir``, typed once per session and source version.
 
@@ -49,7 +36,7 @@ def load_works(spark: SparkSession, data_dir: str) -> DataFrame:
     re-shuffling and re-parsing the raw export.
     """
     source = table_path(data_dir, "munged_exports")
-    key = (spark.sparkContext.applicationId, source, _source_signature(spark, source))
+    key = (spark.sparkContext.applicationId, source, source_signature(spark, source))
     typed = normalize_works(read_munged_exports(spark, data_dir))
     if key not in _TYPED_TABLES:
         path = work_folder(spark, "typed-works")

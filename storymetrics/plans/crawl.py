@@ -17,15 +17,29 @@ from storymetrics.operators import crawl as C
 from storymetrics.schema import WORKS, with_field
 from storymetrics.session import work_folder
 from storymetrics.sources.html_pages import parse_pages
-from storymetrics.sources.tables import read_archive_pages
+from storymetrics.sources.tables import read_archive_pages, source_signature, table_path
+
+
+_PARSED_TABLES: dict = {}
 
 
 def classified_pages(spark: SparkSession, data_dir: str, shows: Sequence[str] | None = None) -> DataFrame:
-    """Parse and classify the stored pages of the chosen shows (all when ``shows`` is None)."""
+    """Parsed and classified stored pages of the chosen shows (all when ``shows`` is None).
+
+    Pages are parsed once per session, source version and show selection:
+    the first call writes the parsed table, later calls read it.
+    """
+    source = table_path(data_dir, "archive_pages")
+    key = (spark.sparkContext.applicationId, source, source_signature(spark, source), tuple(sorted(shows)) if shows else None)
     pages = read_archive_pages(spark, data_dir)
     if shows is not None:
         pages = pages.where(F.col("corpus").isin(*shows))
-    return C.classify(parse_pages(pages))
+    classified = C.classify(parse_pages(pages))
+    if key not in _PARSED_TABLES:
+        path = work_folder(spark, "parsed-pages")
+        classified.write.mode("errorifexists").parquet(path)
+        _PARSED_TABLES[key] = path
+    return spark.read.schema(classified.schema).parquet(_PARSED_TABLES[key])
 
 
 def classify_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +83,13 @@ def crawl_ingest(spark: SparkSession, pages: DataFrame, out_dir: str) -> dict[st
     """
     parsed_dir = f"{out_dir}/parsed_pages"
     C.classify(parse_pages(pages)).write.mode("errorifexists").parquet(parsed_dir)
-    classified = spark.read.parquet(parsed_dir)
+    out = write_assembled(spark, spark.read.parquet(parsed_dir), out_dir)
+    out["parsed"] = parsed_dir
+    return out
+
+
+def write_assembled(spark: SparkSession, classified: DataFrame, out_dir: str) -> dict[str, str]:
+    """Assemble works from classified pages; write works, rejects and per-show counts under ``out_dir``."""
     assembled = C.assemble_works(classified)
     status = F.when(F.col("error").isNull(), F.lit("written")).otherwise(F.lit("rejected"))
     assembled_dir = f"{out_dir}/assembled"
@@ -77,20 +97,13 @@ def crawl_ingest(spark: SparkSession, pages: DataFrame, out_dir: str) -> dict[st
     stored = spark.read.schema(with_field(assembled.schema, "status")).parquet(assembled_dir)
     summary_dir = f"{out_dir}/summary"
     C.ingest_summary(stored).write.mode("errorifexists").parquet(summary_dir)
-    return {
-        "works": f"{assembled_dir}/status=written",
-        "assembled": assembled_dir,
-        "summary": summary_dir,
-        "parsed": parsed_dir,
-    }
+    return {"works": f"{assembled_dir}/status=written", "assembled": assembled_dir, "summary": summary_dir}
 
 
 def _ingest(spark: SparkSession, data_dir: str, shows: Sequence[str] | None = None) -> tuple[DataFrame, dict[str, str]]:
-    pages = read_archive_pages(spark, data_dir)
-    if shows is not None:
-        pages = pages.where(F.col("corpus").isin(*shows))
-    out = crawl_ingest(spark, pages, work_folder(spark, "crawl-ingest"))
-    struct = with_field(C.assemble_works(spark.read.parquet(out["parsed"])).schema, "status")
+    classified = classified_pages(spark, data_dir, shows)
+    out = write_assembled(spark, classified, work_folder(spark, "crawl-ingest"))
+    struct = with_field(C.assemble_works(classified).schema, "status")
     assembled = spark.read.schema(struct).parquet(out["assembled"])
     return assembled, out
 

@@ -27,7 +27,11 @@ def test_no_python_evaluation(spark, sf001, job):
 
 
 def test_pages_parse_in_one_arrow_pass(spark, sf001):
-    plan = plan_text(C.classified_pages(spark, sf001))
+    from storymetrics.operators.crawl import classify
+    from storymetrics.sources.html_pages import parse_pages
+    from storymetrics.sources.tables import read_archive_pages
+
+    plan = plan_text(classify(parse_pages(read_archive_pages(spark, sf001))))
     assert plan.count("MapInArrow") == 1 or plan.count("PythonMapInArrow") == 1
 
 
