@@ -541,3 +541,42 @@ SELECT corpus,
   CASE WHEN cur IS NULL THEN 'unknown' WHEN tot IS NOT NULL AND cur >= tot THEN 'complete' ELSE 'in progress' END AS completion,
   count(*) AS works, avg(hits) AS mean_hits, avg(100.0 * kudos / nullif(hits, 0)) AS mean_kudos_per_100_hits
 FROM c GROUP BY ALL"""
+
+
+_BANDWIDTH_SQL = """CASE WHEN least(sd, (q3 - q1) / 1.34) > 0 THEN least(sd, (q3 - q1) / 1.34)
+      WHEN sd > 0 THEN sd WHEN abs(lo) > 0 THEN abs(lo) ELSE 1.0 END"""
+
+DENSITY_SQL = f"""WITH {WORKS_SCALAR_SQL}, {_PROFILE_CTE}, {_TOP_AUTHORS_CTE},
+vals AS (
+  SELECT * FROM (
+    SELECT 'all' AS cohort, total_words / n_works AS v FROM profile
+    UNION ALL SELECT 'top', words_per_work FROM top
+  ) WHERE v BETWEEN 0 AND 50000
+),
+bw AS (
+  SELECT cohort, count(*) AS n, stddev_samp(v) AS sd, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.75) AS q3, min(v) AS lo
+  FROM vals GROUP BY cohort HAVING count(*) >= 2
+),
+h AS (SELECT cohort, n, 0.9 * ({_BANDWIDTH_SQL}) * pow(n, -0.2) AS h FROM bw),
+grid AS (SELECT CAST(i AS INTEGER) AS i, i * (50000.0 / 511) AS g FROM range(512) t(i))
+SELECT h.cohort, grid.i, grid.g AS grid,
+  sum(exp(-0.5 * ((grid.g - vals.v) / h.h) * ((grid.g - vals.v) / h.h))) / (h.n * h.h * sqrt(2 * pi())) AS density
+FROM h JOIN vals USING (cohort) CROSS JOIN grid
+GROUP BY h.cohort, grid.i, grid.g, h.n, h.h"""
+
+VIOLIN_STATS_SQL = f"""WITH {WORKS_SCALAR_SQL},
+vals AS (
+  SELECT 'hits' AS metric, rating, CAST(hits AS DOUBLE) AS v FROM works WHERE hits IS NOT NULL
+  UNION ALL SELECT 'kudos', rating, CAST(kudos AS DOUBLE) FROM works WHERE kudos IS NOT NULL
+),
+bw AS (
+  SELECT metric, rating, count(*) AS n, stddev_samp(v) AS sd, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.75) AS q3,
+    min(v) AS lo, max(v) AS hi
+  FROM vals GROUP BY metric, rating HAVING count(*) >= 2
+),
+h AS (SELECT metric, rating, n, lo, (hi - lo) / 511 AS step, 0.9 * ({_BANDWIDTH_SQL}) * pow(n, -0.2) AS h FROM bw),
+grid AS (SELECT CAST(i AS INTEGER) AS i FROM range(512) t(i))
+SELECT h.metric, h.rating, grid.i, h.lo + grid.i * h.step AS grid,
+  sum(exp(-0.5 * ((h.lo + grid.i * h.step - vals.v) / h.h) * ((h.lo + grid.i * h.step - vals.v) / h.h))) / (h.n * h.h * sqrt(2 * pi())) AS density
+FROM h JOIN vals USING (metric, rating) CROSS JOIN grid
+GROUP BY h.metric, h.rating, grid.i, h.lo, h.step, h.n, h.h"""

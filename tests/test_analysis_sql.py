@@ -31,6 +31,8 @@ CHECKED = [
     "linear_trend",
     "correlation",
     "zscore_outliers",
+    "density",
+    "violin_stats",
     "length_popularity",
     "completion_popularity",
 ]
