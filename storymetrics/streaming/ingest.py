@@ -83,7 +83,7 @@ def yearly_from_partials(partials: DataFrame) -> DataFrame:
 
 
 _YEARLY_LOG = StructType(
-    [StructField("batch_id", LongType()), StructField("partial", schema.STR), StructField("yearly", schema.STR)]
+    [StructField("batch_id", LongType()), StructField("state", schema.STR), StructField("yearly", schema.STR)]
 )
 
 
@@ -93,16 +93,28 @@ def _committed(spark: SparkSession, log_dir: str) -> DataFrame:
     return spark.read.schema(_YEARLY_LOG).parquet(log_dir)
 
 
+def merge_partials(state: DataFrame, partial: DataFrame) -> DataFrame:
+    """Add a batch's sums per (show, year, author) to the running ones."""
+    both = state.unionByName(partial)
+    g = both.groupBy("corpus", "year", "author").agg(
+        F.sum("works").alias("works"), F.sum("hits").alias("hits"), F.sum("kudos").alias("kudos"), F.sum("bookmarks").alias("bookmarks")
+    )
+    return g.withColumn("batch_id", F.lit(None).cast("long")).select(*[f.name for f in _PARTIAL.fields])
+
+
 def run_yearly_stream(spark: SparkSession, rows: DataFrame, out_dir: str, checkpoint: str, after: int = 2000, once: bool = True) -> str:
     """Maintain the yearly engagement table under ``out_dir`` from a stream of export rows.
 
     Rows whose ``x`` was already seen are dropped by streaming de-duplication
-    (its state is checkpointed). Each micro-batch writes its partial sums per
-    (show, year, author) and the rebuilt yearly table to fresh folders, then
-    commits them in a batch log; a replayed batch finds itself in the log and
-    is skipped, so nothing is counted twice and nothing is overwritten.
+    (its state is checkpointed). Each micro-batch adds its sums per (show,
+    year, author) to the running sums of the last committed batch, writes the
+    new running sums and the yearly table to fresh folders, and commits both
+    in a batch log. The running sums have one row per (show, year, author),
+    so a batch costs the same however many batches came before; a replayed
+    batch finds itself in the log and is skipped, so nothing counts twice and
+    nothing is overwritten.
     """
-    works = normalize_works(rows)
+    works = normalize_works(rows, streaming=True)
     dated = works.where(F.col("date_published") >= F.make_date(F.lit(after + 1), F.lit(1), F.lit(1)))
     slim = dated.select("corpus", F.year("date_published").alias("year"), "author", "hits", "kudos", "bookmarks")
     log_dir = f"{out_dir}/batch_log"
@@ -111,17 +123,18 @@ def run_yearly_stream(spark: SparkSession, rows: DataFrame, out_dir: str, checkp
         log = _committed(spark, log_dir)
         if log.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
             return
-        token = uuid.uuid4().hex
-        partial_dir = f"{out_dir}/partials/batch-{batch_id}-{token}"
+        last = log.orderBy(F.col("batch_id").desc()).select("state").first()
         partial = batch.groupBy("corpus", "year", "author").agg(
             F.count(F.lit(1)).alias("works"), F.sum("hits").alias("hits"), F.sum("kudos").alias("kudos"), F.sum("bookmarks").alias("bookmarks")
         )
-        partial = partial.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        partial.select(*[f.name for f in _PARTIAL.fields]).write.mode("errorifexists").parquet(partial_dir)
-        folders = [r.partial for r in log.select("partial").collect()] + [partial_dir]
+        partial = partial.withColumn("batch_id", F.lit(None).cast("long")).select(*[f.name for f in _PARTIAL.fields])
+        state = partial if last is None else merge_partials(spark.read.schema(_PARTIAL).parquet(last[0]), partial)
+        token = uuid.uuid4().hex
+        state_dir = f"{out_dir}/state/after-batch-{batch_id}-{token}"
+        state.write.mode("errorifexists").parquet(state_dir)
         yearly_dir = f"{out_dir}/yearly/after-batch-{batch_id}-{token}"
-        yearly_from_partials(spark.read.schema(_PARTIAL).parquet(*folders)).write.mode("errorifexists").parquet(yearly_dir)
-        entry = spark.createDataFrame([(int(batch_id), partial_dir, yearly_dir)], _YEARLY_LOG)
+        yearly_from_partials(spark.read.schema(_PARTIAL).parquet(state_dir)).write.mode("errorifexists").parquet(yearly_dir)
+        entry = spark.createDataFrame([(int(batch_id), state_dir, yearly_dir)], _YEARLY_LOG)
         entry.coalesce(1).write.mode("append").parquet(log_dir)
 
     writer = slim.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
