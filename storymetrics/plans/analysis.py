@@ -580,3 +580,53 @@ SELECT h.metric, h.rating, grid.i, h.lo + grid.i * h.step AS grid,
   sum(exp(-0.5 * ((h.lo + grid.i * h.step - vals.v) / h.h) * ((h.lo + grid.i * h.step - vals.v) / h.h))) / (h.n * h.h * sqrt(2 * pi())) AS density
 FROM h JOIN vals USING (metric, rating) CROSS JOIN grid
 GROUP BY h.metric, h.rating, grid.i, h.lo, h.step, h.n, h.h"""
+
+
+def _duckdb_items(col: str) -> str:
+    """DuckDB expression: the items of a list-literal cell (escapes left as written)."""
+    blanks = "' ' || chr(9) || chr(13) || chr(10)"
+    c = f"CASE WHEN trim({col}, {blanks}) IN ('N/A', 'NA', '') THEN NULL ELSE trim({col}, {blanks}) END"
+    item = r"""'((?:[^'\\]|\\.)*)'|"((?:[^"\\]|\\.)*)\""""
+    single = f"regexp_extract_all({c}, '{item.replace(chr(39), chr(39) * 2)}', 1)"
+    double = f"regexp_extract_all({c}, '{item.replace(chr(39), chr(39) * 2)}', 2)"
+    return (
+        f"CASE WHEN ({c}) IS NULL THEN NULL "
+        f"WHEN regexp_full_match({c}, '\\[\\s*\\]') THEN CAST([] AS VARCHAR[]) "
+        f"WHEN regexp_full_match({c}, '(?s)\\[.*\\]') THEN "
+        f"list_transform(generate_series(1, len({single})), lambda i: coalesce(({single})[i], ({double})[i])) "
+        f"ELSE [{c}] END"
+    )
+
+
+_FLAG_NAMES = [
+    ("cat_ff", "cats", "F/F"), ("cat_fm", "cats", "F/M"), ("cat_mm", "cats", "M/M"), ("cat_gen", "cats", "Gen"),
+    ("cat_multi", "cats", "Multi"), ("cat_other", "cats", "Other"),
+    ("warn_none", "warns", "No Archive Warnings Apply"), ("warn_choose_not", "warns", "Choose Not To Use Archive Warnings"),
+    ("warn_violence", "warns", "Graphic Depictions Of Violence"), ("warn_death", "warns", "Major Character Death"),
+    ("warn_noncon", "warns", "Rape/Non-Con"), ("warn_underage", "warns", "Underage"),
+]
+
+_LIST_CELLS_CTE = f"""cells AS (
+  SELECT m.x, m.corpus, TRY_CAST(NULLIF(regexp_extract(m.url, '/works/([0-9]+)', 1), '') AS BIGINT) AS work_id,
+    m.hits, m.kudos, s.home_fandom,
+    {_duckdb_items('m.category')} AS cats,
+    {_duckdb_items('m.warnings')} AS warns_raw,
+    {_duckdb_items('m.fandom')} AS fands
+  FROM (SELECT DISTINCT ON (x) * FROM munged_exports) m LEFT JOIN search_tags s ON m.corpus = s.corpus
+),
+flagged AS (
+  SELECT *, flatten(list_transform(warns_raw, lambda w: string_split(w, ', '))) AS warns,
+    NOT coalesce(home_fandom IS NOT NULL AND fands = [home_fandom], false) AS crossover
+  FROM cells
+)"""
+
+WORK_FLAGS_SQL = f"""WITH {_LIST_CELLS_CTE}
+SELECT x, corpus, work_id,
+  {", ".join(f"coalesce(list_contains({col}, '{tag}'), false) AS {name}" for name, col, tag in _FLAG_NAMES)},
+  crossover
+FROM flagged"""
+
+CROSSOVER_POPULARITY_SQL = f"""WITH {_LIST_CELLS_CTE}
+SELECT corpus, crossover, count(*) AS works, avg(hits) AS mean_hits,
+  avg(100.0 * kudos / nullif(hits, 0)) AS mean_kudos_per_100_hits
+FROM flagged GROUP BY corpus, crossover"""

@@ -18,6 +18,8 @@ CHECKED = [
     "top_works",
     "top_works_rating_mix",
     "metric_pairs",
+    "work_flags",
+    "crossover_popularity",
     "author_profile",
     "repeat_authors",
     "top_authors",
