@@ -630,3 +630,14 @@ CROSSOVER_POPULARITY_SQL = f"""WITH {_LIST_CELLS_CTE}
 SELECT corpus, crossover, count(*) AS works, avg(hits) AS mean_hits,
   avg(100.0 * kudos / nullif(hits, 0)) AS mean_kudos_per_100_hits
 FROM flagged GROUP BY corpus, crossover"""
+
+
+def _contrast_sql(column: str, labels) -> str:
+    listed = ", ".join("'" + t + "'" for t in labels)
+    return f"""WITH {_LIST_CELLS_CTE}
+SELECT corpus, tag, coalesce(list_contains({column}, tag), false) AS contains, count(*) AS works, avg(hits) AS hits_per_work
+FROM flagged CROSS JOIN (SELECT unnest([{listed}]) AS tag) GROUP BY ALL"""
+
+
+WARNING_CONTRAST_SQL = _contrast_sql("warns", [t for _, col, t in _FLAG_NAMES if col == "warns"])
+CATEGORY_CONTRAST_SQL = _contrast_sql("cats", [t for _, col, t in _FLAG_NAMES if col == "cats"])

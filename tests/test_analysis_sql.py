@@ -20,6 +20,8 @@ CHECKED = [
     "metric_pairs",
     "work_flags",
     "crossover_popularity",
+    "warning_contrast",
+    "category_contrast",
     "author_profile",
     "repeat_authors",
     "top_authors",
