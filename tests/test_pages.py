@@ -138,3 +138,15 @@ def test_incremental_merge_is_order_free(spark, tmp_path):
     assert state.version() == version
     merged = sorted(map(tuple, state.works().select(*C.WORK_COLUMNS).collect()), key=repr)
     assert merged == full
+
+
+def test_named_listing_projections(classified):
+    raw = C.explode_listings(classified).collect()
+    assert sorted(r.position for r in raw) == [0, 1, 2]
+    entries = C.listing_entries(classified)
+    meta = {r.work_id: r for r in C.listing_metadata(entries).collect()}
+    counters = {r.position: r for r in C.listing_counters(entries).collect()}
+    tags = {r.position: r for r in C.listing_tags(entries).collect()}
+    assert meta[101].author == "Anonymous" and meta[103].title == "Lullaby"
+    assert counters[0].kudos == 0 and counters[1].hits is None
+    assert tags[0].rating == "Mature" and tags[0].tags == ["Angst", "Tom & Jerry"]
