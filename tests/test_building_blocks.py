@@ -57,3 +57,20 @@ def test_copy_removal_matches_distinct(spark):
     assert sorted(map(tuple, drop_identical_rows(df).collect()), key=repr) == sorted(map(tuple, df.distinct().collect()), key=repr)
     copies = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (3, "c"), (3, "c"), (3, "c")], "x long, s string")
     assert sorted(map(tuple, drop_copies(copies, "x").collect())) == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_relational_helpers(spark):
+    # made-up works for the test: one with a body, one without, one with odd cells
+    works = spark.createDataFrame(
+        [(1, "c", 10, "body", ["Gen"], "N/A"), (2, "c", 200, None, None, "NA"), (3, "d", 101, "", [], "kept")],
+        "x long, corpus string, words long, story_body string, categories array<string>, note string",
+    )
+    assert [r.x for r in R.with_text(works, keep=("x",)).collect()] == [1, 3]
+    assert sorted(r.x for r in R.longer_than(works).collect()) == [2, 3]
+    flags = {r.x: r.gen for r in R.tag_flags(works, "categories", {"gen": "Gen"}).collect()}
+    assert flags == {1: True, 2: False, 3: False}
+    notes = {r.x: r.note for r in R.nullify_sentinels(works, ["note"]).collect()}
+    assert notes == {1: None, 2: None, 3: "kept"}
+    assert [r.x for r in R.preview(works, ["x"], n=2).collect()] == [1, 2]
+    stacked = R.stack_summaries({"A": works.select("x", F.col("words").alias("n")), "B": works.select("x", "words")}, "grp", {"words": "n"})
+    assert sorted((r.grp, r.x, r.n) for r in stacked.collect())[:2] == [("A", 1, 10), ("A", 2, 200)]
