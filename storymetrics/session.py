@@ -59,6 +59,4 @@ def work_folder(spark: SparkSession, name: str) -> str:
     Every call returns a new path, so writes never replace earlier output.
     """
     base = checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
