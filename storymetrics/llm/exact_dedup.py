@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from storymetrics.llm.patricia import PatriciaTrie
-from storymetrics.llm.tables import fresh, read_corpus, stored
+from storymetrics.llm.tables import read_corpus, shielded, stored, unshielded, without
 
 OWNED = "bytes long, hash long, text binary, keep_id long, keep_rows long, group_size long"
 GROUPS = "text_sha256 string, keep_id long, keep_rows long, group_size long"
@@ -112,7 +112,7 @@ def mark_exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
     ``docs`` with one of the new names are replaced.
     """
     groups = stored(exact_groups(docs, id_column, text_column, keep).where("group_size > 1"), "exact-groups")
-    own = docs.select(*[c for c in docs.columns if c.lower() not in ("text_sha256", "keep_id", "keep_rows", "group_size", "kept")])
+    own = without(docs, ("text_sha256", "keep_id", "keep_rows", "group_size", "kept"))
     digest = own.withColumn("text_sha256", text_digest(F.col(text_column)))
     # A hot text is one key on the documents' side; adaptive execution splits it, as the groups' side has one row.
     joined = digest.join(groups, "text_sha256", "left")
@@ -129,13 +129,13 @@ def mark_exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
 def drop_exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", keep: str = "largest") -> DataFrame:
     """The rows of ``docs`` that stay, with their columns unchanged: one for each distinct text."""
-    names = {c: fresh([*docs.columns, "text_sha256", "keep_id", "keep_rows", "group_size", "kept"], f"own_{i}") for i, c in enumerate(docs.columns)}
-    marked = mark_exact_copies(docs.withColumnsRenamed(names), names[id_column], names[text_column], keep).where("kept")
+    plain, names = shielded(docs)
+    marked = mark_exact_copies(plain, names[id_column], names[text_column], keep).where("kept")
     once = marked.where("keep_rows = 1")
     again = marked.where("keep_rows > 1")
     if not again.isEmpty():
         once = once.unionByName(again.dropDuplicates(["text_sha256"]))
-    return once.select(*[F.col(new).alias(old) for old, new in names.items()])
+    return unshielded(once, names)
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storymetrics.session import work_folder
 from storymetrics.sources.tables import table_path
@@ -26,9 +27,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def fresh(taken: Iterable[str], name: str) -> str:
-    """``name``, with underscores in front until no column is called that (Spark ignores case)."""
-    names = {t.lower() for t in taken}
-    while name.lower() in names:
-        name = f"_{name}"
-    return name
+def shielded(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with neutral column names, so added columns can't clash, and the map from the old names."""
+    names = {c: f"own_{i}" for i, c in enumerate(docs.columns)}
+    return docs.withColumnsRenamed(names), names
+
+
+def unshielded(docs: DataFrame, names: dict[str, str]) -> DataFrame:
+    """The columns that ``shielded`` renamed, under their old names and in their old order."""
+    return docs.select(*[F.col(new).alias(old) for old, new in names.items()])
+
+
+def without(docs: DataFrame, added: Iterable[str]) -> DataFrame:
+    """``docs`` without columns that are called like one of those to be added."""
+    names = {a.lower() for a in added}
+    return docs.select(*[c for c in docs.columns if c.lower() not in names])
