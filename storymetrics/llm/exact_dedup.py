@@ -127,15 +127,55 @@ def mark_exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
     )
 
 
-def drop_exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", keep: str = "largest") -> DataFrame:
-    """The rows of ``docs`` that stay, with their columns unchanged: one for each distinct text."""
+def drop_exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", keep: str = "largest", budget: int = 64 << 20) -> DataFrame:
+    """The rows of ``docs`` that stay, with their columns unchanged: one for each distinct text.
+
+    The rows themselves go through the tries, so each text is shuffled once and
+    nothing is joined back. Of rows that repeat both the identifier and the
+    text, the first that an owner reads stays.
+    """
     plain, names = shielded(docs)
-    marked = mark_exact_copies(plain, names[id_column], names[text_column], keep).where("kept")
-    once = marked.where("keep_rows = 1")
-    again = marked.where("keep_rows > 1")
-    if not again.isEmpty():
-        once = once.unionByName(again.dropDuplicates(["text_sha256"]))
-    return unshielded(once, names)
+    at, text_at = docs.columns.index(id_column), docs.columns.index(text_column)
+    first, width = max if keep == "largest" else min, len(names)
+
+    def better(a: tuple, b: tuple) -> tuple:
+        if a[at] is None or b[at] is None:
+            return a if b[at] is None else b
+        return a if first(a[at], b[at]) == a[at] else b
+
+    def reduce(flush: bool):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            trie, fields = PatriciaTrie(better, budget * 2 if flush else budget), None
+            for batch in batches:
+                fields = pa.schema(list(batch.schema)[:width])
+                for row in zip(*(c.to_pylist() for c in batch.columns[:width]), strict=True):
+                    trie.insert((row[text_at] or "").encode().lower(), row)
+                    if flush and trie.held > budget:
+                        yield from send(trie, fields)
+            if fields:
+                yield from send(trie, fields)
+
+        return run
+
+    def send(trie: PatriciaTrie, fields: pa.Schema) -> Iterator[pa.RecordBatch]:
+        rows, dealt, held = [], [], 0
+        for text, row in trie.items():
+            rows.append(row)
+            dealt.append((len(text), int.from_bytes(hashlib.blake2b(text, digest_size=8).digest(), "big", signed=True)))
+            held += len(text)
+            if held > 8 << 20:
+                yield batch_of(rows, dealt, fields)
+                rows, dealt, held = [], [], 0
+        if rows:
+            yield batch_of(rows, dealt, fields)
+
+    def batch_of(rows: list[tuple], dealt: list[tuple[int, int]], fields: pa.Schema) -> pa.RecordBatch:
+        columns = [pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), fields, strict=True)]
+        return pa.RecordBatch.from_arrays([*columns, *(pa.array(c, pa.int64()) for c in zip(*dealt, strict=True))], names=[*fields.names, "bytes", "hash"])
+
+    schema = ", ".join(f"{c} {kind}" for c, kind in plain.dtypes) + ", bytes long, hash long"
+    local = plain.mapInArrow(reduce(True), schema)
+    return unshielded(local.repartition("bytes", "hash").mapInArrow(reduce(False), schema), names)
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

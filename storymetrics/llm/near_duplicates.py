@@ -183,15 +183,18 @@ def near_duplicates(
     copies = signed.groupBy("digest").agg(first.alias("first"), F.count(F.lit(1)).alias("copies"))
     # One row of each class stands for it from here on.
     heads = signed.select("row", "digest", "grams", "bands").join(copies.select(F.col("first.row").alias("row")), "row")
-    entries = stored(heads.select("row", "digest", "grams", F.explode("bands").alias("bucket")), "band-entries")
+    entries = stored(heads.select("digest", "grams", F.explode("bands").alias("bucket")), "band-entries")
     buckets = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.sum("grams").alias("weight"), F.bit_xor(F.xxhash64("digest")).alias("members")).where("n > 1")
     # Bands in which the same classes meet are worked on once.
     once = buckets.groupBy("n", "members", "weight").agg(F.min("bucket").alias("bucket"))
     blocks = F.greatest(F.ceil(F.col("weight") / block_grams), F.ceil(F.col("n") / block_members)).cast("int")
-    met = entries.join(once.select("bucket", blocks.alias("blocks")), "bucket").groupBy("row", "digest").agg(F.collect_list(F.struct("bucket", "blocks")).alias("met"))
-    texts = signed.select("row", F.col(text_column).cast("binary").alias("text")).join(met, "row")
-    at = texts.select("row", "digest", "text", F.col("met.bucket").alias("buckets"), F.explode("met").alias("m"))
-    at = at.select("row", "digest", "text", "buckets", "m.*").withColumn("block", F.pmod(F.xxhash64("digest", "bucket"), "blocks").cast("int"))
+    met = entries.join(once.select("bucket", blocks.alias("blocks")), "bucket").groupBy("digest").agg(F.collect_list(F.struct("bucket", "blocks")).alias("met"))
+    # Most documents have neither copies nor a common band. This join tells them apart; only the others move again.
+    marks = copies.join(met, "digest", "left").where("copies > 1 or met is not null")
+    marked = stored(signed.drop("grams", "bands").join(marks, "digest", "left"), "marked")
+    texts = marked.where("row = first.row and met is not null").select("digest", F.col(text_column).cast("binary").alias("text"), "met")
+    at = texts.select("digest", "text", F.col("met.bucket").alias("buckets"), F.explode("met").alias("m"))
+    at = at.select("digest", "text", "buckets", "m.*").withColumn("block", F.pmod(F.xxhash64("digest", "bucket"), "blocks").cast("int"))
     dealt = at.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.select("bucket", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "digest", "buckets", "block", "text")
 
@@ -217,14 +220,17 @@ def near_duplicates(
     classes = classes.where("copies > 1 or n_links > 0")
     heads_of = classes.groupBy("component").agg(F.min("first").alias("head"))
     classes = stored(classes.join(heads_of, "component").select("digest", "copies", "n_links", "head"), "classes")
-    joined = signed.drop("grams", "bands").join(classes, "digest", "left")
-    alone = F.col("head").isNull()
-    return joined.select(
-        *docs.columns,
-        F.when(alone, F.col(id_column)).otherwise(F.col("head.id")).alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        F.coalesce("copies", F.lit(1)).alias("copies"),
-        (alone | (F.col("row") == F.col("head.row"))).alias("kept"),
+    alone = marked.where("copies is null").select(*docs.columns, F.col(id_column).alias("class_id"), F.lit(0).cast("long").alias("n_links"), F.lit(1).cast("long").alias("copies"), F.lit(True).alias("kept"))
+    others = marked.where("copies is not null").drop("copies", "first", "met").join(classes, "digest", "left")
+    single = F.col("head").isNull()
+    return alone.unionByName(
+        others.select(
+            *docs.columns,
+            F.when(single, F.col(id_column)).otherwise(F.col("head.id")).alias("class_id"),
+            F.coalesce("n_links", F.lit(0)).alias("n_links"),
+            F.coalesce("copies", F.lit(1)).alias("copies"),
+            (single | (F.col("row") == F.col("head.row"))).alias("kept"),
+        )
     )
 
 

@@ -23,7 +23,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     executor repeats one scan and not the work before it.
     """
     path = work_folder(df.sparkSession, name)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
