@@ -210,6 +210,18 @@ def word_counts(texts: DataFrame, most: int = 500_000) -> DataFrame:
     return texts.mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The words above the lowest count that at most ``most`` words reach, to an eighth of a power of two."""
+    level = F.floor(F.log2("n") * 8)
+    levels, reached, lowest = counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect(), 0, None
+    for row in levels:
+        reached += row["count"]
+        if reached > most:
+            break
+        lowest = row["level"]
+    return counts.where(level >= lowest) if lowest is not None else counts.limit(0)
+
+
 def lower_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield pa.RecordBatch.from_arrays([pa.array([(t or b"").lower() for t in batch.column(0).to_pylist()], pa.binary())], names=["text"])
@@ -230,7 +242,7 @@ def score_documents(docs: DataFrame, train: str = "train", id_column: str = "doc
     counts = stored(word_counts(texts), "word-counts")
     tokens, words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     all_ = tokens + words + 1
-    top = counts.orderBy(F.desc("n"), "word").limit(common).toArrow()
+    top = most_frequent(counts, common).toArrow()
     context = docs.sparkSession.sparkContext
     model = context.broadcast((learn_tree(texts, depth, share), dict(zip(top.column("word").to_pylist(), top.column("n").to_pylist(), strict=True))))
     schema = f"`{id_column}` {dict(docs.dtypes)[id_column]}, train boolean, n_bytes long, n_tokens long, known long, base double, score double, rare array<binary>"

@@ -250,8 +250,9 @@ def join_main(html: str, field: Field) -> str:
 
 def learn_field(pages: DataFrame, id_column: str = "page_id", html_column: str = "html", sample: int = 100) -> Field:
     """A field trained on LAYOUTS filled with the words of ``sample`` stored pages, chosen by a hash."""
-    chosen = pages.orderBy(F.xxhash64(id_column), id_column).limit(sample).select(F.col(html_column).alias("html")).collect()
-    return train_field(labelled_pages([b.text for row in chosen for b in read_blocks(row.html or "")]))
+    ids = [row[0] for row in pages.select(id_column).where(F.col(id_column).isNotNull()).distinct().orderBy(F.xxhash64(id_column), id_column).limit(sample).collect()]
+    chosen = pages.where(F.col(id_column).isin(ids)).select(html_column).orderBy(F.xxhash64(html_column)).limit(sample).collect()
+    return train_field(labelled_pages([b.text for row in chosen for b in read_blocks(row[0] or "")]))
 
 
 def extracted_pages(spark: SparkSession, data_dir: str) -> DataFrame:

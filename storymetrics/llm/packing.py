@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,26 +26,50 @@ PIECES = "piece int, start long, length long, ids_crc32 long"
 
 
 class WordIds:
-    """Token ids of words as little-endian bytes, from a tokenizer that never joins text across white space."""
+    """Token ids of words as little-endian bytes, from a tokenizer that never joins text across white space.
 
-    def __init__(self, tokenizer: str, most: int = 400_000):
+    New words are encoded together, one special token apart. ``most`` bounds
+    the words remembered, not those encoded.
+    """
+
+    def __init__(self, tokenizer: str, most: int = 800_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.most, self.known = Tokenizer.from_str(tokenizer), most, {}
+        self.mark, token = max(self.tokenizer.get_added_tokens_decoder().items(), default=(None, None))
+        self.apart = token and f" {token.content} "
+
+    def learn(self, words: list[bytes]) -> None:
+        texts = [w.decode() for w in words]
+        if self.apart:
+            ids = np.array(self.tokenizer.encode(self.apart.join(texts), add_special_tokens=False).ids, "<u4")
+            ends = np.flatnonzero(ids == self.mark)
+            if len(ends) == len(words) - 1:  # else a word holds the special token itself
+                whole, at = ids.tobytes(), 0
+                for word, end in zip(words, [*ends.tolist(), len(ids)], strict=True):
+                    self.known[word] = whole[4 * at : 4 * end]
+                    at = end + 1
+                return
+        for word, found in zip(words, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+            self.known[word] = np.array(found.ids, "<u4").tobytes()
 
     def __call__(self, texts: list[bytes]) -> Iterator[bytes]:
-        """The ids of each text. ``most`` bounds the words remembered, not those encoded."""
+        """The ids of each text."""
         for text in texts:
             words = text.split()
             if len(self.known) > self.most:
                 self.known.clear()
-            new = [w for w in set(words) if w not in self.known]
-            if new:
-                for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False), strict=True):
-                    self.known[word] = np.array(found.ids, "<u4").tobytes()
+            if new := [w for w in set(words) if w not in self.known]:
+                self.learn(new)
             yield b"".join(map(self.known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def word_ids(tokenizer: str) -> WordIds:
+    """One for each Python worker, so later tasks know the words of earlier ones."""
+    return WordIds(tokenizer)
+
+
 def tokenize_pieces(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text", capacity: int = 4096, end_id: int = 1) -> DataFrame:
     """One row per piece of each document: the identifier, piece, start, length and ids_crc32.
 
@@ -59,7 +84,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode = WordIds(tokenizer.value)
+        encode = word_ids(tokenizer.value)
         for batch in batches:
             rows = []
             for row, ids in enumerate(encode([t or b"" for t in batch.column(1).to_pylist()])):
