@@ -69,7 +69,7 @@ def top_authors(works: DataFrame, percent: int = 10, n: int | None = None, by=()
     by = list(by)
     profile = author_profile(works, count="rows", by=by)
     top = top_fraction(profile, top_author_order(), percent=percent, n=n, by=by)
-    return top.select(*by, "rank", "author", "n_works", "hits", "hits_per_work", "total_words", "words_per_work")
+    return top.select(*by, F.col("rank").cast("int").alias("rank"), "author", "n_works", "hits", "hits_per_work", "total_words", "words_per_work")
 
 
 def prolific_top_authors(top: DataFrame, n: int = 5) -> DataFrame:

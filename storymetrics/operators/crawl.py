@@ -160,11 +160,13 @@ def assemble_from_components(parts: dict[str, DataFrame]) -> DataFrame:
     joined = (
         latest_entry.join(last_fetch, "work_id", "left")
         .join(ok_work, "work_id", "left")
-        .withColumn("full_work_id", work_number(F.col("full_link")))
+        # Works without a full-text link get a key of their own that no page has, so they don't meet in one partition.
+        .withColumn("full_work_id", F.coalesce(work_number(F.col("full_link")), -F.col("work_id") - 1))
         .join(ok_full, "full_work_id", "left")
     )
     error = (
-        F.when(F.col("hits").isNull(), F.lit("missing_hits"))
+        F.when(F.col("entry_error").isNotNull(), F.lit("parse_error"))
+        .when(F.col("hits").isNull(), F.lit("missing_hits"))
         .when(F.col("words").isNull(), F.lit("missing_words"))
         .when(F.col("last_class").isNull(), F.lit("no_work_page"))
         .when(F.col("has_work_page").isNull(), F.col("last_class"))

@@ -67,7 +67,7 @@ def number_rows(df: DataFrame, order: Sequence, by: Sequence[str] = (), rank_col
         position = F.col("_global") - F.col("_start") + 1
     else:
         position = F.col("_global")
-    out = numbered.withColumn(rank_col, position.cast("int")).drop("_part", "_rowid", "_offset", "_global", "_start")
+    out = numbered.withColumn(rank_col, position.cast("long")).drop("_part", "_rowid", "_offset", "_global", "_start")
     # Write the numbered rows too, so every later pass is a plain scan.
     final = work_folder(spark, "numbered")
     out.write.mode("errorifexists").parquet(final)

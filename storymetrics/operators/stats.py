@@ -71,8 +71,8 @@ def quantiles_of(numbered: DataFrame, by: Sequence[str], probs: Sequence[float])
                 *[
                     F.struct(
                         F.lit(i).alias("qi"),
-                        (F.floor((F.col("n") - 1) * p) + 1).cast("int").alias("lo"),
-                        (F.ceil((F.col("n") - 1) * p) + 1).cast("int").alias("hi"),
+                        (F.floor((F.col("n") - 1) * p) + 1).cast("long").alias("lo"),
+                        (F.ceil((F.col("n") - 1) * p) + 1).cast("long").alias("hi"),
                         ((F.col("n") - 1) * p - F.floor((F.col("n") - 1) * p)).alias("frac"),
                     )
                     for i, p in enumerate(probs)
@@ -242,10 +242,10 @@ def density(
     return full.select(*by, F.col("i").cast("int").alias("i"), (F.col("g0") + F.col("i") * F.col("step")).alias("grid"), value_col.alias("density"))
 
 
-def _linear_bins(with_bw: DataFrame, by: Sequence[str], per_bandwidth: int = 16, min_bins: int = 8192, max_bins: int = 1 << 20) -> DataFrame:
+def _linear_bins(with_bw: DataFrame, by: Sequence[str], per_bandwidth: int = 16, min_bins: int = 8192) -> DataFrame:
     """Replace values by weights on a fine grid over the group's range (linear binning)."""
     span = F.greatest(F.col("hi") - F.col("lo"), F.lit(0.0))
-    bins = F.least(F.lit(max_bins), F.greatest(F.lit(min_bins), F.ceil(span / (F.col("h") / per_bandwidth))))
+    bins = F.greatest(F.lit(min_bins), F.ceil(span / (F.col("h") / per_bandwidth)))
     width = F.when(span > 0, span / bins)
     t = F.when(width.isNotNull(), (F.col("_v") - F.col("lo")) / width).otherwise(F.lit(0.0))
     j = F.floor(t)

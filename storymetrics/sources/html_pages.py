@@ -89,6 +89,11 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data):
         self.stack[-1].children.append(data)
 
+    def parse_marked_section(self, i, report=1):
+        """Skip any ``<![`` section as a comment up to the next ``>``, as browsers do, and go on."""
+        end = self.rawdata.find(">", i + 3)
+        return end + 1 if end >= 0 else -1
+
 
 def parse_tree(html: str) -> Node:
     builder = _TreeBuilder()
@@ -233,7 +238,7 @@ def parse_page(page_id: int, kind: str, html: str) -> dict:
         elif kind == "full":
             out["body"] = _strip(root.find(_tag("div", id="chapters", role="article")))
     except Exception as exc:
-        out["parse_error"] = f"{type(exc).__name__}: {exc}"[:200]
+        out["parse_error"] = f"{type(exc).__name__}: {exc}"
     return out
 
 

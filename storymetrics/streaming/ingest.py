@@ -21,13 +21,18 @@ from storymetrics.streaming.page_state import PageState, _exists
 
 
 def stream_table(spark: SparkSession, folder: str, table: str, struct: StructType, files_per_batch: int = 1) -> DataFrame:
-    """A file stream over ``<folder>/<table>.parquet`` (and later files of that name pattern)."""
-    return (
-        spark.readStream.schema(struct)
-        .option("pathGlobFilter", f"{table}*.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+    """A file stream over the table ``<folder>/<table>.parquet``, whether it is a folder of part files or one file.
+
+    Beside one file, the stream takes later ones whose names add a number, such
+    as ``<table>_2.parquet``.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{table}.parquet")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(struct).option("maxFilesPerTrigger", files_per_batch)
+    if files.exists(path) and files.getFileStatus(path).isDirectory():
+        return reader.parquet(f"{folder}/{table}.parquet")
+    # A stream can't be pointed at one file, so the folder is read with a pattern that other tables' names don't match.
+    return reader.option("pathGlobFilter", f"{table}{{,[-_][0-9]*}}.parquet").parquet(folder)
 
 
 def run_page_stream(spark: SparkSession, pages: DataFrame, state_dir: str, checkpoint: str, once: bool = True) -> PageState:

@@ -150,3 +150,11 @@ def test_named_listing_projections(classified):
     assert meta[101].author == "Anonymous" and meta[103].title == "Lullaby"
     assert counters[0].kudos == 0 and counters[1].hits is None
     assert tags[0].rating == "Mature" and tags[0].tags == ["Angst", "Tom & Jerry"]
+
+
+def test_markup_that_no_parser_knows_loses_nothing():
+    # Made-up damage: an unknown marked section in front of otherwise good pages.
+    for kind, page in (("listing", LISTING), ("work", WORK_101)):
+        whole, damaged = parse_page(1, kind, page), parse_page(1, kind, f"<![foo[x]]>{page}")
+        assert damaged["parse_error"] is None
+        assert damaged == whole

@@ -58,3 +58,12 @@ def test_page_stream_survives_restart(spark, sf001, tmp_path):
     got = canon_rows(state.works().select(*schema.WORK_COLUMNS).collect())
     expected = canon_rows(C.written_works(C.assemble_works(C.classify(parse_pages(pages)))).collect())
     assert got == expected
+
+
+def test_stream_reads_a_table_stored_as_part_files_and_no_other(spark, sf001, tmp_path):
+    munged = spark.read.parquet(f"{sf001}/munged_exports.parquet")
+    munged.repartition(3).write.parquet(f"{tmp_path}/in/munged_exports.parquet")
+    munged.limit(5).write.parquet(f"{tmp_path}/in/munged_exports_old.parquet")
+    rows = stream_table(spark, f"{tmp_path}/in", "munged_exports", schema.MUNGED_EXPORTS)
+    run_yearly_stream(spark, rows, f"{tmp_path}/out", f"{tmp_path}/ckpt")
+    assert canon_rows(yearly_table(spark, f"{tmp_path}/out").collect()) == canon_rows(E.yearly_engagement(normalize_works(munged)).collect())
