@@ -28,23 +28,23 @@ PIECES = "piece int, start long, length long, ids_crc32 long"
 class WordIds:
     """Token ids of words as little-endian bytes, from a tokenizer that never joins text across white space.
 
-    New words are encoded together, one special token apart. ``most`` bounds
-    the words remembered, not those encoded.
+    New words are encoded together, with a NUL between them, which is one
+    token of its own. ``most`` bounds the words remembered, not those encoded.
     """
 
     def __init__(self, tokenizer: str, most: int = 800_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.most, self.known = Tokenizer.from_str(tokenizer), most, {}
-        self.mark, token = max(self.tokenizer.get_added_tokens_decoder().items(), default=(None, None))
-        self.apart = token and f" {token.content} "
+        self.mark = self.tokenizer.encode("\0", add_special_tokens=False).ids
 
     def learn(self, words: list[bytes]) -> None:
         texts = [w.decode() for w in words]
-        if self.apart:
-            ids = np.array(self.tokenizer.encode(self.apart.join(texts), add_special_tokens=False).ids, "<u4")
-            ends = np.flatnonzero(ids == self.mark)
-            if len(ends) == len(words) - 1:  # else a word holds the special token itself
+        if len(self.mark) == 1:
+            (found,) = self.tokenizer.encode_batch_fast([" \0 ".join(texts)], add_special_tokens=False)
+            ids = np.array(found.ids, "<u4")
+            ends = np.flatnonzero(ids == self.mark[0])
+            if len(ends) == len(words) - 1:  # else a word holds a NUL itself
                 whole, at = ids.tobytes(), 0
                 for word, end in zip(words, [*ends.tolist(), len(ids)], strict=True):
                     self.known[word] = whole[4 * at : 4 * end]

@@ -137,6 +137,17 @@ def test_packing_loses_no_token(docs):
     assert max(ends.values()) <= 500 and len(ends) == -(-sum(ends.values()) // 500)
 
 
+def test_word_ids_equal_those_of_whole_texts():
+    from storymetrics.llm.packing import WordIds
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encode = WordIds(file.read())
+    # Made-up texts holding the separator and the end mark themselves.
+    texts = ["", "plain words, it's 42", "a\0b \0 c", "\0", "#\0 d", "x <|endoftext|> y<|endoftext|>z", "e \u0301a caf\u00e9"]
+    expected = [np.array(encode.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert list(encode([t.encode() for t in texts])) == expected
+
+
 def test_best_fit_respects_every_capacity():
     lengths = np.random.default_rng(1).integers(1, 60, 500)
     bins, offsets = best_fit(lengths, (100, 4, 5000.0), (1.0, 0.1, 0.1))
