@@ -1,9 +1,9 @@
 """Python list literals in export cells, to and from ``array<string>``.
 
 The exports store multi-valued tags as the text of a Python list, such as
-``['Angst', "it's"]``. Parsing goes through Spark's JSON reader, which accepts
-single quotes and backslash escapes once Python's ``\\xNN`` escapes are
-rewritten as ``\\u00NN``; everything runs inside the JVM.
+``['Angst', "it's"]``. A cell counts as a literal only if it holds nothing but
+brackets, quoted items and commas. Items are found and their escapes decoded
+with built-in functions, so everything runs inside the JVM.
 """
 
 from __future__ import annotations
@@ -11,47 +11,54 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_JSON_OPTIONS = {
-    "allowSingleQuotes": "true",
-    "allowBackslashEscapingAnyCharacter": "true",
-    "allowUnquotedControlChars": "true",
-    "mode": "PERMISSIVE",
-}
-
-# An escape preceded by an even number of backslashes is a real escape.
-_HEX_ESCAPE = r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})"
-_WIDE_ESCAPE = r"(?<!\\)((?:\\\\)*)\\U0000([0-9a-fA-F]{4})"
-# Python's bell, vertical-tab and NUL escapes, which JSON lacks, with their \u forms.
-_CONTROL_ESCAPES = [("a", "0007"), ("v", "000b"), ("0(?![0-7])", "0000")]
 # One quoted item of a list literal, quotes included.
-_QUOTED_ITEM = r"""('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")"""
+_ITEM = r"""('[^'\\]*+(?:\\[\s\S][^'\\]*+)*+'|"[^"\\]*+(?:\\[\s\S][^"\\]*+)*+")"""
+# Code points that text can hold: all but the surrogates.
+_BELOW_FFFF = "(?![dD][89a-fA-F])[0-9a-fA-F]{4}"
+_CODE_POINT = rf"x[0-9a-fA-F]{{2}}|u{_BELOW_FFFF}|U0000{_BELOW_FFFF}|U00(?:0[1-9a-fA-F]|10)[0-9a-fA-F]{{4}}"
+# A string as a run of plain characters, escapes and single backslashes.
+_PARTS = rf"([^\\]++|\\(?:{_CODE_POINT}|[0-7]{{1,3}}|[\s\S])|\\)"
+_ONE_CHARACTER = {"n": "\n", "r": "\r", "t": "\t", "a": "\a", "b": "\b", "f": "\f", "v": "\v", "\\": "\\", "'": "'", '"': '"', "\n": ""}
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _decode_part(part: Column) -> Column:
+    """One part of a string literal as the text it stands for; unknown escapes keep their backslash."""
+    code = F.substring(part, 3, 8)
+    octal = F.conv(F.substring(part, 2, 3), 8, 16)
+    character = lambda digits: F.decode(F.unhex(F.lpad(digits, 8, "0")), "UTF-32")
+    decoded = F.when(~F.startswith(part, F.lit("\\")), part)
+    for letter, text in _ONE_CHARACTER.items():
+        decoded = decoded.when(part == "\\" + letter, F.lit(text))
+    return (
+        decoded.when(part.rlike(rf"^\\(?:{_CODE_POINT})$"), character(code))
+        .when(part.rlike(r"^\\[0-7]{1,3}$"), character(octal))
+        .otherwise(part)
+    )
+
+
+def _decode_item(quoted: Column) -> Column:
+    """A quoted item without its quotes and with its escapes decoded."""
+    inner = F.substring(quoted, F.lit(2), F.length(quoted) - 2)
+    parts = F.regexp_extract_all(inner, F.lit(_PARTS), 1)
+    return F.when(F.contains(inner, F.lit("\\")), F.array_join(F.transform(parts, _decode_part), "")).otherwise(inner)
+
+
 def parse_tag_list(c) -> Column:
     """List literal text to an array of tags.
 
-    ``[]`` gives an empty array, a literal gives its decoded items, any other
-    text gives a one-element array, and NULL stays NULL.
+    ``[]`` gives an empty array, a literal gives its items as Python reads
+    them, any other text gives a one-element array, and NULL stays NULL.
     """
     c = _col(c)
-    as_json = F.regexp_replace(F.regexp_replace(c, _HEX_ESCAPE, r"$1\\u00$2"), _WIDE_ESCAPE, r"$1\\u$2")
-    for letter, code in _CONTROL_ESCAPES:
-        as_json = F.regexp_replace(as_json, r"(?<!\\)((?:\\\\)*)\\" + letter, r"$1\\u" + code)
-    parsed = F.from_json(as_json, "array<string>", _JSON_OPTIONS)
-    quoted = F.regexp_extract_all(c, F.lit(_QUOTED_ITEM), 1)
-    fallback = F.transform(quoted, lambda q: F.substring(q, 2, F.greatest(F.length(q) - 2, F.lit(0))))
-    is_literal = c.rlike(r"(?s)^\[.*\]$")
-    return (
-        F.when(c.isNull(), F.lit(None).cast("array<string>"))
-        .when(F.regexp_replace(c, r"\s", "") == "[]", F.array().cast("array<string>"))
-        .when(is_literal & parsed.isNotNull(), parsed)
-        .when(is_literal & (F.size(quoted) > 0), fallback)
-        .otherwise(F.array(c))
-    )
+    items = F.regexp_extract_all(c, F.lit(_ITEM), 1)
+    # With each item replaced by one quote, a literal is quotes between commas and brackets.
+    outline = F.regexp_replace(F.regexp_replace(c, _ITEM, '"'), r"\s", "")
+    literal = F.concat(F.lit("["), F.array_join(F.array_repeat(F.lit('"'), F.size(items)), ","), F.lit("]"))
+    return F.when(c.isNull(), F.lit(None).cast("array<string>")).when(outline == literal, F.transform(items, _decode_item)).otherwise(F.array(c))
 
 
 def split_warnings(tags) -> Column:

@@ -79,13 +79,13 @@ def top_fraction(df: DataFrame, order: Sequence, percent: int = 10, n: int | Non
     numbered = number_rows(df, order, by=by, rank_col=rank_col)
     if n is not None:
         return numbered.where(F.col(rank_col) <= n)
-    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows")) if by else None
+    sizes = numbered.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows")) if by else None
     if by:
         sizes = sizes.select(*[F.col(c).alias(f"_s_{c}") for c in by], "_rows")
         numbered = numbered.join(sizes, [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in by]).drop(*[f"_s_{c}" for c in by])
         k = _cohort_size(F.col("_rows"), percent)
         return numbered.where(F.col(rank_col) <= k).drop("_rows")
-    total = df.select(F.count(F.lit(1))).scalar()
+    total = numbered.select(F.count(F.lit(1))).scalar()
     return numbered.where(F.col(rank_col) <= _cohort_size(total, percent))
 
 

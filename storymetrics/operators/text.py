@@ -136,9 +136,9 @@ def flesch_kincaid(works: DataFrame, min_words: int = 100, keep: Sequence[str] =
     return scored.withColumn("grade_level", grade_level(F.col("fk_score")))
 
 
-def attach_readability(works: DataFrame, scores: DataFrame, min_words: int = 100) -> DataFrame:
-    """Works over ``min_words`` words with their score and grade, matched on ``x``."""
-    return works.where(F.col("words") > min_words).join(scores.select("x", "fk_score", "grade_level"), "x", "inner")
+def attach_readability(works: DataFrame, min_words: int = 100) -> DataFrame:
+    """Works over ``min_words`` words with their score and grade in place of the body."""
+    return flesch_kincaid(works, min_words, keep=[c for c in works.columns if c != "story_body"])
 
 
 def author_readability(scored: DataFrame) -> DataFrame:

@@ -1,9 +1,8 @@
 """Analysis jobs over the stacked export: each takes (spark, data_dir) and returns a DataFrame.
 
 ``data_dir`` holds the stored tables as ``<name>.parquet``. The export is
-typed once per session and source version (``load_works``) and written as
-Parquet; jobs read that table, so the optimizer prunes the columns they do
-not read (bodies stay on disk for metadata work).
+typed while a job reads it (``load_works``), so the optimizer prunes the
+columns that the job does not use and metadata work never reads bodies.
 Beside several jobs is DuckDB SQL that states the same result over the raw
 ``munged_exports`` table; the tests compare the two.
 """
@@ -20,29 +19,12 @@ from storymetrics.operators import tags as T
 from storymetrics.session import work_folder
 from storymetrics.sources.munged import WORKS_SCALAR_SQL, normalize_works, write_works
 from storymetrics.sources.munged import works_metadata as slim
-from storymetrics.sources.tables import read_munged_exports, read_search_tags, source_signature, table_path
-
-
-_TYPED_TABLES: dict = {}
+from storymetrics.sources.tables import read_munged_exports, read_search_tags
 
 
 def load_works(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed works table of ``data_dir``, typed once per session and source version.
-
-    The first call de-duplicates and types the export and writes the result,
-    partitioned by show, to the checkpoint folder; later calls in the same
-    application read that table while the source files are unchanged. Every
-    job therefore scans typed Parquet with pruned columns instead of
-    re-shuffling and re-parsing the raw export.
-    """
-    source = table_path(data_dir, "munged_exports")
-    key = (spark.sparkContext.applicationId, source, source_signature(spark, source))
-    typed = normalize_works(read_munged_exports(spark, data_dir))
-    if key not in _TYPED_TABLES:
-        path = work_folder(spark, "typed-works")
-        write_works(typed, path)
-        _TYPED_TABLES[key] = path
-    return spark.read.schema(typed.schema).parquet(_TYPED_TABLES[key]).select(*typed.columns)
+    """The typed works table of ``data_dir``; a job reads and types only the columns it uses."""
+    return normalize_works(read_munged_exports(spark, data_dir))
 
 
 def normalized_works(spark: SparkSession, data_dir: str) -> DataFrame:

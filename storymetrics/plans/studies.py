@@ -19,6 +19,8 @@ from storymetrics.operators import stats as S
 from storymetrics.operators import tags as T
 from storymetrics.operators import text as X
 from storymetrics.plans.analysis import HITS_PLOT_RANGE, WORDS_PLOT_RANGE, cohort_word_values, length_band, load_works
+from storymetrics.session import work_folder
+from storymetrics.sources.munged import write_works
 from storymetrics.sources.tables import read_search_tags
 
 STUDY_COLUMNS = ["section", "corpus", "key", "metric", "value"]
@@ -42,10 +44,12 @@ def stack(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def stored_works(spark: SparkSession, data_dir: str, with_bodies: bool = False) -> DataFrame:
-    """The typed works table, read from its written copy (see ``load_works``)."""
-    works = load_works(spark, data_dir)
-    return works if with_bodies else works.drop("story_body")
+def stored_works(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed works table without bodies, written once because a study reads it many times."""
+    works = load_works(spark, data_dir).drop("story_body")
+    path = work_folder(spark, "study-works")
+    write_works(works, path)
+    return spark.read.schema(works.schema).parquet(path)
 
 
 def length_bands(works: DataFrame) -> DataFrame:
@@ -55,13 +59,12 @@ def length_bands(works: DataFrame) -> DataFrame:
 
 def popularity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly engagement, cohorts, readability, tag contrasts and distributions over all shows."""
-    works = stored_works(spark, data_dir, with_bodies=True)
-    meta = works.drop("story_body")
+    meta = stored_works(spark, data_dir)
     top = A.top_authors(meta)
     lift = T.tag_lift(
         {"warnings": T.warning_contrast(meta), "categories": T.category_contrast(meta), "relationships": T.relationship_contrast(meta)}
     )
-    scored = X.attach_readability(works, X.flesch_kincaid(works))
+    scored = X.attach_readability(load_works(spark, data_dir))
     readability = X.author_readability(scored).groupBy("corpus").agg(
         F.count(F.lit(1)).alias("authors"), F.avg("mean_grade").alias("mean_grade"), F.avg("mean_score").alias("mean_score")
     )
@@ -110,8 +113,7 @@ def niche_tag_study(spark: SparkSession, data_dir: str, corpus: str | None = Non
 
 def author_cohort_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top authors against everyone: rating mix, per-work means, word densities, time trends, readability."""
-    works = stored_works(spark, data_dir, with_bodies=True)
-    meta = works.drop("story_body")
+    meta = stored_works(spark, data_dir)
     top = A.top_authors(meta)
     repeat = A.repeat_authors(meta)
     chosen = A.prolific_top_authors(top).select("author").intersect(repeat.select("author"))
@@ -119,7 +121,7 @@ def author_cohort_study(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("authors"), F.avg("correlation").alias("mean_correlation")
     )
     dens = S.density(cohort_word_values(meta), "words_per_work", ["cohort"], bounds=WORDS_PLOT_RANGE, shared_grid=WORDS_PLOT_RANGE, binned=True)
-    scored = X.attach_readability(works, X.flesch_kincaid(works))
+    scored = X.attach_readability(load_works(spark, data_dir))
     per_author = X.author_readability(scored)
     members = top.select("author").withColumn("cohort", F.lit("top"))
     read_top = per_author.join(members, "author", "left_semi").withColumn("cohort", F.lit("top"))

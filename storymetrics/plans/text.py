@@ -54,7 +54,7 @@ SELECT * FROM counts"""
 
 def word_cloud_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 most frequent word-cloud terms per show."""
-    return X.top_terms(X.term_document_counts(load_works(spark, data_dir), keep=("x", "corpus")), n=100)
+    return X.top_terms(X.term_document_counts(load_works(spark, data_dir), keep=("corpus",)), n=100)
 
 
 WORD_CLOUD_TERMS_SQL = f"""WITH {WORKS_SCALAR_SQL}, {_CLOUD_TERMS_CTE},
@@ -112,20 +112,23 @@ SELECT x, corpus, work_id, fk_score, CAST(round_even(fk_score, 0) AS INTEGER) AS
 def scored_works(spark: SparkSession, data_dir: str) -> DataFrame:
     """Works over 100 words with their readability score and grade, matched by key."""
     works = load_works(spark, data_dir)
-    scored = X.attach_readability(works, X.flesch_kincaid(works))
+    scored = X.attach_readability(works)
     return scored.select("x", "corpus", "work_id", "author", "title", "hits", "words", "fk_score", "grade_level")
 
 
 def author_readability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per show and author: the profile of scored works and the mean grade and score."""
     works = load_works(spark, data_dir)
-    return X.author_readability(X.attach_readability(works, X.flesch_kincaid(works)))
+    return X.author_readability(X.attach_readability(works))
 
 
 def cohort_readability(spark: SparkSession, data_dir: str, percent: int = 10) -> DataFrame:
     """Per show, mean author-level readability of all authors and of the show's top authors."""
-    works = load_works(spark, data_dir)
-    scored = X.attach_readability(works, X.flesch_kincaid(works))
+    readable = X.attach_readability(load_works(spark, data_dir)).select("corpus", "author", "title", "hits", "words", "fk_score", "grade_level")
+    # Written once, so that bodies are read and counted once.
+    path = work_folder(spark, "scored-works")
+    readable.write.mode("errorifexists").parquet(path)
+    scored = spark.read.schema(readable.schema).parquet(path)
     per_author = X.author_readability(scored)
     by_rows = scored.groupBy("corpus", "author").agg(
         (F.coalesce(F.sum("hits"), F.lit(0)) / F.count(F.lit(1))).alias("hits_per_work")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import ast
+import warnings
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,3 +57,19 @@ def test_list_literal_forms(spark):
     df = spark.createDataFrame([(c,) for c in cells], "c string")
     got = [r.p for r in df.select(parse_tag_list("c").alias("p")).collect()]
     assert got == [["a", "b, c", "it's"], [], ["Gen"], ["a\u00a0b"], None, ["bell\x07", "vt\x0b", "nul\x00", "kept\\a"]]
+
+
+def test_list_literals_read_as_python_reads_them(spark):
+    literals = [
+        r"['flag \U000e0067\U0001f3f4', '\101\7', 'kept \d \. ', 'tab\t\n\r\\', 'it\'s']",
+        r"""["it's", 'say "hi"', "\u00e9\xa0", '', ' a, b ', '[x]']""",
+        "[ 'a' ,\n'b' ]",
+        "[" + ", ".join(["'tag'"] * 5000) + "]",
+        "['" + r"\'" * 200 + "']",
+    ]
+    others = ["[1, 2]", "[null]", "['a'] & ['b']", "['A' and 'B']", "['a", '["]', "[\", 'a']", "['a',, 'b']", "", "Gen"]
+    df = spark.createDataFrame(list(enumerate(literals + others)), "i int, c string")
+    got = [r.p for r in df.select("i", parse_tag_list("c").alias("p")).orderBy("i").collect()]
+    with warnings.catch_warnings():
+        warnings.simplefilter("ignore", SyntaxWarning)  # unknown escapes are part of the test
+        assert got == [ast.literal_eval(c) for c in literals] + [[c] for c in others]

@@ -20,6 +20,18 @@ def test_metadata_jobs_never_read_bodies(spark, sf001, job):
     assert scans and all("story_body" not in line for line in scans)
 
 
+def test_counting_works_reads_two_columns_of_the_stored_table(spark, sf001):
+    df = P.works_per_corpus(spark, sf001)
+    assert all("munged_exports" in path for path in df.inputFiles())
+    schemas = [line.split("ReadSchema: ")[1] for line in plan_text(df).splitlines() if "ReadSchema: " in line]
+    assert schemas and all(s.startswith(("struct<x:bigint>", "struct<x:bigint,corpus:string>")) for s in schemas)
+
+
+def test_readability_needs_no_second_read_of_the_works(spark, sf001):
+    per_row = X.scored_works(spark, sf001)
+    assert plan_text(per_row).count("Scan parquet") == plan_text(P.load_works(spark, sf001)).count("Scan parquet")
+
+
 @pytest.mark.parametrize("job", [P.yearly_engagement, P.top_works, X.word_cloud_terms, X.readability_table])
 def test_no_python_evaluation(spark, sf001, job):
     plan = plan_text(job(spark, sf001))
