@@ -22,7 +22,6 @@ from storymetrics.functions.aggregates import (
     strict_sum,
 )
 from storymetrics.functions.cells import kudos_rate, rating_rank
-from storymetrics.operators.engagement import rating_mix
 from storymetrics.operators.ranking import top_fraction, top_n
 
 
@@ -97,8 +96,19 @@ def repeat_top_authors(repeat: DataFrame, top: DataFrame) -> DataFrame:
 
 
 def cohort_rating_mix(works: DataFrame, top: DataFrame) -> DataFrame:
-    """Share of each rating among all works and among the top authors' works."""
-    mixed = rating_mix(works, "all", by=()).unionByName(rating_mix(in_cohort(works, top), "top", by=()))
+    """Share of each rating among all works and among the top authors' works.
+
+    Works are counted per author and rating before the cohort is joined, so a
+    prolific author is a handful of rows in that join.
+    """
+    per_author = works.groupBy("author", "rating").agg(rows().alias("_n"))
+
+    def mix(counts: DataFrame, grp: str) -> DataFrame:
+        total = counts.select(F.sum("_n")).scalar()
+        g = counts.groupBy("rating").agg(F.sum("_n").alias("works"))
+        return g.select(F.lit(grp).alias("grp"), "rating", "works", ratio("works", total).alias("share"))
+
+    mixed = mix(per_author, "all").unionByName(mix(in_cohort(per_author, top), "top"))
     return mixed.select("grp", "rating", rating_rank("rating").alias("rating_rank"), "works", "share")
 
 
@@ -140,9 +150,10 @@ def author_trends(works: DataFrame, authors: DataFrame) -> DataFrame:
 
 def author_time_correlation(works: DataFrame, repeat: DataFrame, top: DataFrame) -> DataFrame:
     """Per repeat author, correlation of publication day with hits; NULL if any row is incomplete."""
-    rows_ = in_cohort(works, repeat).select(
+    dated = works.select(
         "author", F.unix_date("date_published").cast("double").alias("day"), F.col("hits").cast("double").alias("hits")
     )
     complete = (F.count("day") == rows()) & (F.count("hits") == rows())
-    g = rows_.groupBy("author").agg(F.when(complete, pearson("day", "hits")).alias("correlation"))
-    return mark_cohort(g, top, "in_top").select("author", "correlation", "in_top")
+    # One row per author before the cohorts are joined.
+    g = dated.groupBy("author").agg(F.when(complete, pearson("day", "hits")).alias("correlation"))
+    return mark_cohort(in_cohort(g, repeat), top, "in_top").select("author", "correlation", "in_top")

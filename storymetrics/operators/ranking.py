@@ -2,7 +2,7 @@
 
 Small ``n`` per group uses a partitioned window, which Spark turns into a
 per-partition group limit before the shuffle. Numbering every row of a large
-table (a top-ten-percent cohort, order statistics) uses ``number_rows``: a
+table (a top-ten-percent cohort) uses ``number_rows``: a
 range-partitioned sort whose partitions are stamped, written once, counted,
 and offset by the counts of the partitions before them. No step moves all rows to one
 task, and ties are split across partitions because the sort key includes the

@@ -1,10 +1,12 @@
 """Distribution statistics: quantiles, box plots, kernel densities, lines and correlations.
 
-Exact order statistics come from ``number_rows`` (a distributed sort), so no
-group's values are gathered into one task. Kernel densities expand each value
-only to the grid points where its Gaussian term is not zero in double
-precision (within 40 bandwidths), and the binned variant first reduces values
-to a bounded number of weighted bins.
+Equal values are counted first (``counted_values``), so a value that many
+rows share, such as 0, is one weighted row from then on. Exact order
+statistics come from running counts over the sorted distinct values; no
+group's values are gathered into one task. Kernel densities expand each
+distinct value only to the grid points where its Gaussian term is not zero in
+double precision (within 40 bandwidths), and the binned variant first reduces
+the values to weighted bins.
 """
 
 from __future__ import annotations
@@ -12,88 +14,87 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storymetrics.functions.aggregates import intercept, pearson, rows, slope
 from storymetrics.functions.cells import per_chapter
-from storymetrics.operators.ranking import number_rows
+from storymetrics.session import work_folder
 
 # Gaussian terms beyond this many bandwidths underflow to 0.0 in double precision.
 KERNEL_REACH = 40.0
 SQRT_2PI = math.sqrt(2.0 * math.pi)
 
 
-def _join_on(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
-    """Equi-join on the group columns; with no groups, both sides are one group."""
-    if by:
-        return left.join(right, list(by), how)
-    return left.withColumn("_one", F.lit(0)).join(right.withColumn("_one", F.lit(0)), ["_one"], how).drop("_one")
+def _join_groups(df: DataFrame, stats: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
+    """Attach statistics with one row per group to every row of the group (NULL group keys match).
 
-
-def _join_groups(df: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Attach one-row-per-group statistics to every row of the group (NULL group keys match).
-
-    The statistics side has one row per group; adaptive execution broadcasts
-    it when its measured size is under the broadcast threshold.
+    With no group columns, both sides are one group. Adaptive execution
+    broadcasts the statistics when their measured size is under the threshold.
     """
-    small = stats
+    keys = list(by) or ["_one"]
     if not by:
-        return _join_on(df, small, by)
-    renamed = small.select(*[F.col(c).alias(f"_g_{c}") for c in by], *[c for c in small.columns if c not in by])
-    cond = [df[c].eqNullSafe(renamed[f"_g_{c}"]) for c in by]
-    return df.join(renamed, cond).drop(*[f"_g_{c}" for c in by])
+        df, stats = df.withColumn("_one", F.lit(0)), stats.withColumn("_one", F.lit(0))
+    renamed = stats.select(*[F.col(c).alias(f"_g_{c}") for c in keys], *[c for c in stats.columns if c not in keys])
+    same = [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in keys]
+    return df.join(renamed, same, how).drop(*[f"_g_{c}" for c in keys], "_one")
 
 
-def numbered_values(values: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """Non-NULL values as double ``_v`` with their ascending 1-based position ``_pos`` per group.
+def counted_values(values: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """The distinct non-NULL values per group as double ``_v``, with the number of rows ``_w`` that hold each.
 
-    The result reads from a table written once, so later passes over the
-    values (quantiles, whiskers, kernel sums) do not recompute the input.
+    The result is sorted by group and value and written once; ``_part`` is the
+    sort partition. Later passes (quantiles, whiskers, kernel sums) are plain
+    scans of it.
     """
+    spark = values.sparkSession
     clean = values.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    return number_rows(clean, [F.col("_v").asc()], by=list(by), rank_col="_pos")
+    counts = clean.groupBy(*by, "_v").agg(rows().alias("_w"))
+    ordered = counts.orderBy(*[F.col(c).asc_nulls_first() for c in by], "_v").withColumn("_part", F.spark_partition_id())
+    path = work_folder(spark, "counted-values")
+    ordered.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(ordered.schema).parquet(path)
 
 
-def quantiles_of(numbered: DataFrame, by: Sequence[str], probs: Sequence[float]) -> DataFrame:
+def quantiles_of(counted: DataFrame, by: Sequence[str], probs: Sequence[float]) -> DataFrame:
     """Quantiles by linear interpolation between order statistics at ``(n - 1) * p``.
 
-    ``numbered`` comes from ``numbered_values``. Returns one row per group
-    with ``n`` and one column ``q_<i>`` per entry of ``probs``.
+    ``counted`` comes from ``counted_values``. Returns one row per group with
+    the number of rows ``n`` and one column ``q_<i>`` per entry of ``probs``.
     """
     by = list(by)
-    counts = numbered.groupBy(*by).agg(F.max("_pos").cast("long").alias("n"))
-    wanted = counts.select(
+    # One row per sort partition and group: the rows in the partitions before it, and in the whole group.
+    sizes = counted.groupBy("_part", *by).agg(F.sum("_w").alias("_size"))
+    earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(
+        "_part",
         *by,
-        "n",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("qi"),
-                        (F.floor((F.col("n") - 1) * p) + 1).cast("long").alias("lo"),
-                        (F.ceil((F.col("n") - 1) * p) + 1).cast("long").alias("hi"),
-                        ((F.col("n") - 1) * p - F.floor((F.col("n") - 1) * p)).alias("frac"),
-                    )
-                    for i, p in enumerate(probs)
-                ]
-            )
-        ).alias("w"),
-    ).select(*by, "n", "w.*")
-    positions = wanted.select(*by, F.explode(F.array_distinct(F.array("lo", "hi"))).alias("_pos")).distinct()
-    at = numbered.join(positions, by + ["_pos"], "left_semi").select(*by, "_pos", "_v")
-    lo = at.select(*by, F.col("_pos").alias("lo"), F.col("_v").alias("v_lo"))
-    hi = at.select(*by, F.col("_pos").alias("hi"), F.col("_v").alias("v_hi"))
-    joined = wanted.join(lo, by + ["lo"]).join(hi, by + ["hi"])
-    q = joined.select(*by, "n", "qi", (F.col("v_lo") + F.col("frac") * (F.col("v_hi") - F.col("v_lo"))).alias("q"))
-    return q.groupBy(*by, "n").pivot("qi", list(range(len(probs)))).agg(F.first("q")).select(
-        *by, "n", *[F.col(str(i)).alias(f"q_{i}") for i in range(len(probs))]
+        F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_size").over(Window.partitionBy(*by)).alias("n"),
     )
+    upto = Window.partitionBy("_part", *by).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = _join_groups(counted, starts, ["_part", *by]).withColumn("_last", F.col("_before") + F.sum("_w").over(upto))
+
+    def value_at(position: Column) -> Column:
+        """The value of the row at a 1-based position in the group's order."""
+        return F.max(F.when((F.col("_last") >= position) & (F.col("_last") - F.col("_w") < position), F.col("_v")))
+
+    ends = []
+    for i, p in enumerate(probs):
+        place = (F.col("n") - 1) * F.lit(float(p))
+        ends += [value_at(F.floor(place) + 1).alias(f"_lo_{i}"), value_at(F.ceil(place) + 1).alias(f"_hi_{i}")]
+    found = placed.groupBy(*by).agg(F.max("n").alias("n"), *ends)
+
+    def between(i: int, p: float) -> Column:
+        place = (F.col("n") - 1) * F.lit(float(p))
+        return F.col(f"_lo_{i}") + (place - F.floor(place)) * (F.col(f"_hi_{i}") - F.col(f"_lo_{i}"))
+
+    return found.select(*by, "n", *[between(i, p).alias(f"q_{i}") for i, p in enumerate(probs)])
 
 
 def exact_quantiles(values: DataFrame, value: str, by: Sequence[str], probs: Sequence[float]) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group (see ``quantiles_of``)."""
-    return quantiles_of(numbered_values(values, value, by), by, probs)
+    return quantiles_of(counted_values(values, value, by), by, probs)
 
 
 def bounded(df: DataFrame, value: str, bounds: tuple[float, float] | None) -> DataFrame:
@@ -132,20 +133,20 @@ def box_stats(
     inside = bounded(df, value, bounds).select(*by, F.col(value).cast("double").alias("_v"))
     if whole_numbers and bounds is not None:
         q = small_domain_quantiles(inside, "_v", by, [0.25, 0.5, 0.75])
-        values = inside
+        values = inside.withColumn("_w", F.lit(1).cast("long"))
     else:
-        numbered = numbered_values(inside, "_v", by)
-        q = quantiles_of(numbered, by, [0.25, 0.5, 0.75])
-        values = numbered.select(*by, "_v")
+        counted = counted_values(inside, "_v", by)
+        q = quantiles_of(counted, by, [0.25, 0.5, 0.75])
+        values = counted.select(*by, "_v", "_w")
     q = q.select(*by, "n", F.col("q_0").alias("q1"), F.col("q_1").alias("median"), F.col("q_2").alias("q3"))
     iqr = F.col("q3") - F.col("q1")
     fences = q.select(*by, (F.col("q1") - 1.5 * iqr).alias("_lf"), (F.col("q3") + 1.5 * iqr).alias("_uf"))
     w = _join_groups(values, fences, by).groupBy(*by).agg(
         F.min(F.when(F.col("_v") >= F.col("_lf"), F.col("_v"))).alias("lower_whisker"),
         F.max(F.when(F.col("_v") <= F.col("_uf"), F.col("_v"))).alias("upper_whisker"),
-        F.count_if((F.col("_v") < F.col("_lf")) | (F.col("_v") > F.col("_uf"))).alias("outliers"),
+        F.sum(F.when((F.col("_v") < F.col("_lf")) | (F.col("_v") > F.col("_uf")), F.col("_w")).otherwise(F.lit(0))).alias("outliers"),
     )
-    joined = _join_on(q, w, by)
+    joined = _join_groups(q, w, by)
     return joined.select(*by, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
 
 
@@ -158,18 +159,24 @@ def approx_box_stats(df: DataFrame, value: str, by: Sequence[str], bounds=None,
     return g.select(*by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
 
 
-def bandwidth(numbered: DataFrame, by: Sequence[str]) -> DataFrame:
+def bandwidth(counted: DataFrame, by: Sequence[str]) -> DataFrame:
     """Silverman's rule per group: ``0.9 * min(sd, IQR / 1.34) * n^(-1/5)``.
 
-    ``numbered`` comes from ``numbered_values``. When that minimum is 0 the
+    ``counted`` comes from ``counted_values``. When that minimum is 0 the
     first non-zero of sd, |value| and 1 is used (sd is 0 only when every value
     is equal, so any value stands for the first). Groups of fewer than two
-    values get no row.
+    rows get no row.
     """
     by = list(by)
-    moments = numbered.groupBy(*by).agg(F.stddev_samp("_v").alias("sd"), F.min("_v").alias("lo"), F.max("_v").alias("hi"))
-    q = quantiles_of(numbered, by, [0.25, 0.75])
-    g = _join_on(q, moments, by).where(F.col("n") >= 2)
+    means = counted.groupBy(*by).agg(
+        (F.sum(F.col("_v") * F.col("_w")) / F.sum("_w")).alias("_mean"), F.min("_v").alias("lo"), F.max("_v").alias("hi")
+    )
+    off = F.col("_v") - F.col("_mean")
+    squares = _join_groups(counted, means, by).groupBy(*by).agg(F.sum(F.col("_w") * off * off).alias("_squares"))
+    q = quantiles_of(counted, by, [0.25, 0.75])
+    g = _join_groups(_join_groups(q, means, by), squares, by).where(F.col("n") >= 2)
+    # Rounding in the mean must not give equal values a spread.
+    g = g.withColumn("sd", F.when(F.col("lo") == F.col("hi"), F.lit(0.0)).otherwise(F.sqrt(F.col("_squares") / (F.col("n") - 1))))
     b = F.least(F.col("sd"), (F.col("q_1") - F.col("q_0")) / 1.34)
     b = F.when(b > 0, b).when(F.col("sd") > 0, F.col("sd")).when(F.abs(F.col("lo")) > 0, F.abs(F.col("lo"))).otherwise(F.lit(1.0))
     return g.select(*by, "n", "lo", "hi", (0.9 * b * F.pow(F.col("n").cast("double"), -0.2)).alias("h"))
@@ -178,31 +185,19 @@ def bandwidth(numbered: DataFrame, by: Sequence[str]) -> DataFrame:
 def _kernel_sum(points: DataFrame, by: Sequence[str], points_n: int) -> DataFrame:
     """Sum weighted Gaussian terms onto grid points within reach.
 
-    ``points`` carries ``_v`` (value), ``_w`` (weight), ``h``, ``n``, ``g0`` and
-    ``step`` (grid origin and spacing) per row.
+    ``points`` carries ``_v`` (value), ``_w`` (weight), ``h`` (bandwidth), and
+    ``g0`` and ``step`` (grid origin and spacing) per row.
     """
-    by = list(by)
     reach = KERNEL_REACH * F.col("h")
     first = F.when(F.col("step") > 0, F.greatest(F.lit(0), F.ceil((F.col("_v") - reach - F.col("g0")) / F.col("step")))).otherwise(F.lit(0))
     last = F.when(
         F.col("step") > 0, F.least(F.lit(points_n - 1), F.floor((F.col("_v") + reach - F.col("g0")) / F.col("step")))
     ).otherwise(F.lit(points_n - 1))
     expanded = points.where(first <= last).select(
-        *by, "_v", "_w", "h", "n", "g0", "step", F.explode(F.sequence(first.cast("int"), last.cast("int"))).alias("i")
-    )
-    grid = F.col("g0") + F.col("i") * F.col("step")
-    z = (grid - F.col("_v")) / F.col("h")
-    return expanded.groupBy(*by, "i").agg(
-        F.sum(F.col("_w") * F.exp(-0.5 * z * z)).alias("_s"),
-        F.first("h").alias("h"),
-        F.first("n").alias("n"),
-        F.first("g0").alias("g0"),
-        F.first("step").alias("step"),
+        *by, "_v", "_w", "h", "g0", "step", F.explode(F.sequence(first.cast("int"), last.cast("int"))).alias("i")
     )
-
-
-def _grid_frame(bw: DataFrame, by: Sequence[str], points_n: int) -> DataFrame:
-    return bw.select(*by, F.explode(F.sequence(F.lit(0), F.lit(points_n - 1))).alias("i"), "g0", "step")
+    z = (F.col("g0") + F.col("i") * F.col("step") - F.col("_v")) / F.col("h")
+    return expanded.groupBy(*by, "i").agg(F.sum(F.col("_w") * F.exp(-0.5 * z * z)).alias("_s"))
 
 
 def density(
@@ -212,37 +207,38 @@ def density(
     bounds: tuple[float, float] | None = None,
     points: int = 512,
     shared_grid: tuple[float, float] | None = None,
+    grid_by: Sequence[str] | None = None,
     binned: bool = False,
 ) -> DataFrame:
     """Gaussian kernel density per group on a grid of ``points`` points.
 
-    The grid spans ``shared_grid`` for every group, or each group's own range.
-    ``binned=True`` first reduces values to linear-binned weights on a fine
-    grid, so the cost no longer grows with rows times grid points.
+    The grid spans ``shared_grid`` for every group; or, with ``grid_by`` (some
+    of the group columns, or none), the range of all values that agree in
+    those columns; or else each group's own range. ``binned=True`` first
+    reduces values to linear-binned weights on a fine grid, so the cost no
+    longer grows with the number of distinct values times grid points.
     """
     by = list(by)
-    numbered = numbered_values(bounded(df, value, bounds), value, by)
-    vals = numbered.select(*by, "_v")
-    bw = bandwidth(numbered, by)
+    counted = counted_values(bounded(df, value, bounds), value, by)
+    bw = bandwidth(counted, by)
     if shared_grid is not None:
-        lo, hi = float(shared_grid[0]), float(shared_grid[1])
-        bw = bw.withColumn("g0", F.lit(lo)).withColumn("step", F.lit((hi - lo) / (points - 1)))
+        bw = bw.withColumn("_from", F.lit(float(shared_grid[0]))).withColumn("_to", F.lit(float(shared_grid[1])))
+    elif grid_by is not None:
+        bw = _join_groups(bw, counted.groupBy(*grid_by).agg(F.min("_v").alias("_from"), F.max("_v").alias("_to")), grid_by)
     else:
-        bw = bw.withColumn("g0", F.col("lo")).withColumn("step", (F.col("hi") - F.col("lo")) / (points - 1))
-    with_bw = _join_groups(vals, bw.select(*by, "h", "n", "g0", "step", "lo", "hi"), by)
+        bw = bw.withColumn("_from", F.col("lo")).withColumn("_to", F.col("hi"))
+    bw = bw.select(*by, "n", "h", "lo", "hi", F.col("_from").alias("g0"), ((F.col("_to") - F.col("_from")) / (points - 1)).alias("step"))
+    weighted = _join_groups(counted.select(*by, "_v", "_w"), bw, by)
     if binned:
-        weighted = _linear_bins(with_bw, by)
-    else:
-        weighted = with_bw.withColumn("_w", F.lit(1.0))
-    sums = _kernel_sum(weighted.select(*by, "_v", "_w", "h", "n", "g0", "step"), by, points)
-    grid = _grid_frame(bw, by, points)
-    dens = grid.join(sums.select(*by, "i", "_s", "h", "n"), by + ["i"], "left")
-    full = _join_on(dens, bw.select(*by, F.col("h").alias("_h"), F.col("n").alias("_n")), by)
-    value_col = F.coalesce(F.col("_s"), F.lit(0.0)) / (F.col("_n") * F.col("_h") * SQRT_2PI)
-    return full.select(*by, F.col("i").cast("int").alias("i"), (F.col("g0") + F.col("i") * F.col("step")).alias("grid"), value_col.alias("density"))
+        weighted = _linear_bins(weighted, by)
+    sums = _kernel_sum(weighted, by, points)
+    grid = bw.select(*by, "n", "h", "g0", "step", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"))
+    full = _join_groups(grid, sums, [*by, "i"], "left")
+    height = F.coalesce(F.col("_s"), F.lit(0.0)) / (F.col("n") * F.col("h") * SQRT_2PI)
+    return full.select(*by, F.col("i").cast("int").alias("i"), (F.col("g0") + F.col("i") * F.col("step")).alias("grid"), height.alias("density"))
 
 
-def _linear_bins(with_bw: DataFrame, by: Sequence[str], per_bandwidth: int = 16, min_bins: int = 8192) -> DataFrame:
+def _linear_bins(weighted: DataFrame, by: Sequence[str], per_bandwidth: int = 16, min_bins: int = 8192) -> DataFrame:
     """Replace values by weights on a fine grid over the group's range (linear binning)."""
     span = F.greatest(F.col("hi") - F.col("lo"), F.lit(0.0))
     bins = F.greatest(F.lit(min_bins), F.ceil(span / (F.col("h") / per_bandwidth)))
@@ -251,13 +247,13 @@ def _linear_bins(with_bw: DataFrame, by: Sequence[str], per_bandwidth: int = 16,
     j = F.floor(t)
     frac = t - j
     parts = F.array(
-        F.struct(j.alias("j"), (1.0 - frac).alias("w")),
-        F.struct((j + 1).alias("j"), frac.alias("w")),
+        F.struct(j.alias("j"), ((1.0 - frac) * F.col("_w")).alias("w")),
+        F.struct((j + 1).alias("j"), (frac * F.col("_w")).alias("w")),
     )
-    exploded = with_bw.select(*by, "h", "n", "g0", "step", "lo", width.alias("_width"), F.explode(parts).alias("p")).where(F.col("p.w") > 0)
-    g = exploded.groupBy(*by, "h", "n", "g0", "step", "lo", "_width", F.col("p.j").alias("j")).agg(F.sum("p.w").alias("_w"))
+    exploded = weighted.select(*by, "h", "g0", "step", "lo", width.alias("_width"), F.explode(parts).alias("p")).where(F.col("p.w") > 0)
+    g = exploded.groupBy(*by, "h", "g0", "step", "lo", "_width", F.col("p.j").alias("j")).agg(F.sum("p.w").alias("_w"))
     centre = F.col("lo") + F.col("j") * F.coalesce(F.col("_width"), F.lit(0.0))
-    return g.select(*by, centre.alias("_v"), "_w", "h", "n", "g0", "step")
+    return g.select(*by, centre.alias("_v"), "_w", "h", "g0", "step")
 
 
 # Trend and correlation pairs: name, x expression, y expression.

@@ -417,6 +417,24 @@ def binned_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.density(values, "words_per_work", ["cohort"], bounds=WORDS_PLOT_RANGE, shared_grid=WORDS_PLOT_RANGE, binned=True)
 
 
+# Densities below this are given as 0.
+LEAST_DENSITY = 1e-100
+
+
+def curve(values: DataFrame, value: str, by, grid_by) -> DataFrame:
+    """Density of values rounded to nine decimals, on one grid for all groups that agree in ``grid_by``."""
+    rounded = values.withColumn(value, F.round(value, 9))
+    height = F.when(F.col("density") >= LEAST_DENSITY, F.col("density")).otherwise(F.lit(0.0))
+    return S.density(rounded, value, by, grid_by=grid_by).withColumn("density", height)
+
+
+def time_correlation_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the correlation of publication date with hits spreads among top authors and other repeat authors."""
+    cohort = F.when(F.col("in_top"), F.lit("top")).otherwise(F.lit("others"))
+    values = author_time_correlation(spark, data_dir).select(cohort.alias("cohort"), "correlation")
+    return curve(values, "correlation", ["cohort"], grid_by=[])
+
+
 def violin_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kernel densities of hits and of kudos per rating, each over its own range."""
     works = load_works(spark, data_dir)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from storymetrics.operators import text as X
 from storymetrics.operators.ranking import top_fraction
-from storymetrics.plans.analysis import load_works
+from storymetrics.plans.analysis import curve, load_works
 from storymetrics.session import work_folder
 from storymetrics.sources.munged import WORKS_SCALAR_SQL
 from storymetrics.sources.scores import write_scores
@@ -122,8 +122,8 @@ def author_readability(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.author_readability(X.attach_readability(works))
 
 
-def cohort_readability(spark: SparkSession, data_dir: str, percent: int = 10) -> DataFrame:
-    """Per show, mean author-level readability of all authors and of the show's top authors."""
+def cohort_grades(spark: SparkSession, data_dir: str, percent: int = 10) -> DataFrame:
+    """Mean readability of every author per show (cohort ``all``), and again of the show's top authors (``top``)."""
     readable = X.attach_readability(load_works(spark, data_dir)).select("corpus", "author", "title", "hits", "words", "fk_score", "grade_level")
     # Written once, so that bodies are read and counted once.
     path = work_folder(spark, "scored-works")
@@ -136,14 +136,29 @@ def cohort_readability(spark: SparkSession, data_dir: str, percent: int = 10) ->
     order = [F.col("hits_per_work").desc_nulls_last(), F.col("author").asc_nulls_last()]
     top = top_fraction(by_rows, order, percent=percent, by=["corpus"]).select("corpus", "author")
     top_rows = per_author.join(top, ["corpus", "author"], "left_semi").withColumn("cohort", F.lit("top"))
-    everyone = per_author.withColumn("cohort", F.lit("all"))
-    both = everyone.unionByName(top_rows)
-    g = both.groupBy("corpus", "cohort").agg(
+    return per_author.withColumn("cohort", F.lit("all")).unionByName(top_rows)
+
+
+def cohort_readability(spark: SparkSession, data_dir: str, percent: int = 10) -> DataFrame:
+    """Per show, mean author-level readability of all authors and of the show's top authors."""
+    g = cohort_grades(spark, data_dir, percent).groupBy("corpus", "cohort").agg(
         F.count(F.lit(1)).alias("authors"), F.avg("mean_grade").alias("mean_grade"), F.avg("mean_score").alias("mean_score")
     )
     return g.select("corpus", "cohort", "authors", "mean_grade", "mean_score")
 
 
+def readability_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per show, how authors' mean grade and score spread, for all authors and for the show's top authors."""
+    measures = F.explode(
+        F.array(
+            F.struct(F.lit("grade").alias("measure"), F.col("mean_grade").alias("value")),
+            F.struct(F.lit("score").alias("measure"), F.col("mean_score").alias("value")),
+        )
+    )
+    values = cohort_grades(spark, data_dir).select("corpus", "cohort", measures.alias("m")).select("corpus", "m.measure", "cohort", "m.value")
+    return curve(values, "value", ["corpus", "measure", "cohort"], grid_by=["corpus", "measure"])
+
+
 _SCORED_CTE = f"""scores AS (
   SELECT w.x, w.corpus, w.work_id, w.author, w.title, w.hits, w.words,
     0.39 * c.words / nullif(c.sentences, 0) + 11.8 * (c.words + c.extra) / nullif(c.words, 0) - 15.59 AS fk_score

@@ -69,6 +69,29 @@ def test_density_matches_numpy(values, binned):
         assert np.all(np.abs(dens - expected) <= tolerance + 1e-12)
 
 
+def test_density_on_a_grid_shared_by_some_groups(spark):
+    # "b" is flat and "c" has one value, which still widens the grid.
+    data = {"a": [0.1] * 70 + [0.5, 0.9, 1.5] * 10, "b": [0.1, 0.1, 0.1], "c": [4.0], None: [0.2, 0.4]}
+    df = spark.createDataFrame([(g, v) for g, vs in data.items() for v in vs] + [("a", None)], "g string, v double")
+    got = S.density(df, "v", ["g"], grid_by=[]).collect()
+    assert {r.g for r in got} == {"a", "b", None}
+    grid = np.linspace(0.1, 4.0, 512)
+    for g in ("a", None):
+        series = sorted((r.i, r.grid, r.density) for r in got if r.g == g)
+        assert np.allclose([x for _, x, _ in series], grid)
+        assert np.allclose([d for _, _, d in series], numpy_density(data[g], grid), rtol=1e-9, atol=1e-12)
+    h = 0.9 * 0.1 * 3 ** (-0.2)
+    flat = min((r.i, r.density) for r in got if r.g == "b")
+    assert flat == (0, pytest.approx(1 / (h * math.sqrt(2 * math.pi))))
+
+
+def test_equal_values_are_one_weighted_row(spark):
+    df = spark.range(1000).select(F.when(F.col("id") < 700, 0.0).otherwise(F.col("id").cast("double")).alias("v"))
+    counted = S.counted_values(df, "v", [])
+    assert counted.count() == 301
+    assert counted.where("_v = 0").first()["_w"] == 700
+
+
 def test_exact_quantiles_match_numpy(values):
     got = {r.g: r for r in S.exact_quantiles(values, "v", ["g"], [0.25, 0.5, 0.75]).collect()}
     for g in got:
