@@ -9,6 +9,8 @@ number; nothing is broadcast because every side grows with the crawl.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +46,10 @@ def classify(parsed: DataFrame) -> DataFrame:
 
 
 def listing_entries(classified: DataFrame) -> DataFrame:
-    """One typed row per work on each ok listing page, with its position on the page."""
+    """One typed row per work on each ok listing page, with its position on the page.
+
+    ``shown`` keeps the counters, date and warnings as the page writes them.
+    """
     ok = classified.where((F.col("kind") == "listing") & (F.col("page_class") == "ok"))
     e = ok.select("page_id", "corpus", "fetched_at", F.explode("entries").alias("e")).select("page_id", "corpus", "fetched_at", "e.*")
     current, total = split_chapters(F.col("chapters"))
@@ -75,6 +80,9 @@ def listing_entries(classified: DataFrame) -> DataFrame:
         "rating",
         F.when(F.col("warnings").isNotNull(), F.split(F.col("warnings"), ", ")).alias("warnings"),
         "tags",
+        F.struct(
+            "hits", "kudos", "comments", "bookmarks", "collections", "words", "chapters", "date_text", "warnings"
+        ).alias("shown"),
         F.col("error").alias("entry_error"),
     )
 
@@ -110,10 +118,10 @@ def page_links(classified: DataFrame) -> DataFrame:
 ORDER = ["fetched_at", "page_id"]
 
 
-def _latest(df: DataFrame, keys: list[str], value: Column, name: str) -> DataFrame:
-    """Per key, ``value`` and its (fetched_at, page_id) from the newest row."""
-    order = F.struct(*ORDER)
-    return df.groupBy(*keys).agg(F.max_by(F.struct(order.alias("_order"), value.alias(name)), order).alias("_n")).select(
+def _latest(df: DataFrame, keys: list[str], value: Column, name: str, order: list[str] = ORDER) -> DataFrame:
+    """Per key, ``value`` and its place in ``order`` from the newest row."""
+    place = F.struct(*order)
+    return df.groupBy(*keys).agg(F.max_by(F.struct(place.alias("_order"), value.alias(name)), place).alias("_n")).select(
         *keys, "_n._order", f"_n.{name}"
     )
 
@@ -125,8 +133,8 @@ COMPONENT_KEYS = {"entry": ["corpus", "work_id"], "last_class": ["work_id"], "wo
 def work_components(classified: DataFrame) -> dict[str, DataFrame]:
     """The newest listing entry, work-page fetch, ok work page and ok full page per work.
 
-    Each table has its key columns, ``_order`` (fetched_at, page_id) and one
-    value column named like the table. Merging two sets of components keeps
+    Each table has its key columns, ``_order`` (fetched_at, page_id, and the
+    position on the page for listing entries) and one value column named like the table. Merging two sets of components keeps
     the newer value per key, so batches can be merged in any order, twice.
     """
     entries = listing_entries(classified).where(F.col("work_id").isNotNull())
@@ -136,23 +144,47 @@ def work_components(classified: DataFrame) -> dict[str, DataFrame]:
     work_fields = F.struct("characters", "categories", "fandoms", "relationships", "other_tags", F.col("body").alias("work_body"), "full_link")
     full_pages = classified.where((F.col("kind") == "full") & (F.col("page_class") == "ok")).withColumn("work_id", work_number(F.col("url")))
     return {
-        "entry": _latest(entries, ["corpus", "work_id"], F.struct(*entry_cols), "entry"),
+        "entry": _latest(entries, ["corpus", "work_id"], F.struct(*entry_cols), "entry", [*ORDER, "position"]),
         "last_class": _latest(work_pages, ["work_id"], F.col("page_class"), "last_class"),
         "work_page": _latest(ok_work, ["work_id"], work_fields, "work_page"),
         "full_body": _latest(full_pages, ["work_id"], F.col("body"), "full_body"),
     }
 
 
+def newest_components(table: DataFrame, name: str) -> DataFrame:
+    """The newest value per key of a component table that several batches wrote."""
+    keys = COMPONENT_KEYS[name]
+    newest = table.groupBy(*keys).agg(F.max_by(F.struct("_order", name), F.col("_order")).alias("_n"))
+    return newest.select(*keys, "_n._order", f"_n.{name}")
+
+
 def merge_components(old: DataFrame, new: DataFrame, name: str) -> DataFrame:
     """Keep the newer value per key from two component tables."""
-    keys = COMPONENT_KEYS[name]
-    both = old.unionByName(new)
-    merged = both.groupBy(*keys).agg(F.max_by(F.struct("_order", name), F.col("_order")).alias("_n"))
-    return merged.select(*keys, "_n._order", f"_n.{name}")
+    return newest_components(old.unionByName(new), name)
 
 
-def assemble_from_components(parts: dict[str, DataFrame]) -> DataFrame:
-    """Every listed work with its assembled fields and ``error`` (NULL when it is written)."""
+def parts_of_changed_works(state: dict[str, DataFrame], fresh: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The rows of ``state`` needed to assemble the works that the newer components ``fresh`` touch.
+
+    A work is touched by its listing entry, by its work page, and by the
+    full-text page that its work page links.
+    """
+    full_link = work_number(F.col("work_page.full_link"))
+    links = state["work_page"].select("work_id", full_link.alias("full_work_id"))
+    new_bodies = fresh["full_body"].select(F.col("work_id").alias("full_work_id"))
+    touched = links.join(new_bodies, "full_work_id", "left_semi").select("work_id")
+    for name in ("entry", "last_class", "work_page"):
+        touched = touched.unionByName(fresh[name].select("work_id"))
+    parts = {name: state[name].join(touched, "work_id", "left_semi") for name in ("entry", "last_class", "work_page")}
+    linked = links.join(touched, "work_id", "left_semi").select(F.col("full_work_id").alias("work_id"))
+    return parts | {"full_body": state["full_body"].join(linked, "work_id", "left_semi")}
+
+
+def assemble_from_components(parts: dict[str, DataFrame], keep: Sequence[str] = ()) -> DataFrame:
+    """Every listed work with its assembled fields and ``error`` (NULL when it is written).
+
+    ``keep`` names further fields of the listing entry to carry along.
+    """
     latest_entry = parts["entry"].select("corpus", "work_id", "entry.*")
     last_fetch = parts["last_class"].select("work_id", "last_class")
     ok_work = parts["work_page"].select("work_id", "work_page.*").withColumn("has_work_page", F.lit(True))
@@ -174,16 +206,16 @@ def assemble_from_components(parts: dict[str, DataFrame]) -> DataFrame:
     )
     body = F.when(F.col("full_link").isNotNull(), F.col("full_body")).otherwise(F.col("work_body"))
     columns = {"url": F.col("link"), "story_body": body}
-    return joined.select(*[columns.get(c, F.col(c)).alias(c) for c in WORK_COLUMNS], error.alias("error"))
+    return joined.select(*[columns.get(c, F.col(c)).alias(c) for c in WORK_COLUMNS], *keep, error.alias("error"))
 
 
-def assemble_works(classified: DataFrame) -> DataFrame:
+def assemble_works(classified: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every listed work, assembled from the newest listing copy, work page and full-text page.
 
     Tags come from the newest ok work page; the body from the newest ok
     full-text page when the work page links one, else from the work page.
     """
-    return assemble_from_components(work_components(classified))
+    return assemble_from_components(work_components(classified), keep)
 
 
 def written_works(assembled: DataFrame) -> DataFrame:
@@ -233,3 +265,66 @@ def listing_counters(entries: DataFrame) -> DataFrame:
 def listing_tags(entries: DataFrame) -> DataFrame:
     """Rating, split warnings and the free tag links of listing entries."""
     return entries.select("page_id", "position", "rating", "warnings", "tags")
+
+
+def listing_growth(entries: DataFrame) -> DataFrame:
+    """Hits and kudos gained between the first and the latest time each work was listed with hits.
+
+    Works seen at one time only are left out. Equal times are ordered by page and position.
+    """
+    seen = entries.where(F.col("work_id").isNotNull() & F.col("hits").isNotNull())
+    place = F.struct("fetched_at", "page_id", "position")
+    sighting = F.struct("fetched_at", "hits", "kudos")
+    ends = seen.groupBy("corpus", "work_id").agg(F.min_by(sighting, place).alias("a"), F.max_by(sighting, place).alias("b"))
+    days = (F.unix_micros("b.fetched_at") - F.unix_micros("a.fetched_at")) / F.lit(86_400_000_000.0)
+    gained = F.col("b.hits") - F.col("a.hits")
+    return ends.where(F.col("b.fetched_at") > F.col("a.fetched_at")).select(
+        "corpus",
+        "work_id",
+        F.col("a.fetched_at").alias("first_seen"),
+        F.col("b.fetched_at").alias("last_seen"),
+        F.col("a.hits").alias("hits_first"),
+        F.col("b.hits").alias("hits_last"),
+        gained.alias("hits_gained"),
+        (F.col("b.kudos") - F.col("a.kudos")).alias("kudos_gained"),
+        (gained / days).alias("hits_per_day"),
+    )
+
+
+def absolute_link(link: Column, page_url: Column) -> Column:
+    """``link`` with the scheme and host of the page it stands on, unless it names a host itself."""
+    site = F.regexp_extract(page_url, r"^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]+)", 1)
+    return F.when(link.rlike(r"^([A-Za-z][A-Za-z0-9+.-]*:)?//"), link).otherwise(F.concat(site, link))
+
+
+def crawl_backlog(classified: DataFrame) -> DataFrame:
+    """Every address that the crawl needs and has not fetched well, with its attempts and the reason.
+
+    Needed are all listing pages seen or linked as the next page, the work
+    page of every listed work, and the full text that each work page's latest
+    good copy links. An empty listing counts as done: it ends a crawl.
+    """
+    ok = classified.where(F.col("page_class") == "ok")
+    listings = ok.where(F.col("kind") == "listing")
+    next_pages = listings.select(F.lit("listing").alias("kind"), absolute_link(F.col("next_href"), F.col("url")).alias("url"))
+    numbers = listings.select("url", F.explode("entries.link").alias("link")).select("url", work_number(F.col("link")).alias("n"))
+    work_link = F.concat(F.lit("/works/"), F.col("n").cast("string"))
+    work_pages = numbers.select(F.lit("work").alias("kind"), absolute_link(work_link, F.col("url")).alias("url"))
+    newest = ok.where(F.col("kind") == "work").groupBy("url").agg(F.max_by(F.struct("full_link"), F.struct(*ORDER)).alias("p"))
+    full_pages = newest.select(F.lit("full").alias("kind"), absolute_link(F.col("p.full_link"), F.col("url")).alias("url"))
+    fetched = classified.groupBy("kind", "url").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.max("fetched_at").alias("last_fetched_at"),
+        F.max_by("page_class", F.struct(*ORDER)).alias("last_class"),
+        F.max(F.col("page_class").isin("ok", "empty")).alias("done"),
+    )
+    seen_listings = fetched.where(F.col("kind") == "listing").select("kind", "url")
+    needed = next_pages.unionByName(work_pages).unionByName(full_pages).unionByName(seen_listings)
+    open_ = needed.where(F.col("url").isNotNull()).distinct().join(fetched, ["kind", "url"], "left").where(~F.coalesce("done", F.lit(False)))
+    return open_.select(
+        "kind",
+        "url",
+        F.coalesce("last_class", F.lit("never_fetched")).alias("reason"),
+        F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"),
+        "last_fetched_at",
+    )

@@ -17,29 +17,27 @@ from storymetrics.operators import crawl as C
 from storymetrics.schema import WORKS, with_field
 from storymetrics.session import work_folder
 from storymetrics.sources.html_pages import parse_pages
-from storymetrics.sources.tables import read_archive_pages, source_signature, table_path
+from storymetrics.sources.tables import read_archive_pages
 
 
-_PARSED_TABLES: dict = {}
+def classified_pages(spark: SparkSession, data_dir: str, shows: Sequence[str] | None = None, kinds: Sequence[str] | None = None) -> DataFrame:
+    """Parsed and classified stored pages, parsed while a job reads them.
 
-
-def classified_pages(spark: SparkSession, data_dir: str, shows: Sequence[str] | None = None) -> DataFrame:
-    """Parsed and classified stored pages of the chosen shows (all when ``shows`` is None).
-
-    Pages are parsed once per session, source version and show selection:
-    the first call writes the parsed table, later calls read it.
+    ``shows`` limits the listings only, as a work's own page may have been
+    stored while another show was crawled. ``kinds`` limits all pages.
     """
-    source = table_path(data_dir, "archive_pages")
-    key = (spark.sparkContext.applicationId, source, source_signature(spark, source), tuple(sorted(shows)) if shows else None)
     pages = read_archive_pages(spark, data_dir)
     if shows is not None:
-        pages = pages.where(F.col("corpus").isin(*shows))
-    classified = C.classify(parse_pages(pages))
-    if key not in _PARSED_TABLES:
-        path = work_folder(spark, "parsed-pages")
-        classified.write.mode("errorifexists").parquet(path)
-        _PARSED_TABLES[key] = path
-    return spark.read.schema(classified.schema).parquet(_PARSED_TABLES[key])
+        pages = pages.where((F.col("kind") != "listing") | F.col("corpus").isin(*shows))
+    if kinds is not None:
+        pages = pages.where(F.col("kind").isin(*kinds))
+    return C.classify(parse_pages(pages))
+
+
+def parsed_once(classified: DataFrame, path: str) -> DataFrame:
+    """Write the parsed pages under ``path`` for a job that reads them several times."""
+    classified.write.mode("errorifexists").parquet(path)
+    return classified.sparkSession.read.schema(classified.schema).parquet(path)
 
 
 def classify_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,28 +47,38 @@ def classify_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The total number of works each listing page claims for its show."""
-    return classified_pages(spark, data_dir).where(F.col("kind") == "listing").select("page_id", "corpus", "url", "total")
+    return classified_pages(spark, data_dir, kinds=["listing"]).select("page_id", "corpus", "url", "total")
 
 
 def listing_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per work listed on each ok listing page, with every listed field."""
-    entries = C.listing_entries(classified_pages(spark, data_dir))
-    return entries.drop("fetched_at", "entry_error")
+    entries = C.listing_entries(classified_pages(spark, data_dir, kinds=["listing"]))
+    return entries.drop("fetched_at", "shown", "entry_error")
 
 
 def work_page_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five tag lists of every ok work page."""
-    return C.work_page_tags(classified_pages(spark, data_dir))
+    return C.work_page_tags(classified_pages(spark, data_dir, kinds=["work"]))
 
 
 def story_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The story body of each ok work or full-text page, and the full-text link of work pages."""
-    return C.story_text(classified_pages(spark, data_dir))
+    return C.story_text(classified_pages(spark, data_dir, kinds=["work", "full"]))
 
 
 def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next page to crawl from each ok listing page, and whether it is the last."""
-    return C.page_links(classified_pages(spark, data_dir))
+    return C.page_links(classified_pages(spark, data_dir, kinds=["listing"]))
+
+
+def hits_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast works gain hits and kudos between their first and latest sighting in a show's listings."""
+    return C.listing_growth(C.listing_entries(classified_pages(spark, data_dir, kinds=["listing"])))
+
+
+def crawl_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every address still to fetch, or to fetch again, before all listed works can be written."""
+    return C.crawl_backlog(parsed_once(classified_pages(spark, data_dir), work_folder(spark, "parsed-pages")))
 
 
 def crawl_ingest(spark: SparkSession, pages: DataFrame, out_dir: str) -> dict[str, str]:
@@ -82,8 +90,7 @@ def crawl_ingest(spark: SparkSession, pages: DataFrame, out_dir: str) -> dict[st
     parsed table is written first and every later step reads it.
     """
     parsed_dir = f"{out_dir}/parsed_pages"
-    C.classify(parse_pages(pages)).write.mode("errorifexists").parquet(parsed_dir)
-    out = write_assembled(spark, spark.read.parquet(parsed_dir), out_dir)
+    out = write_assembled(spark, parsed_once(C.classify(parse_pages(pages)), parsed_dir), out_dir)
     out["parsed"] = parsed_dir
     return out
 
@@ -101,7 +108,7 @@ def write_assembled(spark: SparkSession, classified: DataFrame, out_dir: str) ->
 
 
 def _ingest(spark: SparkSession, data_dir: str, shows: Sequence[str] | None = None) -> tuple[DataFrame, dict[str, str]]:
-    classified = classified_pages(spark, data_dir, shows)
+    classified = parsed_once(classified_pages(spark, data_dir, shows), work_folder(spark, "parsed-pages"))
     out = write_assembled(spark, classified, work_folder(spark, "crawl-ingest"))
     struct = with_field(C.assemble_works(classified).schema, "status")
     assembled = spark.read.schema(struct).parquet(out["assembled"])

@@ -242,7 +242,7 @@ def parse_page(page_id: int, kind: str, html: str) -> dict:
     return out
 
 
-def _parser_for(passthrough: list[str], out_schema: StructType):
+def _parser_for(passthrough: list[str], out_schema: StructType, pages_at_once: int):
     """A ``mapInArrow`` function: page columns pass through untouched, parsed fields are appended."""
     parsed_names = [f.name for f in PARSED.fields if f.name != "page_id"]
 
@@ -250,7 +250,8 @@ def _parser_for(passthrough: list[str], out_schema: StructType):
         from pyspark.sql.pandas.types import to_arrow_schema
 
         arrow_schema = to_arrow_schema(out_schema)
-        for batch in batches:
+        slices = (whole.slice(at, pages_at_once) for whole in batches for at in range(0, whole.num_rows, pages_at_once))
+        for batch in slices:
             ids = batch.column("page_id").to_pylist()
             kinds = batch.column("kind").to_pylist()
             htmls = batch.column("html").to_pylist()
@@ -271,15 +272,16 @@ def _ship_parser() -> None:
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def parse_pages(pages: DataFrame, batch_rows: int = 32) -> DataFrame:
+def parse_pages(pages: DataFrame, pages_at_once: int = 32) -> DataFrame:
     """Parse every page once: the page's own columns (without html) plus the raw parsed fields.
 
-    Small Arrow batches bound worker memory, as pages can be large. When the
+    A worker holds the parsed fields of ``pages_at_once`` pages at a time; the
+    raw pages it is sent together are bounded by the session's
+    ``spark.sql.execution.arrow.maxRecordsPerBatch``. When the
     input has fewer partitions than the cluster has cores the pages are
     spread first so the parse runs in parallel; large inputs keep their splits.
     """
     spark = pages.sparkSession
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
     _ship_parser()
     passthrough = [c for c in pages.columns if c != "html"]
     out_schema = StructType(
@@ -289,4 +291,4 @@ def parse_pages(pages: DataFrame, batch_rows: int = 32) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     if source.rdd.getNumPartitions() < cores:
         source = source.repartition(cores, "page_id")
-    return source.mapInArrow(_parser_for(passthrough, out_schema), out_schema)
+    return source.mapInArrow(_parser_for(passthrough, out_schema, pages_at_once), out_schema)

@@ -38,19 +38,3 @@ def read_munged_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Hint a broadcast only after counting the rows; larger inputs are left to the planner."""
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
-def source_signature(spark: SparkSession, path: str) -> tuple:
-    """Paths, sizes and modification times of the files under ``path`` (a listing; no data is read).
-
-    Used to reuse a table derived from ``path`` only while the source is unchanged.
-    """
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files = fs.listFiles(p, True)
-    out = []
-    while files.hasNext():
-        status = files.next()
-        out.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
-    return tuple(sorted(out))

@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from storymetrics import schema
 from storymetrics.functions.aggregates import ratio
@@ -57,7 +57,6 @@ def run_page_stream(spark: SparkSession, pages: DataFrame, state_dir: str, check
 
 _PARTIAL = StructType(
     [
-        StructField("batch_id", LongType()),
         StructField("corpus", schema.STR),
         StructField("year", schema.IntegerType()),
         StructField("author", schema.STR),
@@ -88,36 +87,42 @@ def yearly_from_partials(partials: DataFrame) -> DataFrame:
 
 
 _YEARLY_LOG = StructType(
-    [StructField("batch_id", LongType()), StructField("state", schema.STR), StructField("yearly", schema.STR)]
+    [
+        StructField("batch_id", LongType()),
+        StructField("sums", schema.STR),
+        # Whether the sums hold those of all earlier batches too.
+        StructField("whole", BooleanType()),
+    ]
 )
 
 
-def _committed(spark: SparkSession, log_dir: str) -> DataFrame:
+def _committed(spark: SparkSession, log_dir: str) -> list:
+    """The committed batches whose sums together make the present table, oldest first."""
     if not _exists(spark, log_dir):
-        return spark.createDataFrame([], _YEARLY_LOG)
-    return spark.read.schema(_YEARLY_LOG).parquet(log_dir)
+        return []
+    log = spark.read.schema(_YEARLY_LOG).parquet(log_dir)
+    first = log.where("whole").agg(F.max("batch_id").alias("first"))
+    return log.join(F.broadcast(first), F.col("batch_id") >= F.col("first")).orderBy("batch_id").collect()
 
 
-def merge_partials(state: DataFrame, partial: DataFrame) -> DataFrame:
-    """Add a batch's sums per (show, year, author) to the running ones."""
-    both = state.unionByName(partial)
-    g = both.groupBy("corpus", "year", "author").agg(
-        F.sum("works").alias("works"), F.sum("hits").alias("hits"), F.sum("kudos").alias("kudos"), F.sum("bookmarks").alias("bookmarks")
-    )
-    return g.withColumn("batch_id", F.lit(None).cast("long")).select(*[f.name for f in _PARTIAL.fields])
+def add_partials(partials: DataFrame) -> DataFrame:
+    """One row per (show, year, author) from the sums of several batches."""
+    sums = [F.sum(c).alias(c) for c in ("works", "hits", "kudos", "bookmarks")]
+    return partials.groupBy("corpus", "year", "author").agg(*sums).select(*_PARTIAL.fieldNames())
 
 
-def run_yearly_stream(spark: SparkSession, rows: DataFrame, out_dir: str, checkpoint: str, after: int = 2000, once: bool = True) -> str:
-    """Maintain the yearly engagement table under ``out_dir`` from a stream of export rows.
+def run_yearly_stream(
+    spark: SparkSession, rows: DataFrame, out_dir: str, checkpoint: str, after: int = 2000, once: bool = True, compact_every: int = 16
+) -> str:
+    """Maintain the sums behind the yearly engagement table under ``out_dir`` from a stream of export rows.
 
     Rows whose ``x`` was already seen are dropped by streaming de-duplication
-    (its state is checkpointed). Each micro-batch adds its sums per (show,
-    year, author) to the running sums of the last committed batch, writes the
-    new running sums and the yearly table to fresh folders, and commits both
-    in a batch log. The running sums have one row per (show, year, author),
-    so a batch costs the same however many batches came before; a replayed
-    batch finds itself in the log and is skipped, so nothing counts twice and
-    nothing is overwritten.
+    (its state is checkpointed). Each micro-batch writes its own sums per
+    (show, year, author) to a fresh folder and commits it in a batch log, so a
+    batch costs what its rows cost; every ``compact_every`` batches one adds up
+    all sums so far, and earlier folders are no longer read. A replayed batch
+    finds itself in the log and is skipped, so nothing counts twice and
+    nothing is overwritten. ``yearly_table`` reads the result.
     """
     works = normalize_works(rows, streaming=True)
     dated = works.where(F.col("date_published") >= F.make_date(F.lit(after + 1), F.lit(1), F.lit(1)))
@@ -125,21 +130,17 @@ def run_yearly_stream(spark: SparkSession, rows: DataFrame, out_dir: str, checkp
     log_dir = f"{out_dir}/batch_log"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        log = _committed(spark, log_dir)
-        if log.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
+        committed = _committed(spark, log_dir)
+        # Micro-batch ids only grow, so anything up to the last committed one is a replay.
+        if committed and batch_id <= committed[-1].batch_id:
             return
-        last = log.orderBy(F.col("batch_id").desc()).select("state").first()
-        partial = batch.groupBy("corpus", "year", "author").agg(
-            F.count(F.lit(1)).alias("works"), F.sum("hits").alias("hits"), F.sum("kudos").alias("kudos"), F.sum("bookmarks").alias("bookmarks")
-        )
-        partial = partial.withColumn("batch_id", F.lit(None).cast("long")).select(*[f.name for f in _PARTIAL.fields])
-        state = partial if last is None else merge_partials(spark.read.schema(_PARTIAL).parquet(last[0]), partial)
-        token = uuid.uuid4().hex
-        state_dir = f"{out_dir}/state/after-batch-{batch_id}-{token}"
-        state.write.mode("errorifexists").parquet(state_dir)
-        yearly_dir = f"{out_dir}/yearly/after-batch-{batch_id}-{token}"
-        yearly_from_partials(spark.read.schema(_PARTIAL).parquet(state_dir)).write.mode("errorifexists").parquet(yearly_dir)
-        entry = spark.createDataFrame([(int(batch_id), state_dir, yearly_dir)], _YEARLY_LOG)
+        sums = add_partials(batch.withColumn("works", F.lit(1).cast("long")))
+        whole = not committed or len(committed) + 1 >= compact_every
+        if whole and committed:
+            sums = add_partials(spark.read.schema(_PARTIAL).parquet(*[c.sums for c in committed]).unionByName(sums))
+        sums_dir = f"{out_dir}/sums/batch-{batch_id}-{uuid.uuid4().hex}"
+        sums.write.mode("errorifexists").parquet(sums_dir)
+        entry = spark.createDataFrame([(int(batch_id), sums_dir, whole)], _YEARLY_LOG)
         entry.coalesce(1).write.mode("append").parquet(log_dir)
 
     writer = slim.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
@@ -150,8 +151,8 @@ def run_yearly_stream(spark: SparkSession, rows: DataFrame, out_dir: str, checkp
 
 
 def yearly_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The yearly table of the last committed batch (empty before the first)."""
-    last = _committed(spark, f"{out_dir}/batch_log").orderBy(F.col("batch_id").desc()).select("yearly").first()
-    if last is None:
+    """The yearly table over all committed batches (empty before the first)."""
+    committed = _committed(spark, f"{out_dir}/batch_log")
+    if not committed:
         return yearly_from_partials(spark.createDataFrame([], _PARTIAL))
-    return spark.read.parquet(last[0])
+    return yearly_from_partials(spark.read.schema(_PARTIAL).parquet(*[c.sums for c in committed]))

@@ -1,35 +1,45 @@
 """A restartable works table kept current as stored pages arrive in batches.
 
-State lives in a folder as versioned component tables (newest listing entry,
-work-page fetch, ok work page and ok full page per work). Applying a batch:
+State lives in a folder as one sub-folder per batch. Applying a batch:
 
 1. skip it if the batch log already records it (re-running is a no-op);
-2. parse and classify the batch's pages, reduce them to components;
-3. merge with the current components, keeping the newer value per key by
-   (fetched_at, page_id), so an older fetch never overwrites a newer one;
-4. write the merged components, works, rejects and counts as version N+1
-   into a fresh attempt folder;
+2. parse and classify the batch's pages once, and reduce them to components
+   (newest listing entry, work-page fetch, ok work page and ok full page per work);
+3. assemble the works that these components touch, from the newest value per
+   key over all batches by (fetched_at, page_id), so an older fetch never
+   overwrites a newer one;
+4. write the batch's components and those works into a fresh attempt folder;
 5. record the batch, version and folder in the log, which is the commit point.
 
-A stop anywhere before step 5 leaves version N current; the retry writes a
-new attempt folder, so nothing written earlier is ever replaced. Because the merge is a per-key maximum, the final
-table does not depend on batch boundaries or arrival order.
+A batch so writes only what it changed. Readers take the newest row per work
+over the folders; every ``compact_every`` versions one batch writes the whole
+table anew, and earlier folders are no longer read.
+
+A stop anywhere before step 5 leaves the last version current; the retry writes
+a new attempt folder, so nothing written earlier is ever replaced. Because the
+merge is a per-key maximum, the final table does not depend on batch
+boundaries or arrival order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 import uuid
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from storymetrics.operators import crawl as C
-from storymetrics.schema import with_field
 from storymetrics.sources.html_pages import parse_pages
 
 _LOG_SCHEMA = StructType(
-    [StructField("batch_id", LongType()), StructField("version", LongType()), StructField("folder", StringType())]
+    [
+        StructField("batch_id", LongType()),
+        StructField("version", LongType()),
+        StructField("folder", StringType()),
+        # The first version whose folder this version still reads.
+        StructField("since", LongType()),
+    ]
 )
 
 
@@ -40,11 +50,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 class PageState:
-    """Versioned component tables and outputs under ``root``."""
+    """Component tables and works of every applied batch under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.compact_every = compact_every
 
     def _log_path(self) -> str:
         return f"{self.root}/batch_log"
@@ -61,61 +72,63 @@ class PageState:
     def is_applied(self, batch_id: int) -> bool:
         return self.applied().where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
-    def folder(self, version: int) -> str:
-        row = self.applied().where(F.col("version") == version).select("folder").first()
+    def folders(self, version: int) -> list[str]:
+        """The folders that make up a version, oldest first (at most ``compact_every``)."""
+        log = self.applied()
+        row = log.where(F.col("version") == version).select("since").first()
         if row is None:
             raise ValueError(f"version {version} is not committed under {self.root}")
-        return row[0]
-
-    def path(self, version: int, name: str) -> str:
-        return f"{self.folder(version)}/{name}"
+        return [r.folder for r in log.where(F.col("version").between(row.since, version)).orderBy("version").collect()]
 
-    def components(self, version: int) -> dict[str, DataFrame] | None:
-        if version == 0:
-            return None
-        return {name: self.spark.read.parquet(self.path(version, name)) for name in C.COMPONENT_KEYS}
+    def components(self, folders: list[str]) -> dict[str, DataFrame]:
+        """The newest component values over some batch folders."""
+        return {
+            name: C.newest_components(self.spark.read.parquet(*[f"{f}/{name}" for f in folders]), name) for name in C.COMPONENT_KEYS
+        }
 
     def apply(self, pages: DataFrame, batch_id: int) -> int:
         """Merge one batch of stored pages; returns the current version afterwards."""
         if self.is_applied(batch_id):
             return self.version()
         current = self.version()
-        fresh = C.work_components(C.classify(parse_pages(pages)))
-        previous = self.components(current)
         target = current + 1
+        earlier = self.folders(current) if current else []
+        compact = len(earlier) + 1 >= self.compact_every
         attempt = f"{self.root}/v{target}-{uuid.uuid4().hex}"
-        for name, table in fresh.items():
-            merged = table if previous is None else C.merge_components(previous[name], table, name)
+        parsed = C.classify(parse_pages(pages))
+        parsed.write.mode("errorifexists").parquet(f"{attempt}/pages")
+        batch = C.work_components(self.spark.read.schema(parsed.schema).parquet(f"{attempt}/pages"))
+        before = self.components(earlier) if compact and earlier else None
+        for name, table in batch.items():
+            merged = table if before is None else C.merge_components(before[name], table, name)
             merged.write.mode("errorifexists").parquet(f"{attempt}/{name}")
-        self._write_outputs(attempt)
-        entry = self.spark.createDataFrame([(int(batch_id), target, attempt)], _LOG_SCHEMA)
+        fresh = self.components([attempt])
+        whole = compact or not earlier
+        parts = fresh if whole else C.parts_of_changed_works(self.components([*earlier, attempt]), fresh)
+        works = C.assemble_from_components(parts).withColumn("version", F.lit(target).cast("long"))
+        works.write.mode("errorifexists").parquet(f"{attempt}/assembled")
+        entry = self.spark.createDataFrame([(int(batch_id), target, attempt, target if whole else target - len(earlier))], _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self._log_path())
         return target
 
-    def _write_outputs(self, attempt: str) -> None:
-        parts = {name: self.spark.read.parquet(f"{attempt}/{name}") for name in C.COMPONENT_KEYS}
-        assembled = C.assemble_from_components(parts)
-        status = F.when(F.col("error").isNull(), F.lit("written")).otherwise(F.lit("rejected"))
-        out = f"{attempt}/assembled"
-        assembled.withColumn("status", status).write.mode("errorifexists").partitionBy("status", "corpus").parquet(out)
-        stored = self.spark.read.schema(with_field(assembled.schema, "status")).parquet(out)
-        C.ingest_summary(stored).write.mode("errorifexists").parquet(f"{attempt}/summary")
-
     def assembled(self, version: int | None = None) -> DataFrame:
-        """The assembled works of a version; the schema is given so an empty version reads as empty."""
-        v = self.version() if version is None else version
-        struct = with_field(C.assemble_from_components(self.components(v)).schema, "status")
-        return self.spark.read.schema(struct).parquet(self.path(v, "assembled"))
+        """Every listed work of a version, as the last batch that touched it left it."""
+        folders = self.folders(self.version() if version is None else version)
+        rows = self.spark.read.parquet(*[f"{f}/assembled" for f in folders])
+        if len(folders) > 1:
+            # Only keys and versions are grouped; bodies are not.
+            last = rows.groupBy("corpus", "work_id").agg(F.max("version").alias("version"))
+            rows = rows.join(last, ["corpus", "work_id", "version"], "left_semi")
+        return rows.drop("version")
 
     def works(self, version: int | None = None) -> DataFrame:
-        return self.assembled(version).where(F.col("status") == "written")
+        return C.written_works(self.assembled(version))
 
     def rejects(self, version: int | None = None) -> DataFrame:
-        return C.rejected_works(self.assembled(version).where(F.col("status") == "rejected"))
+        return C.rejected_works(self.assembled(version))
 
     def summary(self, version: int | None = None) -> DataFrame:
-        v = self.version() if version is None else version
-        return self.spark.read.parquet(self.path(v, "summary"))
+        return C.ingest_summary(self.assembled(version))
 
 
 def page_id_batches(pages: DataFrame, boundaries: list[int]) -> list[DataFrame]:

@@ -10,6 +10,7 @@ from storymetrics.operators import engagement as E
 from storymetrics.sources.html_pages import parse_pages
 from storymetrics.sources.munged import normalize_works
 from storymetrics.streaming.ingest import run_page_stream, run_yearly_stream, stream_table, yearly_table
+from storymetrics.streaming.page_state import PageState
 
 from helpers import canon_rows
 
@@ -60,6 +61,24 @@ def test_page_stream_survives_restart(spark, sf001, tmp_path):
     assert got == expected
 
 
+def test_a_later_page_batch_writes_only_the_works_it_changes(spark, sf001, tmp_path):
+    pages = spark.read.schema(schema.ARCHIVE_PAGES).parquet(f"{sf001}/archive_pages.parquet")
+    last = pages.where("kind = 'full'").agg(F.max("page_id")).first()[0]
+    batches = [pages.where(F.col("page_id") < last - 9), pages.where(F.col("page_id").between(last - 9, last)), pages.where(F.col("page_id") > last)]
+    expected = C.assemble_works(C.classify(parse_pages(pages)))
+    listed = expected.count()
+    for compact_every in (2, 16):
+        state = PageState(spark, f"{tmp_path}/state-{compact_every}", compact_every)
+        for i, batch in enumerate(batches):
+            state.apply(batch, i)
+            state.apply(batch, i)
+        assert state.version() == 3
+        assert canon_rows(state.assembled().collect()) == canon_rows(expected.collect())
+        assert canon_rows(state.summary().collect()) == canon_rows(C.ingest_summary(expected).collect())
+        written = spark.read.parquet(f"{state.folders(2)[-1]}/assembled").count()
+        assert written == listed if compact_every == 2 else written < 0.5 * listed
+
+
 def test_stream_reads_a_table_stored_as_part_files_and_no_other(spark, sf001, tmp_path):
     munged = spark.read.parquet(f"{sf001}/munged_exports.parquet")
     munged.repartition(3).write.parquet(f"{tmp_path}/in/munged_exports.parquet")
