@@ -71,14 +71,33 @@ def normalize_relationships(tags) -> Column:
     return F.transform(_col(tags), lambda t: F.replace(t, F.lit(" & "), F.lit("/")))
 
 
+# Characters that Python escapes when it prints a string.
+UNPRINTABLE = r"[\p{C}\p{Z}&&[^ ]]"
+
+
 def format_tag_list(tags) -> Column:
     """Array back to a Python list literal; NULL becomes ``N/A``.
 
-    Items are single-quoted unless they hold a single quote and no double
-    quote, as Python's ``repr`` would write them.
+    Items are written as Python's ``repr`` writes a string: single-quoted
+    unless they hold a single quote and no double quote, with escapes for
+    control, format and white-space characters other than the plain space.
     """
+    def escape(ch):
+        code = F.ascii(ch)
+        digits = lambda n: F.lower(F.lpad(F.hex(code), n, "0"))
+        return (
+            F.when(~ch.rlike(UNPRINTABLE), ch)
+            .when(ch == "\n", F.lit("\\n"))
+            .when(ch == "\r", F.lit("\\r"))
+            .when(ch == "\t", F.lit("\\t"))
+            .when(code < 0x100, F.concat(F.lit("\\x"), digits(2)))
+            .when(code < 0x10000, F.concat(F.lit("\\u"), digits(4)))
+            .otherwise(F.concat(F.lit("\\U"), digits(8)))
+        )
+
     def quote(t):
-        escaped = F.replace(t, F.lit("\\"), F.lit("\\\\"))
+        doubled = F.replace(t, F.lit("\\"), F.lit("\\\\"))
+        escaped = F.when(t.rlike(UNPRINTABLE), F.array_join(F.transform(F.split(doubled, ""), escape), "")).otherwise(doubled)
         single = F.concat(F.lit("'"), F.replace(escaped, F.lit("'"), F.lit("\\'")), F.lit("'"))
         double = F.concat(F.lit('"'), escaped, F.lit('"'))
         return F.when(F.contains(t, F.lit("'")) & ~F.contains(t, F.lit('"')), double).otherwise(single)

@@ -17,6 +17,7 @@ from storymetrics.operators import engagement as E
 from storymetrics.operators import stats as S
 from storymetrics.operators import tags as T
 from storymetrics.session import work_folder
+from storymetrics.sources.exports import read_analysis_csvs
 from storymetrics.sources.munged import WORKS_SCALAR_SQL, normalize_works, write_works
 from storymetrics.sources.munged import works_metadata as slim
 from storymetrics.sources.tables import read_munged_exports, read_search_tags
@@ -29,10 +30,21 @@ def load_works(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalized_works(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the export, write it as Parquet partitioned by show, and read the written table."""
-    works = normalize_works(read_munged_exports(spark, data_dir))
-    path = work_folder(spark, "works")
+    return written_works(read_munged_exports(spark, data_dir))
+
+
+def written_works(export: DataFrame) -> DataFrame:
+    """Type rows of the stacked export, write them partitioned by show, and read the written table."""
+    works = normalize_works(export)
+    path = work_folder(export.sparkSession, "works")
     write_works(works, path)
-    return spark.read.schema(works.schema).parquet(path).select(*works.columns)
+    return export.sparkSession.read.schema(works.schema).parquet(path).select(*works.columns)
+
+
+def works_from_csvs(spark: SparkSession, files: dict[str, str]) -> tuple[DataFrame, dict[str, list[str]]]:
+    """The typed works of each show's analysis CSV, and the shows whose file was rejected with the columns it lacks."""
+    rows, rejected = read_analysis_csvs(spark, files)
+    return written_works(rows), rejected
 
 
 def works_metadata(spark: SparkSession, data_dir: str) -> DataFrame:

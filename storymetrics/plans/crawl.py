@@ -13,11 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storymetrics.functions.cells import corpus_slug
 from storymetrics.operators import crawl as C
 from storymetrics.schema import WORKS, with_field
 from storymetrics.session import work_folder
+from storymetrics.sources.exports import read_works_csv, works_to_export_rows, write_works_csv
 from storymetrics.sources.html_pages import parse_pages
-from storymetrics.sources.tables import read_archive_pages
+from storymetrics.sources.tables import broadcast_if_small, read_archive_pages, read_search_tags
 
 
 def classified_pages(spark: SparkSession, data_dir: str, shows: Sequence[str] | None = None, kinds: Sequence[str] | None = None) -> DataFrame:
@@ -34,10 +36,10 @@ def classified_pages(spark: SparkSession, data_dir: str, shows: Sequence[str] |
     return C.classify(parse_pages(pages))
 
 
-def parsed_once(classified: DataFrame, path: str) -> DataFrame:
-    """Write the parsed pages under ``path`` for a job that reads them several times."""
-    classified.write.mode("errorifexists").parquet(path)
-    return classified.sparkSession.read.schema(classified.schema).parquet(path)
+def written_once(table: DataFrame, path: str) -> DataFrame:
+    """Write a table under ``path`` for a job that reads it several times."""
+    table.write.mode("errorifexists").parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
 def classify_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +80,7 @@ def hits_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawl_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every address still to fetch, or to fetch again, before all listed works can be written."""
-    return C.crawl_backlog(parsed_once(classified_pages(spark, data_dir), work_folder(spark, "parsed-pages")))
+    return C.crawl_backlog(written_once(classified_pages(spark, data_dir), work_folder(spark, "parsed-pages")))
 
 
 def crawl_ingest(spark: SparkSession, pages: DataFrame, out_dir: str) -> dict[str, str]:
@@ -90,7 +92,7 @@ def crawl_ingest(spark: SparkSession, pages: DataFrame, out_dir: str) -> dict[st
     parsed table is written first and every later step reads it.
     """
     parsed_dir = f"{out_dir}/parsed_pages"
-    out = write_assembled(spark, parsed_once(C.classify(parse_pages(pages)), parsed_dir), out_dir)
+    out = write_assembled(spark, written_once(C.classify(parse_pages(pages)), parsed_dir), out_dir)
     out["parsed"] = parsed_dir
     return out
 
@@ -108,7 +110,7 @@ def write_assembled(spark: SparkSession, classified: DataFrame, out_dir: str) ->
 
 
 def _ingest(spark: SparkSession, data_dir: str, shows: Sequence[str] | None = None) -> tuple[DataFrame, dict[str, str]]:
-    classified = parsed_once(classified_pages(spark, data_dir, shows), work_folder(spark, "parsed-pages"))
+    classified = written_once(classified_pages(spark, data_dir, shows), work_folder(spark, "parsed-pages"))
     out = write_assembled(spark, classified, work_folder(spark, "crawl-ingest"))
     struct = with_field(C.assemble_works(classified).schema, "status")
     assembled = spark.read.schema(struct).parquet(out["assembled"])
@@ -131,3 +133,26 @@ def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per show, listed, written and skipped works of the crawl ingest."""
     _, out = _ingest(spark, data_dir)
     return spark.read.parquet(out["summary"]).select("corpus", "listed", "written", "skipped")
+
+
+def write_crawl_csv(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the crawl's works as 23-column CSV, one folder per show, and the skipped works beside them.
+
+    Works go to ``works/source_file=<show's search tag>.csv``, with counters
+    and dates as the listings show them; skipped works go to ``skipped`` with
+    title, date, address and error.
+    """
+    parsed = written_once(classified_pages(spark, data_dir), f"{out_dir}/parsed_pages")
+    assembled = written_once(C.assemble_works(parsed, keep=["shown"]), f"{out_dir}/assembled")
+    tags = broadcast_if_small(read_search_tags(spark, data_dir).select("corpus", F.concat(corpus_slug("search_tag"), F.lit(".csv")).alias("source_file")))
+    rows = works_to_export_rows(assembled.where(F.col("error").isNull())).join(tags, "corpus", "left")
+    write_works_csv(rows.withColumn("source_file", F.coalesce("source_file", F.concat("corpus", F.lit(".csv")))), f"{out_dir}/works")
+    skipped = C.rejected_works(assembled).select("corpus", "title", "date_published", F.col("link").alias("url"), "error")
+    skipped.write.mode("errorifexists").options(header="true", escape='"').csv(f"{out_dir}/skipped")
+
+
+def crawl_store_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the crawl's works as export CSV, then read the files back as text."""
+    out_dir = work_folder(spark, "crawl-csv")
+    write_crawl_csv(spark, data_dir, out_dir)
+    return read_works_csv(spark, f"{out_dir}/works", layout="by_source_file")

@@ -47,24 +47,52 @@ def read_works_csv(spark: SparkSession, folder: str, layout: str = "files") -> D
     """Read headed export CSV files as untyped rows: ``source_file`` plus the 23 cells as strings.
 
     The schema is explicit (no inference pass); cells keep their exact text,
-    including newlines, quotes, outer spaces and empty strings. With
-    ``layout='files'`` every ``.csv`` below ``folder`` is read and
+    including newlines, quotes, outer spaces and empty strings. Each file must
+    start with the 23 header names in file order; another header fails the
+    read. With ``layout='files'`` every ``.csv`` below ``folder`` is read and
     ``source_file`` is its path relative to ``folder``; with
     ``layout='by_source_file'`` the folder holds one ``source_file=<name>``
     sub-folder per export file, as ``write_works_csv`` writes them.
     """
-    cells = schema.StructType([schema.StructField(c, schema.STR) for c in schema.EXPORT_COLUMNS])
+    cells = schema.StructType([schema.StructField(c, schema.STR) for c in schema.EXPORT_HEADERS])
+    named = [F.col(header).alias(c) for header, c in zip(schema.EXPORT_HEADERS, schema.EXPORT_COLUMNS)]
     # Unquoted empty cells are NULL and quoted empty cells are empty strings.
-    reader = spark.read.options(**CSV_OPTIONS).option("nullValue", "\u0000")
+    reader = spark.read.options(**CSV_OPTIONS).option("nullValue", "\u0000").option("enforceSchema", "false")
     if layout == "by_source_file":
-        full = schema.StructType(cells.fields + [schema.StructField("source_file", schema.STR)])
-        df = reader.schema(full).option("basePath", folder).csv(folder)
-        return df.select("source_file", *schema.EXPORT_COLUMNS)
+        df = reader.schema(schema.with_field(cells, "source_file")).option("basePath", folder).csv(folder)
+        return df.select("source_file", *named)
     df = reader.schema(cells).option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").csv(folder)
     root = folder.rstrip("/") + "/"
     path = F.col("_metadata.file_path")
     relative = F.regexp_replace(path, r"^.*?" + _literal_regex(root.split("://")[-1].lstrip("/")), "")
-    return df.select(relative.alias("source_file"), *schema.EXPORT_COLUMNS)
+    return df.select(relative.alias("source_file"), *named)
+
+
+def read_analysis_csvs(spark: SparkSession, files: dict[str, str]) -> tuple[DataFrame, dict[str, list[str]]]:
+    """Stack each show's analysis CSV into rows shaped like the stacked export.
+
+    ``files`` maps a show to its file, or to a folder of parts with one
+    header. Columns are found by header name (``Story_Body``, ``X.1``), in any
+    order. The second result names the shows whose file lacks a column, with
+    what it lacks; none of their rows are used. ``X.1`` and ``Search_Page``
+    may be absent.
+    """
+    reader = spark.read.options(**CSV_OPTIONS).option("nullValue", "NA")
+    stacked, rejected = spark.createDataFrame([], schema.MUNGED_EXPORTS), {}
+    for show, path in files.items():
+        # Without a schema, Spark reads the first row only, for the names.
+        raw = reader.csv(path)
+        table = raw.toDF(*[name.strip().replace(" ", "_").replace(".", "_").lower() for name in raw.columns])
+        absent = [f.name for f in schema.MUNGED_EXPORTS.fields if f.name not in table.columns]
+        missing = [name for name in absent if name not in ("x_1", "search_page", "corpus")]
+        if missing:
+            rejected[show] = missing
+            continue
+        cells = {name: F.lit(None) for name in absent} | {"corpus": F.lit(show)}
+        stacked = stacked.unionByName(
+            table.select(*[cells.get(f.name, F.col(f.name)).try_cast(f.dataType).alias(f.name) for f in schema.MUNGED_EXPORTS.fields])
+        )
+    return stacked, rejected
 
 
 def _literal_regex(text: str) -> str:
@@ -72,13 +100,17 @@ def _literal_regex(text: str) -> str:
 
 
 def write_works_csv(rows: DataFrame, path: str, by: str = "source_file", mode: str = "errorifexists") -> None:
-    """Write export rows as headed CSV, one folder (and file) per value of ``by``.
+    """Write export rows as headed CSV, one folder per value of ``by``.
 
-    By default the path must not exist; pass ``mode`` to choose otherwise.
+    Rows of one value are brought together, and a large value is split over
+    several files by measured size. By default the path must not exist; pass
+    ``mode`` to choose otherwise.
     """
-    out = rows.repartition(by).select(by, *schema.EXPORT_COLUMNS)
+    headed = [F.col(c).alias(header) for header, c in zip(schema.EXPORT_HEADERS, schema.EXPORT_COLUMNS)]
     (
-        out.write.mode(mode)
+        rows.hint("rebalance", by)
+        .select(by, *headed)
+        .write.mode(mode)
         .partitionBy(by)
         .options(**{k: v for k, v in CSV_OPTIONS.items() if k not in ("multiLine", "mode")})
         .csv(path)
@@ -245,15 +277,16 @@ def read_typed_exports(spark: SparkSession, path: str, typed_schema, status: str
 def works_to_export_rows(works: DataFrame) -> DataFrame:
     """The typed works table back as the 23 export cells: list literals, ``N/A`` for missing text.
 
-    Counters are written as plain digits and dates as ``dd MMM yyyy``; the
-    row keeps ``corpus`` so the writer can emit one output per show.
+    Counters are written as plain digits and dates as ``dd MMM yyyy``, or, if
+    the works carry ``shown``, as their listing shows them. The row keeps
+    ``corpus`` so the writer can emit one output per show.
     """
     from storymetrics.functions.lists import format_tag_list
 
     na = lambda c: F.coalesce(c.cast("string"), F.lit("N/A"))
     cells = {
-        "title": F.col("title"),
-        "author": F.col("author"),
+        "title": na(F.col("title")),
+        "author": na(F.col("author")),
         "date_published": na(F.date_format("date_published", "dd MMM yyyy")),
         "commissioned_for": na(F.col("commissioned_for")),
         "summary": na(F.col("summary")),
@@ -262,7 +295,7 @@ def works_to_export_rows(works: DataFrame) -> DataFrame:
         "comments": na(F.col("comments")),
         "language": na(F.col("language")),
         "fandom": format_tag_list(F.col("fandoms")),
-        "rating": F.col("rating"),
+        "rating": na(F.col("rating")),
         "warnings": F.when(F.col("warnings").isNull(), F.lit("N/A")).otherwise(
             format_tag_list(F.array(F.array_join(F.col("warnings"), ", ")))
         ),
@@ -278,6 +311,12 @@ def works_to_export_rows(works: DataFrame) -> DataFrame:
         "collections": na(F.col("collections")),
         "series": na(F.col("series")),
     }
+    if "shown" in works.columns:
+        shown = lambda name, absent: F.coalesce(F.trim(F.col(f"shown.{name}")), F.lit(absent))
+        cells |= {name: shown(name, "0") for name in ("kudos", "comments", "bookmarks", "collections")}
+        cells |= {name: shown(name, "N/A") for name in ("hits", "words", "chapters")}
+        cells["date_published"] = shown("date_text", "N/A")
+        cells["warnings"] = F.when(F.col("shown.warnings").isNotNull(), format_tag_list(F.array("shown.warnings"))).otherwise(F.lit("N/A"))
     return works.select("corpus", *[cells[c].alias(c) for c in schema.EXPORT_COLUMNS])
 
 
