@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 
 from storymetrics.plans import analysis as P
-from storymetrics.plans import crawl as C
 from storymetrics.plans import text as X
 
 
