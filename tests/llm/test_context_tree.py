@@ -9,10 +9,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from storymetrics.llm.context_tree import learn_tree, score_documents
+from storymetrics.llm.context_tree import gram_logs, score_documents
 
 
-def plain_tree(texts, depth, share):
+def plain_tree(texts, depth):
     """Context-tree weighting written out for one byte at a time, with dictionaries."""
     counts = defaultdict(Counter)
     for t in texts:
@@ -20,8 +20,7 @@ def plain_tree(texts, depth, share):
         for p in range(depth, len(s)):
             for k in range(depth + 1):
                 counts[s[p - k : p]][s[p]] += 1
-    total = sum(counts[b""].values())
-    kept = {c for c, n in counts.items() if not c or sum(n.values()) >= share * total}
+    kept = set(counts)
     children = defaultdict(list)
     for c in kept:
         if c:
@@ -77,14 +76,29 @@ def texts():
     return [" ".join(rng.choices(["ab", "abba", "caba", "é"], k=rng.randrange(0, 9))).encode() for _ in range(40)]
 
 
-def test_tree_matches_the_recursion(spark, texts):
-    tree = learn_tree(spark.createDataFrame([(bytearray(t),) for t in texts], "text binary"), depth=2, share=0.03)
-    expected = plain_tree(texts, 2, 0.03)
+@pytest.mark.parametrize("depth", [1, 2, 4])
+def test_scores_match_the_recursion(spark, texts, depth):
+    # Beside the long text, every context of the short ones is rare.
+    train = [*texts, b"x" * 300_000]
+    expected = plain_tree(train, depth)
     some = [*texts[:6], b"", b"zebra", b"abba " * 6]
-    for window in (3, 1024):
-        assert tree.score(some, window) == pytest.approx([expected(t) for t in some], rel=1e-4)
-    assert 10 ** tree.logs.astype(float).sum(axis=1).max() <= 1
-    assert (10 ** tree.logs.astype(float)).sum(axis=1) == pytest.approx(1, abs=1e-4)
+    rows = [(-1, t.decode(), True) for t in train] + [(i, t.decode(), False) for i, t in enumerate(some)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, train boolean")
+    for common in (0, 20, 100_000):
+        got = {r.doc_id: r.score for r in score_documents(docs, depth=depth, common_grams=common).collect()}
+        assert [got[i] for i in range(len(some))] == pytest.approx([expected(t) for t in some], rel=1e-6)
+
+
+def test_next_bytes_share_one_probability(spark):
+    rng = random.Random(3)
+    contexts = [int.from_bytes(rng.choices(b"abc", k=4)) for _ in range(50)]
+    rows = [(c << 8 | b, rng.choice([0, 0, 1, 9]), 1) for c in set(contexts) for b in range(256)]
+    for least in (1, 100_000):
+        logs = gram_logs(spark.createDataFrame(rows, "gram long, n long, seen long"), 4, least).collect()
+        total = Counter()
+        for r in logs:
+            total[r.gram >> 8] += 10**r.log
+        assert len(logs) == len(rows) and list(total.values()) == pytest.approx([1] * len(total))
 
 
 def test_unigram_part_matches_counting(spark, texts):
@@ -95,7 +109,7 @@ def test_unigram_part_matches_counting(spark, texts):
     n, v = sum(seen.values()), len(seen)
     expected = sorted((len(tokens(t)), sum(w in seen for w in tokens(t)), round(sum(math.log10((seen[w] + 1) / (n + v + 1)) for w in tokens(t)), 6)) for _, t, _ in rows)
     for common in (2, 1000):
-        got = score_documents(docs, common=common, depth=3, share=0.01).collect()
+        got = score_documents(docs, common=common, depth=3).collect()
         assert sorted((r.n_tokens, r.n_known, round(r.base_score, 6)) for r in got) == expected
         assert {r.train_tokens for r in got} == {n}
         assert all(r.score < 0 < r.bits_per_byte for r in got)
