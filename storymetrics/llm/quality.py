@@ -34,17 +34,18 @@ def measures(docs: DataFrame, text_column: str = "text") -> DataFrame:
     at least twice in the text; windows are compared by a 64-bit hash.
     """
     plain, names = shielded(without(docs, [c for c in COUNTS if c != text_column]))
-    text = F.col("text_")
+    # Words ignore white space at both ends, lines are compared with theirs.
+    text, whole = F.col("text_"), F.coalesce(names[text_column], F.lit(""))
     words = F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(text, r"[ \t-\r]+"))
     w, h = F.col("words_"), F.col("windows_")
     windows = F.when(F.size(w) < 3, F.array().cast("array<bigint>")).otherwise(
         F.transform(F.sequence(F.lit(0), F.size(w) - 3), lambda i: F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)))
     )
     measured = (
-        plain.withColumn("text_", F.btrim(F.coalesce(names[text_column], F.lit("")), F.lit(SPACE)))
+        plain.withColumn("text_", F.btrim(whole, F.lit(SPACE)))
         .withColumn("words_", words)
         .withColumn("windows_", windows)
-        .withColumn("lines_", F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACE)) != ""))
+        .withColumn("lines_", F.filter(F.split(whole, "\n"), lambda line: F.btrim(line, F.lit(SPACE)) != ""))
     )
     counts = {
         "n_words": F.size(w),

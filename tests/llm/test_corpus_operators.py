@@ -55,6 +55,12 @@ def test_measures_match_counting(docs):
     assert sorted(tuple(r[c] for c in COUNTS) for r in got) == sorted(map(counted, TEXTS))
 
 
+def test_lines_are_compared_with_their_white_space(spark):
+    texts = {"a\r\nb\r\na\r\n": 1, " a\n a": 1, "a\na ": 0}
+    got = measures(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert [r.n_dup_lines for r in got] == list(texts.values())
+
+
 def test_quality_keeps_ordinary_documents_and_columns(spark):
     plain = [" ".join(f"w{(i * 7 + k) % 97}x{k}" for k in range(80)) for i in range(40)]
     noisy = "$$$ ".join(plain[0].split()) + "$$$"
