@@ -1,16 +1,16 @@
 """Tag frequencies and with/without contrasts.
 
 Contrasts never build one flag column per tag or pair works with tags they
-lack: each work contributes one row per distinct tag it holds, those rows are
-aggregated per (show, tag), and the "without" side is the show's total minus
-the "with" side. Cost grows with the tags present, not works times tags.
+lack: each work contributes one row per tag it holds and one that stands for the
+work itself. One aggregate of these rows gives the "with" side of each tag and
+the show's total, and the "without" side is their difference.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storymetrics.functions.aggregates import ratio, rows
@@ -54,75 +54,95 @@ def tag_cloud_terms(freq: DataFrame, min_freq: int = 10, n: int = 30) -> DataFra
     return ranked.select("corpus", "rank", "tag", "n")
 
 
-def tag_contrast(works: DataFrame, tags_col: Column, wanted: DataFrame) -> DataFrame:
-    """Works and mean hits with and without each wanted tag, per show.
+def contrast_counts(works: DataFrame, labels: dict[str, Sequence[str]], frequent: dict[str, int] | None = None) -> DataFrame:
+    """Works and hits with each contrasted tag and in the whole show, from one pass over ``works``.
 
-    ``wanted`` has columns (corpus, tag). A work holds a tag when its list
-    contains it; a NULL list holds nothing. Sides with no works give no row.
+    ``labels`` names the tags to contrast of each kind, ``frequent`` how many of
+    the most frequent ones of a kind to take instead (ties by tag). Each work
+    gives one row for each of its tags and a marker row without a tag, which
+    counts the work itself. A work holds a tag once, however often it is listed.
+    Returns corpus, kind, tag, and works, hit_rows (works with hits) and hits of
+    the tag and, as all_works, all_hit_rows and all_hits, of the show.
     """
-    base = works.select("corpus", "hits", tags_col.alias("_tags"))
-    totals = base.groupBy("corpus").agg(rows().alias("_rows"), F.count("hits").alias("_hit_rows"), F.sum("hits").alias("_hits"))
-    wanted = wanted.select("corpus", "tag").distinct()
-    held = base.select("corpus", "hits", F.explode(F.array_distinct("_tags")).alias("tag")).join(wanted, ["corpus", "tag"], "left_semi")
-    with_side = held.groupBy("corpus", "tag").agg(rows().alias("_w_rows"), F.count("hits").alias("_w_hit_rows"), F.sum("hits").alias("_w_hits"))
-    grid = wanted.join(totals, "corpus").join(with_side, ["corpus", "tag"], "left").fillna(0, ["_w_rows", "_w_hit_rows"])
-    sides = F.array(
-        F.struct(
-            F.lit(True).alias("contains"),
-            F.col("_w_rows").alias("works"),
-            ratio("_w_hits", "_w_hit_rows").alias("hits_per_work"),
-        ),
-        F.struct(
-            F.lit(False).alias("contains"),
-            (F.col("_rows") - F.col("_w_rows")).alias("works"),
-            ratio(F.col("_hits") - F.coalesce(F.col("_w_hits"), F.lit(0)), F.col("_hit_rows") - F.col("_w_hit_rows")).alias("hits_per_work"),
-        ),
+    frequent = frequent or {}
+
+    def entry(kind: str | None, tag: Column, first: Column) -> Column:
+        return F.struct(F.lit(kind).cast("string").alias("kind"), tag.alias("tag"), first.alias("first"))
+
+    def chosen(kind: str, wanted: Sequence[str]) -> Column:
+        return F.transform(F.array_intersect(f"_{kind}", F.array(*map(F.lit, wanted))), lambda t: entry(kind, t, F.lit(True)))
+
+    def all_uses(kind: str) -> Column:
+        uses = F.transform(f"_{kind}", lambda t, i: entry(kind, t, F.array_position(f"_{kind}", t) == i + 1))
+        return F.filter(uses, lambda e: e.tag != "")
+
+    marker = F.array(entry(None, F.lit(None).cast("string"), F.lit(True)))
+    entries = [*(chosen(k, wanted) for k, wanted in labels.items()), *map(all_uses, frequent)]
+    every = F.flatten(F.array(marker, *[F.coalesce(e, F.slice(marker, 1, 0)) for e in entries]))
+    held = works.select("corpus", "hits", *[tag_column(k).alias(f"_{k}") for k in (*labels, *frequent)])
+    rows_ = held.select("corpus", "hits", F.explode(every).alias("e"))
+    once = F.when(F.col("e.first"), F.col("hits"))
+    counts = rows_.groupBy("corpus", F.col("e.kind").alias("kind"), F.col("e.tag").alias("tag")).agg(
+        rows().alias("n"), F.count_if("e.first").alias("works"), F.count(once).alias("hit_rows"), F.sum(once).alias("hits")
     )
-    out = grid.select("corpus", "tag", F.explode(sides).alias("s")).select("corpus", "tag", "s.contains", "s.works", "s.hits_per_work")
-    return out.where(F.col("works") > 0)
-
-
-def fixed_tags(works: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """Every show present in ``works`` paired with each of ``labels``."""
-    return works.select("corpus").distinct().select("corpus", F.explode(F.array(*[F.lit(t) for t in labels])).alias("tag"))
+    # Few rows of each show are left from here on.
+    most = max([1, *map(len, labels.values()), *frequent.values()])
+    few = top_n(counts, [F.col("n").desc(), F.col("tag").asc()], n=most, by=["corpus", "kind"])
+    for kind, n in frequent.items():
+        few = few.where(~F.col("kind").eqNullSafe(kind) | (F.col("rank") <= n))
+    show, measures = Window.partitionBy("corpus"), ["works", "hit_rows", "hits"]
+    few = few.select("*", *[F.max(F.when(F.col("kind").isNull(), F.col(m))).over(show).alias(f"all_{m}") for m in measures])
+    # The marker turns into the labels that no work of the show holds, the other rows stay.
+    none = [F.struct(F.lit(k).alias("kind"), F.lit(t).alias("tag"), *[F.lit(0).cast("long").alias(m) for m in measures]) for k, own in labels.items() for t in own]
+    own = F.array(F.struct("kind", "tag", *measures))
+    spread = F.when(F.col("kind").isNotNull(), own).otherwise(F.array(*none) if none else F.slice(own, 1, 0))
+    every = few.select("corpus", *[f"all_{m}" for m in measures], F.explode(spread).alias("e")).select("corpus", "e.*", *[f"all_{m}" for m in measures])
+    return every.groupBy("corpus", "kind", "tag", *[f"all_{m}" for m in measures]).agg(*[F.sum(m).alias(m) for m in measures])
+
+
+def _mean_hits() -> tuple[Column, Column]:
+    """Mean hits of the works with a tag, and of those without it."""
+    without = ratio(F.col("all_hits") - F.coalesce(F.col("hits"), F.lit(0)), F.col("all_hit_rows") - F.col("hit_rows"))
+    return ratio("hits", "hit_rows"), without
+
+
+def contrast(counts: DataFrame) -> DataFrame:
+    """Works and mean hits with and without each tag of ``contrast_counts``. Sides with no works give no row."""
+    sides = [(True, F.col("works")), (False, F.col("all_works") - F.col("works"))]
+    structs = [F.struct(F.lit(c).alias("contains"), n.alias("works"), hits.alias("hits_per_work")) for (c, n), hits in zip(sides, _mean_hits(), strict=True)]
+    return counts.select("corpus", "tag", F.explode(F.array(*structs)).alias("s")).select("corpus", "tag", "s.*").where(F.col("works") > 0)
 
 
 def warning_contrast(works: DataFrame, labels: Sequence[str] = WARNING_LABELS) -> DataFrame:
-    """``tag_contrast`` over the archive warnings."""
-    return tag_contrast(works, F.col("warnings"), fixed_tags(works, labels))
+    """Works and mean hits with and without each archive warning, per show."""
+    return contrast(contrast_counts(works, {"warnings": labels}))
 
 
 def category_contrast(works: DataFrame, labels: Sequence[str] = CATEGORY_LABELS) -> DataFrame:
-    """``tag_contrast`` over the relationship categories."""
-    return tag_contrast(works, F.col("categories"), fixed_tags(works, labels))
+    """Works and mean hits with and without each relationship category, per show."""
+    return contrast(contrast_counts(works, {"categories": labels}))
 
 
 def relationship_contrast(works: DataFrame, n: int = 4) -> DataFrame:
-    """Contrasts for each show's ``n`` most frequent pairings."""
-    freq = tag_frequency(works, kinds=["relationships"])
-    top = top_n(freq, [F.col("n").desc(), F.col("tag").asc()], n=n, by=["corpus"]).select("corpus", "tag")
-    return tag_contrast(works, tag_column("relationships"), top)
-
-
-def tag_lift(contrasts: dict[str, DataFrame]) -> DataFrame:
-    """Prevalence of each tag and the gap and ratio of mean hits, with against without."""
-    stacked = None
-    for kind, df in contrasts.items():
-        labelled = df.withColumn("kind", F.lit(kind))
-        stacked = labelled if stacked is None else stacked.unionByName(labelled)
-    g = stacked.groupBy("corpus", "kind", "tag").agg(
-        F.coalesce(F.max(F.when(F.col("contains"), F.col("works"))), F.lit(0).cast("long")).alias("with_works"),
-        F.coalesce(F.max(F.when(~F.col("contains"), F.col("works"))), F.lit(0).cast("long")).alias("without_works"),
-        F.max(F.when(F.col("contains"), F.col("hits_per_work"))).alias("_with"),
-        F.max(F.when(~F.col("contains"), F.col("hits_per_work"))).alias("_without"),
-    )
-    return g.select(
+    """Works and mean hits with and without each show's ``n`` most frequent pairings."""
+    return contrast(contrast_counts(works, {}, {"relationships": n}))
+
+
+def tag_lift(works: DataFrame, n: int = 4) -> DataFrame:
+    """Prevalence of each contrasted tag, and the gap and ratio of mean hits with it against without.
+
+    The tags are the archive warnings, the relationship categories and each
+    show's ``n`` most frequent pairings.
+    """
+    counts = contrast_counts(works, {"warnings": WARNING_LABELS, "categories": CATEGORY_LABELS}, {"relationships": n})
+    held, lacking = _mean_hits()
+    return counts.select(
         "corpus",
         "kind",
         "tag",
-        "with_works",
-        "without_works",
-        ratio("with_works", F.col("with_works") + F.col("without_works")).alias("prevalence"),
-        (F.col("_with") - F.col("_without")).alias("hits_gap"),
-        ratio("_with", "_without").alias("hits_ratio"),
+        F.col("works").alias("with_works"),
+        (F.col("all_works") - F.col("works")).alias("without_works"),
+        ratio("works", "all_works").alias("prevalence"),
+        (held - lacking).alias("hits_gap"),
+        ratio(held, lacking).alias("hits_ratio"),
     )

@@ -368,14 +368,7 @@ def relationship_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How common each contrasted tag is and how far its works' mean hits sit from the rest."""
-    works = load_works(spark, data_dir)
-    return T.tag_lift(
-        {
-            "warnings": T.warning_contrast(works),
-            "categories": T.category_contrast(works),
-            "relationships": T.relationship_contrast(works, n=4),
-        }
-    )
+    return T.tag_lift(load_works(spark, data_dir), n=4)
 
 
 # ---- distributions ----

@@ -61,9 +61,6 @@ def popularity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly engagement, cohorts, readability, tag contrasts and distributions over all shows."""
     meta = stored_works(spark, data_dir)
     top = A.top_authors(meta)
-    lift = T.tag_lift(
-        {"warnings": T.warning_contrast(meta), "categories": T.category_contrast(meta), "relationships": T.relationship_contrast(meta)}
-    )
     scored = X.attach_readability(load_works(spark, data_dir))
     readability = X.author_readability(scored).groupBy("corpus").agg(
         F.count(F.lit(1)).alias("authors"), F.avg("mean_grade").alias("mean_grade"), F.avg("mean_score").alias("mean_score")
@@ -75,7 +72,7 @@ def popularity_report(spark: SparkSession, data_dir: str) -> DataFrame:
         melt(A.cohort_rating_mix(meta, top), "cohort_rating_mix", ["grp", "rating"], ["works", "share"], corpus=None),
         melt(A.cohort_means(meta, top), "cohort_means", [], ["all_hits_per_work", "all_words_per_work", "top_hits_per_work", "top_words_per_work"], corpus=None),
         melt(readability, "readability", [], ["authors", "mean_grade", "mean_score"]),
-        melt(lift, "tag_lift", ["kind", "tag"], ["with_works", "without_works", "prevalence", "hits_gap", "hits_ratio"]),
+        melt(T.tag_lift(meta), "tag_lift", ["kind", "tag"], ["with_works", "without_works", "prevalence", "hits_gap", "hits_ratio"]),
         melt(S.box_stats(meta, "hits", ["corpus"], bounds=HITS_PLOT_RANGE, whole_numbers=True), "hits_box", [], ["n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers"]),
         melt(S.correlation(meta), "correlation", ["pair"], ["n", "r"]),
         melt(S.linear_trend(meta), "linear_trend", ["pair"], ["n", "slope", "intercept"]),
@@ -95,15 +92,12 @@ def niche_tag_study(spark: SparkSession, data_dir: str, corpus: str | None = Non
     show = corpus or largest_show(works)
     one = works.where(F.col("corpus") == show)
     tags = read_search_tags(spark, data_dir)
-    lift = T.tag_lift(
-        {"warnings": T.warning_contrast(one), "categories": T.category_contrast(one), "relationships": T.relationship_contrast(one)}
-    )
     parts = [
         melt(E.popularity_by_rating(one), "rating", ["rating"], ["works", "mean_hits", "mean_kudos_per_100_hits"]),
         melt(E.kudos_by_rating(one), "kudos_by_rating", ["rating"], ["works", "mean_kudos"]),
         melt(E.crossover_popularity(one, tags), "crossover", ["crossover"], ["works", "mean_hits", "mean_kudos_per_100_hits"]),
         melt(E.popularity_by_language(one), "language", ["language"], ["works", "mean_hits", "rank"]),
-        melt(lift, "tag_lift", ["kind", "tag"], ["with_works", "without_works", "prevalence", "hits_gap", "hits_ratio"]),
+        melt(T.tag_lift(one), "tag_lift", ["kind", "tag"], ["with_works", "without_works", "prevalence", "hits_gap", "hits_ratio"]),
         melt(E.top_works_rating_mix(one), "top_works_rating_mix", ["grp", "rating"], ["works", "share"]),
         melt(length_bands(one), "length", ["length_band"], ["works", "mean_hits", "mean_kudos_per_100_hits"]),
         melt(S.correlation(one), "correlation", ["pair"], ["n", "r"]),

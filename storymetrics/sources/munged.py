@@ -7,7 +7,8 @@ chapter counts, and key each row by its export index ``x``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storymetrics.functions.cells import clean_cell, parse_iso_date, split_chapters, work_number
@@ -60,19 +61,35 @@ NORMALIZED_COLUMNS = [
 HEAVY_COLUMNS = ["story_body", "collections", "search_page"]
 
 
+def row_address(df: DataFrame) -> Column | None:
+    """A number for where each row is stored, or None if ``df`` isn't read straight from Parquet files.
+
+    It is a 64-bit hash of file and row, so that aggregates of it stay cheap.
+    """
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    try:
+        df.select(place)
+    except AnalysisException:
+        return None
+    return place
+
+
 def drop_copies(df: DataFrame, key: str = "x") -> DataFrame:
     """Keep one row per ``key`` when rows sharing the key are exact copies.
 
-    Only the key is shuffled to find repeated keys; rows whose key is unique
-    (nearly all of them) pass through an anti-join, which adaptive execution
-    runs as a broadcast join when the repeated keys are few, so the wide rows
-    are never shuffled. Only rows with repeated keys are de-duplicated, and
-    partial aggregation collapses even a key holding a large share of rows.
+    Of stored rows only the keys are read first, to find the repeated ones and
+    the address of one row of each. One anti-join then drops the others, so wide
+    rows are read once. It is a broadcast join when the repeated keys measure
+    small, and then no wide row is shuffled. Rows without an address are
+    de-duplicated by their key alone.
     """
-    repeated = df.groupBy(key).agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1).select(key)
-    singles = df.join(repeated, key, "left_anti")
-    copies = df.join(repeated, key, "left_semi").dropDuplicates([key])
-    return singles.unionByName(copies)
+    place = row_address(df)
+    if place is None:
+        return df.dropDuplicates([key])
+    stays = df.select(F.col(key).alias("_key"), place.alias("_stays")).groupBy("_key").agg(F.count(F.lit(1)).alias("_copies"), F.min("_stays").alias("_stays"))
+    stays = stays.where("_copies > 1").drop("_copies")
+    placed = df.withColumn("_place", place)
+    return placed.join(stays, (F.col(key) == F.col("_key")) & (F.col("_place") != F.col("_stays")), "left_anti").drop("_place")
 
 
 def normalize_works(munged: DataFrame, streaming: bool = False) -> DataFrame:

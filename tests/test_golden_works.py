@@ -93,10 +93,9 @@ def test_relationship_frequency_merges_ampersand(works):
     assert freq == {"X/Y": 4, "X/Z": 1, "Y/Z": 1}
 
 
-def test_contrast_counts_each_work_once(spark, works):
+def test_contrast_counts_each_work_once(works):
     one_show = works.withColumn("corpus", F.lit("all"))
-    wanted = spark.createDataFrame([("all", "X/Y")], "corpus string, tag string")
-    got = by_key(T.tag_contrast(one_show, T.tag_column("relationships"), wanted).collect(), "contains")
+    got = by_key(T.relationship_contrast(one_show, n=1).collect(), "contains")
     assert got[(True,)].works == 3 and got[(True,)].hits_per_work == pytest.approx(3133.333333, abs=1e-6)
     assert got[(False,)].works == 5 and got[(False,)].hits_per_work == pytest.approx(462.5)
 

@@ -23,7 +23,19 @@ def test_counting_works_reads_two_columns_of_the_stored_table(spark, sf001):
     df = P.works_per_corpus(spark, sf001)
     assert all("munged_exports" in path for path in df.inputFiles())
     schemas = [line.split("ReadSchema: ")[1] for line in plan_text(df).splitlines() if "ReadSchema: " in line]
-    assert schemas and all(s.startswith(("struct<x:bigint>", "struct<x:bigint,corpus:string>")) for s in schemas)
+    read = [{c.split(":")[0] for c in s.split("struct<")[1].split(">")[0].split(",")} for s in schemas]
+    assert read and all(columns - {"_tmp_metadata_row_index"} <= {"x", "corpus"} for columns in read)
+
+
+def test_wide_columns_are_read_once(spark, sf001):
+    plan = plan_text(P.load_works(spark, sf001))
+    read = [line.split("ReadSchema: ")[1] for line in plan.splitlines() if "ReadSchema: " in line]
+    assert len(read) == 2 and sum(r.startswith("struct<x:bigint,_tmp_metadata_row_index:bigint>") for r in read) == 1
+
+
+@pytest.mark.parametrize("job", [P.warning_contrast, P.relationship_contrast, P.tag_lift])
+def test_contrasts_read_the_works_once(spark, sf001, job):
+    assert plan_text(job(spark, sf001)).count("Scan parquet") == plan_text(P.works_per_corpus(spark, sf001)).count("Scan parquet") == 2
 
 
 def test_readability_needs_no_second_read_of_the_works(spark, sf001):
