@@ -1,8 +1,8 @@
 """Author profiles and cohorts.
 
 The top-author cohort is the first ten percent of authors by hits per work.
-It grows with the archive, so it is never broadcast or collected: ranks come
-from ``number_rows`` and membership tests are joins on the author key.
+It grows with the archive, so it is never collected: ``top_fraction`` ranks it,
+and membership tests are joins on the author key.
 """
 
 from __future__ import annotations
@@ -55,11 +55,6 @@ def repeat_authors(works: DataFrame) -> DataFrame:
     return author_profile(works).where(F.col("n_works") > 1).select("author", "n_works")
 
 
-def top_author_order():
-    """Hits per work descending, ties by author name."""
-    return [F.col("hits_per_work").desc_nulls_last(), F.col("author").asc_nulls_last()]
-
-
 def top_authors(works: DataFrame, percent: int = 10, n: int | None = None, by=()) -> DataFrame:
     """The first ten percent (or ``n``) of authors by hits per work, counting rows as works.
 
@@ -67,7 +62,7 @@ def top_authors(works: DataFrame, percent: int = 10, n: int | None = None, by=()
     """
     by = list(by)
     profile = author_profile(works, count="rows", by=by)
-    top = top_fraction(profile, top_author_order(), percent=percent, n=n, by=by)
+    top = top_fraction(profile, "hits_per_work", [F.col("author").asc_nulls_last()], percent=percent, n=n, by=by)
     return top.select(*by, F.col("rank").cast("int").alias("rank"), "author", "n_works", "hits", "hits_per_work", "total_words", "words_per_work")
 
 

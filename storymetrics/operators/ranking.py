@@ -74,19 +74,31 @@ def number_rows(df: DataFrame, order: Sequence, by: Sequence[str] = (), rank_col
     return spark.read.schema(out.schema).parquet(final)
 
 
-def top_fraction(df: DataFrame, order: Sequence, percent: int = 10, n: int | None = None, by: Sequence[str] = (), rank_col: str = "rank") -> DataFrame:
-    """The first ``k`` rows in ``order``, with ``k = (rows * percent + 99) div 100`` per group, or ``n``."""
-    numbered = number_rows(df, order, by=by, rank_col=rank_col)
+def top_fraction(df: DataFrame, value: str, ties: Sequence, percent: int = 10, n: int | None = None, by: Sequence[str] = (), rank_col: str = "rank") -> DataFrame:
+    """The first ``k`` rows by falling ``value`` (missing ones last), then ``ties``, which must end in a unique key.
+
+    ``k = (rows * percent + 99) div 100`` per group, or ``n``. A mergeable
+    quantile summary gives each group a value that at least ``k`` rows reach and
+    few more. Only those rows are sorted and numbered, never the whole table.
+    """
+    order = [F.col(value).desc_nulls_last(), *_as_cols(ties)]
     if n is not None:
-        return numbered.where(F.col(rank_col) <= n)
-    sizes = numbered.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows")) if by else None
-    if by:
-        sizes = sizes.select(*[F.col(c).alias(f"_s_{c}") for c in by], "_rows")
-        numbered = numbered.join(sizes, [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in by]).drop(*[f"_s_{c}" for c in by])
-        k = _cohort_size(F.col("_rows"), percent)
-        return numbered.where(F.col(rank_col) <= k).drop("_rows")
-    total = numbered.select(F.count(F.lit(1))).scalar()
-    return numbered.where(F.col(rank_col) <= _cohort_size(total, percent))
+        return top_n(df, order, n=n, by=by, rank_col=rank_col)
+    path = work_folder(df.sparkSession, "ranked")
+    df.write.mode("errorifexists").parquet(path)
+    rows = df.sparkSession.read.schema(df.schema).parquet(path)
+    # Missing values rank last, so they count as the least.
+    height = F.coalesce(F.col(value).cast("double"), F.lit(float("-inf")))
+    # The rank of the summary's answer is off by at most one part in ``accuracy``.
+    accuracy = 10_000
+    share = max(0.0, 1 - percent / 100 - 2 / accuracy)
+    keys = list(by) or ["_one"]
+    grouped = rows if by else rows.withColumn("_one", F.lit(0))
+    cuts = grouped.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), F.percentile_approx(height, share, accuracy).alias("_cut"))
+    cuts = cuts.select(*[F.col(c).alias(f"_s_{c}") for c in keys], "_rows", "_cut")
+    near = grouped.join(cuts, [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in keys]).where(height >= F.col("_cut"))
+    numbered = number_rows(near.select(*df.columns, "_rows"), order, by=by, rank_col=rank_col)
+    return numbered.where(F.col(rank_col) <= _cohort_size(F.col("_rows"), percent)).drop("_rows")
 
 
 def _cohort_size(rows: Column, percent: int) -> Column:

@@ -133,8 +133,7 @@ def cohort_grades(spark: SparkSession, data_dir: str, percent: int = 10) -> Data
     by_rows = scored.groupBy("corpus", "author").agg(
         (F.coalesce(F.sum("hits"), F.lit(0)) / F.count(F.lit(1))).alias("hits_per_work")
     )
-    order = [F.col("hits_per_work").desc_nulls_last(), F.col("author").asc_nulls_last()]
-    top = top_fraction(by_rows, order, percent=percent, by=["corpus"]).select("corpus", "author")
+    top = top_fraction(by_rows, "hits_per_work", [F.col("author").asc_nulls_last()], percent=percent, by=["corpus"]).select("corpus", "author")
     top_rows = per_author.join(top, ["corpus", "author"], "left_semi").withColumn("cohort", F.lit("top"))
     return per_author.withColumn("cohort", F.lit("all")).unionByName(top_rows)
 

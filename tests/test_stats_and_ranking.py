@@ -34,9 +34,17 @@ def test_number_rows_matches_window(values):
     assert got == expected
 
 
-def test_top_fraction_sizes(values):
-    got = top_fraction(values, [F.col("v").desc(), F.col("id").asc()], percent=10, by=["g"]).groupBy("g").count().collect()
-    assert {r.g: r["count"] for r in got} == {"big": 60, "mid": 4, "two": 1, "one": 1, "flat": 1}
+def test_top_fraction_matches_a_full_sort(spark, values):
+    # Ties at the cut, and a group of which nearly all values are missing.
+    odd = spark.createDataFrame([("none", i, None if i % 20 else 1.0) for i in range(90)], "g string, id int, v double")
+    rows = [r for r in values.unionByName(odd).collect()]
+    for percent in (1, 10, 95):
+        got = top_fraction(values.unionByName(odd), "v", ["id"], percent=percent, by=["g"]).collect()
+        expected = set()
+        for g in {r.g for r in rows}:
+            own = sorted((r for r in rows if r.g == g), key=lambda r: (r.v is None, -(r.v or 0), r.id))
+            expected |= {(g, r.id, i + 1) for i, r in enumerate(own[: (len(own) * percent + 99) // 100])}
+        assert {(r.g, r.id, r.rank) for r in got} == expected and len(got) == len(expected)
 
 
 def numpy_density(vals, grid):
