@@ -7,7 +7,7 @@ and membership tests are joins on the author key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storymetrics.functions.aggregates import (
@@ -152,3 +152,33 @@ def author_time_correlation(works: DataFrame, repeat: DataFrame, top: DataFrame)
     # One row per author before the cohorts are joined.
     g = dated.groupBy("author").agg(F.when(complete, pearson("day", "hits")).alias("correlation"))
     return mark_cohort(in_cohort(g, repeat), top, "in_top").select("author", "correlation", "in_top")
+
+
+def debut_reception(works: DataFrame, pooled: str = "Anonymous") -> DataFrame:
+    """How works of an author's first day in a show are received, beside those of authors already there.
+
+    Per show, year and debut: works, authors, those of them with a work there in a
+    later year, mean hits and mean kudos per 100 hits. Undated works and those of
+    the ``pooled`` author are left out. An author's works are summed by day first,
+    so even a very prolific one is a few thousand small rows.
+    """
+    rate = kudos_rate("kudos", "hits")
+    dated = works.where(F.col("date_published").isNotNull() & (F.col("author") != pooled))
+    days = dated.groupBy("corpus", "author", "date_published").agg(
+        rows().alias("works"), F.sum("hits").alias("hits"), F.count("hits").alias("hit_rows"), F.sum(rate).alias("rates"), F.count(rate).alias("rate_rows")
+    )
+    own = Window.partitionBy("corpus", "author")
+    placed = days.select(
+        "*",
+        F.year("date_published").alias("year"),
+        (F.col("date_published") == F.min("date_published").over(own)).alias("debut"),
+        F.year(F.max("date_published").over(own)).alias("last_year"),
+    )
+    sums = ["works", "hits", "hit_rows", "rates", "rate_rows"]
+    per_author = placed.groupBy("corpus", "author", "year", "debut", "last_year").agg(*[F.sum(c).alias(c) for c in sums])
+    g = per_author.groupBy("corpus", "year", "debut").agg(
+        rows().alias("authors"), F.count_if(F.col("last_year") > F.col("year")).alias("returning_authors"), *[F.sum(c).alias(c) for c in sums]
+    )
+    return g.select(
+        "corpus", "year", "debut", "works", "authors", "returning_authors", ratio("hits", "hit_rows").alias("mean_hits"), ratio("rates", "rate_rows").alias("mean_kudos_per_100_hits")
+    )

@@ -6,7 +6,7 @@ or language holding most of the rows still shuffles one row per partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storymetrics.functions.aggregates import distinct_with_null, ratio, rows, skipping_sum
@@ -157,20 +157,22 @@ def top_works_rating_mix(works: DataFrame, n: int = 100) -> DataFrame:
     return mixed.select("corpus", "grp", "rating", "works", "share")
 
 
+# One flag per category and per archive warning: name, works column, tag.
+TAG_FLAGS = [
+    *zip(["cat_ff", "cat_fm", "cat_mm", "cat_gen", "cat_multi", "cat_other"], ["categories"] * 6, CATEGORY_LABELS, strict=True),
+    *zip(["warn_none", "warn_choose_not", "warn_violence", "warn_death", "warn_noncon", "warn_underage"], ["warnings"] * 6, WARNING_LABELS, strict=True),
+]
+
+
+def flag_columns() -> list[Column]:
+    """The tag flags and the crossover flag, over works with ``home_fandom``."""
+    has = [F.coalesce(F.array_contains(F.col(column), F.lit(tag)), F.lit(False)).alias(name) for name, column, tag in TAG_FLAGS]
+    return [*has, crossover_flag().alias("crossover")]
+
+
 def work_flags(works: DataFrame, search_tags: DataFrame) -> DataFrame:
     """One boolean per category and per archive warning, and the crossover flag."""
-    flagged = with_home_fandom(works, search_tags)
-    has = lambda col, tag: F.coalesce(F.array_contains(F.col(col), F.lit(tag)), F.lit(False))
-    cat_names = ["cat_ff", "cat_fm", "cat_mm", "cat_gen", "cat_multi", "cat_other"]
-    warn_names = ["warn_none", "warn_choose_not", "warn_violence", "warn_death", "warn_noncon", "warn_underage"]
-    return flagged.select(
-        "x",
-        "corpus",
-        "work_id",
-        *[has("categories", t).alias(n) for n, t in zip(cat_names, CATEGORY_LABELS)],
-        *[has("warnings", t).alias(n) for n, t in zip(warn_names, WARNING_LABELS)],
-        crossover_flag().alias("crossover"),
-    )
+    return with_home_fandom(works, search_tags).select("x", "corpus", "work_id", *flag_columns())
 
 
 def positive(*cols):

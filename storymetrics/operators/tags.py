@@ -146,3 +146,38 @@ def tag_lift(works: DataFrame, n: int = 4) -> DataFrame:
         (held - lacking).alias("hits_gap"),
         ratio(held, lacking).alias("hits_ratio"),
     )
+
+
+def tag_pairs(works: DataFrame, min_works: int = 10) -> DataFrame:
+    """Pairs of free tags that at least ``min_works`` works of a show have together.
+
+    lift compares that number with the one expected by chance, mean_hits_both and
+    mean_hits_one the works with both tags and with exactly one. A pair can't be
+    more frequent than its tags, so rare tags are dropped before works are
+    expanded into pairs.
+    """
+    tags = F.filter(F.array_distinct("other_tags"), lambda t: t != "")
+    held = works.select("x", "corpus", "hits", F.explode(tags).alias("tag"))
+    measures = [rows().alias("works"), F.count("hits").alias("hit_rows"), F.coalesce(F.sum("hits"), F.lit(0)).alias("hits")]
+    frequent = held.groupBy("corpus", "tag").agg(*measures).where(F.col("works") >= min_works)
+    kept = held.join(frequent.select("corpus", "tag"), ["corpus", "tag"], "left_semi")
+    lists = kept.groupBy("x", "corpus", "hits").agg(F.sort_array(F.collect_list("tag")).alias("tags")).where(F.size("tags") > 1)
+    first = lists.select("corpus", "hits", "tags", F.posexplode("tags").alias("i", "tag_a"))
+    pairs = first.select("corpus", "hits", "tag_a", F.explode(F.slice("tags", F.col("i") + 2, F.size("tags"))).alias("tag_b"))
+    both = pairs.groupBy("corpus", "tag_a", "tag_b").agg(*measures).where(F.col("works") >= min_works)
+
+    def alone(side: str) -> DataFrame:
+        return frequent.select("corpus", F.col("tag").alias(f"tag_{side}"), *[F.col(m).alias(f"{m}_{side}") for m in ("works", "hit_rows", "hits")])
+
+    joined = both.join(alone("a"), ["corpus", "tag_a"]).join(alone("b"), ["corpus", "tag_b"])
+    joined = joined.join(works.groupBy("corpus").agg(rows().alias("all_works")), "corpus")
+    one = {m: F.col(f"{m}_a") + F.col(f"{m}_b") - 2 * F.col(m) for m in ("hits", "hit_rows")}
+    return joined.select(
+        "corpus",
+        "tag_a",
+        "tag_b",
+        "works",
+        (F.col("works").cast("double") * F.col("all_works") / (F.col("works_a").cast("double") * F.col("works_b"))).alias("lift"),
+        ratio("hits", "hit_rows").alias("mean_hits_both"),
+        ratio(one["hits"], one["hit_rows"]).alias("mean_hits_one"),
+    )
