@@ -2,8 +2,9 @@
 
 Each document is measured with built-in functions only. Quantile sketches of
 the measures, one per language and source, replace fixed cut-offs: a document
-is rejected when a measure lies far outside the middle half of its own group.
-The sketches merge, so a thin group uses the merged sketch of its language.
+is rejected when a measure lies far outside what most of its own group has. The
+sketches merge, and the fewer documents a group has, the more its limits lean on
+the merged sketch of its language.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ SPACE = " \t\n\x0b\f\r"
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 
-#: The rates with adaptive limits. A value is never far from its group's quartiles when it is nearer than this.
-MARGINS = {"symbols_per_word": 0.15, "duplicate_line_share": 0.4, "repeated_word_share": 0.4, "word_length": 2.0}
+#: The rates with adaptive limits: how many spreads beyond its outer quantile a value is accepted, and how far if the spread is zero.
+REACH = {"symbols_per_word": (3.0, 0.15), "duplicate_line_share": (60.0, 0.4), "repeated_word_share": (60.0, 0.4), "word_length": (6.0, 2.0)}
 
 #: The value each rate may fall below without harm: only words can be too short as well as too long.
 TWO_SIDED = ("word_length",)
@@ -82,28 +83,39 @@ def rates() -> dict[str, Column]:
     }
 
 
-def limits(measured: DataFrame, by: tuple[str, str], least_group: int = 200, spread: float = 3.0, accuracy: int = 4096) -> DataFrame:
+def base_failed(least_words: int, most_repeated: int) -> Column:
+    """Fewer than ``least_words`` words, or more than ``most_repeated`` percent of them in repeated windows."""
+    return (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
+
+
+def limits(measured: DataFrame, by: tuple[str, str], outer: float = 0.85, lean: int = 200, accuracy: int = 4096) -> DataFrame:
     """The lowest and highest accepted value of each rate for each pair of ``by`` (language, source).
 
-    The limits lie ``spread`` interquartile ranges outside the quartiles, and
-    at least the MARGINS. Groups with fewer than ``least_group`` documents take
-    the limits from the merged sketch of all sources of their language.
+    ``outer`` and its counterpart are the quantiles between which most values
+    lie. Their distance from the median is the spread, and the limits lie REACH
+    spreads outside. A group's quantiles count with the weight of its documents,
+    and those of all sources of its language with the weight of ``lean`` documents.
     """
     lang, source = by
-    # A text without words still counts as a document of its group, and its missing rates are left out of the sketches.
-    sketches = measured.groupBy(lang, source).agg(F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(v, accuracy).alias(k) for k, v in rates().items()])
+    sketches = measured.groupBy(lang, source).agg(*[F.kll_sketch_agg_double(v, accuracy).alias(k) for k, v in rates().items()])
     sketches = stored(sketches, "quality-sketches")
-    merged = sketches.groupBy(F.col(lang).alias("of_lang")).agg(*[F.kll_merge_agg_double(k, accuracy).alias(f"all_{k}") for k in MARGINS])
+    merged = sketches.groupBy(F.col(lang).alias("of_lang")).agg(*[F.kll_merge_agg_double(k, accuracy).alias(f"all_{k}") for k in REACH])
     both = sketches.join(merged, F.col(lang).eqNullSafe(F.col("of_lang")))
 
     def bounds(name: str) -> list[Column]:
-        sketch = F.when(F.col("n") < least_group, F.col(f"all_{name}")).otherwise(F.col(name))
-        quartile = [F.when(F.kll_sketch_get_n_double(sketch) > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(q))) for q in (0.25, 0.75)]
-        away = F.greatest(spread * (quartile[1] - quartile[0]), F.lit(MARGINS[name]))
-        low = quartile[0] - away if name in TWO_SIDED else F.lit(None).cast("double")
-        return [low.alias(f"low_{name}"), (quartile[1] + away).alias(f"high_{name}")]
+        n = F.kll_sketch_get_n_double(name)
+        own = n / (n + lean)
+
+        def blended(q: float) -> Column:
+            group, whole = (F.when(F.kll_sketch_get_n_double(s) > 0, F.kll_sketch_get_quantile_double(s, F.lit(q))) for s in (name, f"all_{name}"))
+            return F.coalesce(own * group + (1 - own) * whole, whole)
+
+        reach, least = REACH[name]
+        low, middle, high = blended(1 - outer), blended(0.5), blended(outer)
+        up, down = (F.when(spread > 0, reach * spread).otherwise(least) for spread in (high - middle, middle - low))
+        return [(low - down if name in TWO_SIDED else F.lit(None).cast("double")).alias(f"low_{name}"), (high + up).alias(f"high_{name}")]
 
-    return both.select(F.col(lang).alias("of_lang"), F.col(source).alias("of_source"), *[b for name in MARGINS for b in bounds(name)])
+    return both.select(F.col(lang).alias("of_lang"), F.col(source).alias("of_source"), *[b for name in REACH for b in bounds(name)])
 
 
 def judge(measured: DataFrame, by: tuple[str, str] = ("lang", "source"), least_words: int = 50, most_repeated: int = 50) -> DataFrame:
@@ -112,15 +124,16 @@ def judge(measured: DataFrame, by: tuple[str, str] = ("lang", "source"), least_w
     base_failed: fewer than ``least_words`` words, or more than
     ``most_repeated`` percent of them in repeated windows. kept: not
     base_failed, and every rate within the limits of the document's language
-    and source. A missing language or source is a group of its own.
+    and source, which follow from the documents that are not base_failed. A
+    missing language or source is a group of its own.
     """
+    failed = base_failed(least_words, most_repeated)
     # One row for each language and source; adaptive execution broadcasts it only when it measures small.
-    bounds = stored(limits(measured, by), "quality-limits")
+    bounds = stored(limits(measured.where(~failed), by), "quality-limits")
     joined = measured.join(bounds, F.col(by[0]).eqNullSafe(F.col("of_lang")) & F.col(by[1]).eqNullSafe(F.col("of_source")), "left")
     far = F.lit(False)
     for name, value in rates().items():
         far = far | F.coalesce((value > F.col(f"high_{name}")) | (value < F.col(f"low_{name}")), value > F.col(f"high_{name}"), F.lit(False))
-    failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     return joined.select(*measured.columns, failed.alias("base_failed"), (~failed & ~far).alias("kept"))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -17,7 +18,7 @@ from storymetrics.llm.licenses import scan_licenses
 from storymetrics.llm.main_text import MARKED, join_main, labelled_pages, main_text, read_blocks, train_field
 from storymetrics.llm.packing import best_fit, pack_pieces, tokenize_pieces
 from storymetrics.llm.pieces import Normalizer, encode_documents
-from storymetrics.llm.quality import COUNTS, keep_quality, measures
+from storymetrics.llm.quality import COUNTS, REACH, judge, keep_quality, limits, measures, rates
 from storymetrics.llm.toxicity import Lexicon, density, drop_toxic, learn_lexicon, toxicity
 
 # Invented texts with missing, empty and very long ones, repeated rows, and white space and signs of all kinds.
@@ -71,6 +72,31 @@ def test_quality_keeps_ordinary_documents_and_columns(spark):
     assert keep_quality(docs.limit(0)).count() == 0
 
 
+def test_limits_follow_each_group(spark):
+    draw = random.Random(4)
+    groups = [("en", "a", 300), ("en", "b", 40), ("en", None, 1), ("de", "a", 150)]
+    rows = [(lang, source, 100, draw.randint(300, 700), draw.choice([0, 0, i % 9]), 10, 0, draw.randint(0, 9)) for lang, source, n in groups for i in range(n)]
+    measured = spark.createDataFrame(rows, "lang string, source string, n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long, n_repeat_words long")
+    table = measured.select("lang", "source", *[v.alias(k) for k, v in rates().items()]).toPandas()
+    got = {(r.of_lang, r.of_source): r for r in limits(measured, ("lang", "source")).collect()}
+    for lang, source, n in groups:
+        whole = table[table.lang == lang]
+        own = whole[whole.source.isna() if source is None else whole.source == source]
+        for name, (reach, least) in REACH.items():
+            low, middle, high = (
+                sum(w * np.quantile(t[name], q, method="inverted_cdf") for w, t in ((n / (n + 200), own), (200 / (n + 200), whole))) for q in (0.15, 0.5, 0.85)
+            )
+            up, down = (reach * s if s > 1e-12 else least for s in (high - middle, middle - low))
+            # A sketch of so few values is exact up to one place.
+            assert got[lang, source][f"high_{name}"] == pytest.approx(high + up, rel=0.03), name
+            assert name != "word_length" or got[lang, source][f"low_{name}"] == pytest.approx(low - down, rel=0.03, abs=0.3)
+    verdicts = judge(measured).collect()
+    for r in verdicts:
+        mine = got[r.lang, r.source]
+        values = {"symbols_per_word": r.n_symbols / 100, "duplicate_line_share": 0.0, "repeated_word_share": r.n_repeat_words / 100, "word_length": r.word_chars / 100}
+        assert r.kept == (all(v <= mine[f"high_{k}"] for k, v in values.items()) and values["word_length"] >= mine.low_word_length)
+
+
 def test_curve_visits_neighbours(spark):
     for n, bits in ((2, 3), (3, 2)):
         cells = spark.createDataFrame([(list(c),) for c in itertools.product(range(1 << bits), repeat=n)], "c array<int>")
@@ -143,15 +169,19 @@ def test_packing_loses_no_token(docs):
     assert max(ends.values()) <= 500 and len(ends) == -(-sum(ends.values()) // 500)
 
 
-def test_word_ids_equal_those_of_whole_texts():
-    from storymetrics.llm.packing import WordIds
+def test_ids_equal_those_of_the_library():
+    from storymetrics.llm.packing import TokenIds
 
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
-        encode = WordIds(file.read())
-    # Made-up texts holding the separator and the end mark themselves.
-    texts = ["", "plain words, it's 42", "a\0b \0 c", "\0", "#\0 d", "x <|endoftext|> y<|endoftext|>z", "e \u0301a caf\u00e9"]
-    expected = [np.array(encode.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
-    assert list(encode([t.encode() for t in texts])) == expected
+        encode = TokenIds(file.read())
+    encode.runs.most = encode.words.most = 500
+    # Made-up texts of control characters, signs, other alphabets, combining accents and the tokenizer's own marks.
+    texts = ["", "plain words, IT'S 42", "a\0b \x1c c", "x <|endoftext|> y<|endoftext|>z", "e \u0301a caf\u00e9", "ΑΣ Σ \u2003 日本", "'RE'", "'s't"]
+    draw = random.Random(1)
+    signs = [chr(c) for c in [*range(0x180), *range(0x2000, 0x2070), 0x20AC]] + list("'" * 4 + "stremldvSTRE   ") * 15
+    texts += ["".join(draw.choices(signs, k=draw.randrange(1, 12))) for _ in range(5000)]
+    for t in texts:
+        assert encode(t) == np.array(encode.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes(), t
 
 
 def test_best_fit_respects_every_capacity():
