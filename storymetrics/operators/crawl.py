@@ -140,9 +140,11 @@ def work_components(classified: DataFrame) -> dict[str, DataFrame]:
     entries = listing_entries(classified).where(F.col("work_id").isNotNull())
     entry_cols = [c for c in entries.columns if c not in ("corpus", "work_id", "page_id", "fetched_at")]
     work_pages = classified.where(F.col("kind") == "work").withColumn("work_id", work_number(F.col("url")))
+    # A page that the parser gave up on has no tags and no body to offer.
+    work_pages = work_pages.withColumn("page_class", F.when((F.col("page_class") == "ok") & F.col("parse_error").isNotNull(), "parse_error").otherwise(F.col("page_class")))
     ok_work = work_pages.where(F.col("page_class") == "ok")
     work_fields = F.struct("characters", "categories", "fandoms", "relationships", "other_tags", F.col("body").alias("work_body"), "full_link")
-    full_pages = classified.where((F.col("kind") == "full") & (F.col("page_class") == "ok")).withColumn("work_id", work_number(F.col("url")))
+    full_pages = classified.where((F.col("kind") == "full") & (F.col("page_class") == "ok") & F.col("parse_error").isNull()).withColumn("work_id", work_number(F.col("url")))
     return {
         "entry": _latest(entries, ["corpus", "work_id"], F.struct(*entry_cols), "entry", [*ORDER, "position"]),
         "last_class": _latest(work_pages, ["work_id"], F.col("page_class"), "last_class"),

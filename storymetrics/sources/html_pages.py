@@ -12,6 +12,7 @@ carries an error string instead of failing the job.
 
 from __future__ import annotations
 
+import re
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -95,9 +96,17 @@ class _TreeBuilder(HTMLParser):
         return end + 1 if end >= 0 else -1
 
 
+def short_references(html: str) -> str:
+    """``html`` with its decimal character references cut to eight digits, which no character has.
+
+    Python refuses to read numbers of several thousand digits. Leading zeros go first, so no meaning changes.
+    """
+    return re.sub("&#0*([0-9]{1,8})[0-9]*", r"&#\1", html)
+
+
 def parse_tree(html: str) -> Node:
     builder = _TreeBuilder()
-    builder.feed(html or "")
+    builder.feed(short_references(html or ""))
     builder.close()
     return builder.root
 

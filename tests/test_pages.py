@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from storymetrics.operators import crawl as C
 from storymetrics.schema import ARCHIVE_PAGES
@@ -158,3 +159,16 @@ def test_markup_that_no_parser_knows_loses_nothing():
         whole, damaged = parse_page(1, kind, page), parse_page(1, kind, f"<![foo[x]]>{page}")
         assert damaged["parse_error"] is None
         assert damaged == whole
+
+
+def test_endless_references_lose_no_work(spark):
+    # A made-up reference with more digits than Python reads as a number.
+    odd = LISTING.replace("Baby Steps", "Baby &#" + "1" * 5000 + "; Steps &#0000065;")
+    entries = parse_page(1, "listing", odd)["entries"]
+    assert [e["title"] for e in entries] == ["Baby � Steps A", "No Hits Here", "Lullaby"]
+
+
+def test_unreadable_work_pages_are_rejected(classified):
+    broken = F.when(F.col("page_id") == 2, F.lit("made-up error")).alias("parse_error")
+    assembled = C.assemble_works(classified.select(*[c for c in classified.columns if c != "parse_error"], broken))
+    assert {r.work_id: r.error for r in assembled.collect()} == {101: "parse_error", 102: "missing_hits", 103: None}
