@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from storymetrics.llm.tables import read_corpus
+from storymetrics.sources.html_pages import short_references
 
 ATTRIBUTES = r"""(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+"""
 
@@ -41,25 +43,59 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 SIBLINGS = frozenset("li dt dd tr td th option p".split())
 
 
+class Place:
+    """An open element, by the features that no element around it has."""
+
+    __slots__ = ("features", "around", "score")
+
+    def __init__(self, features: tuple[str, ...], around: Place | None):
+        self.features, self.around, self.score = features, around, None
+
+    def __iter__(self) -> Iterator[str]:
+        """The features of the element and of all around it, each once."""
+        place = self
+        while place:
+            yield from place.features
+            place = place.around
+
+    def weight(self, weights: dict[str, float]) -> float:
+        """The summed weights of all its features. Every element is added up once, always with the same weights."""
+        way, place = [], self
+        while place and place.score is None:
+            way.append(place)
+            place = place.around
+        total = place.score if place else 0.0
+        for place in reversed(way):
+            total += sum(weights.get(f, 0.0) for f in place.features)
+            place.score = total
+        return total
+
+
 @dataclass(frozen=True)
 class Block:
-    """One leaf block: the features of its ancestors, its text, and the share of the text inside links."""
+    """One leaf block: the element around it, its text, and the share of the text inside links."""
 
-    path: tuple[str, ...]
+    place: Place
     text: str
     links: float
 
 
 def read_blocks(html: str) -> list[Block]:
     """The text blocks of a page in order, references decoded and white space turned into single spaces."""
-    blocks, stack, parts = [], [], []
+    html = short_references(html)
+    blocks, parts = [], []
+    root = Place((), None)
+    # Open elements with their tags, where each tag is open, and which features are in force.
+    stack: list[tuple[str, Place]] = []
+    opened: dict[str, list[int]] = defaultdict(list)
+    active: set[str] = set()
     linked, link = 0, False
 
     def flush() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            blocks.append(Block(tuple(f for _, own in stack for f in own), text, min(1.0, linked / len(text))))
+            blocks.append(Block(stack[-1][1] if stack else root, text, min(1.0, linked / len(text))))
         parts.clear()
         linked = 0
 
@@ -68,6 +104,13 @@ def read_blocks(html: str) -> list[Block]:
         parts.append(text)
         linked += len(text) * link
 
+    def close(depth: int) -> None:
+        """Close all elements from ``depth`` on."""
+        while len(stack) > depth:
+            tag, place = stack.pop()
+            opened[tag].pop()
+            active.difference_update(place.features)
+
     at = 0
     for found in MARKUP.finditer(html):
         put(html[at : found.start()])
@@ -85,15 +128,17 @@ def read_blocks(html: str) -> list[Block]:
         flush()
         if tag in VOID:
             continue
-        names = [name for name, _ in stack]
         if closing:
-            if tag in names:
-                del stack[len(names) - 1 - names[::-1].index(tag) :]
+            if opened[tag]:
+                close(opened[tag][-1])
             continue
-        if names and (names[-1] == "p" or names[-1] == tag and tag in SIBLINGS):
-            stack.pop()
+        if stack and (stack[-1][0] == "p" or stack[-1][0] == tag and tag in SIBLINGS):
+            close(len(stack) - 1)
         words = {w for m in NAMES.finditer(attributes) for w in re.split("[^a-z]+", (m[1] or m[2] or m[3] or "").lower()) if w}
-        stack.append((tag, (f"tag {tag}", *(f"name {w}" for w in sorted(words)))))
+        own = tuple(f for f in (f"tag {tag}", *(f"name {w}" for w in sorted(words))) if f not in active)
+        active.update(own)
+        opened[tag].append(len(stack))
+        stack.append((tag, Place(own, stack[-1][1] if stack else root)))
     put(html[at:])
     flush()
     return blocks
@@ -117,13 +162,9 @@ class Field:
 
     def label(self, blocks: list[Block]) -> list[bool]:
         """The most probable labelling, by Viterbi's algorithm."""
-        weight = lambda features: sum(self.weights.get(f, 0.0) for f in features)
-        known: dict[tuple[str, ...], float] = {}
         best, back = (0.0, 0.0), []
         for i, block in enumerate(blocks):
-            if block.path not in known:
-                known[block.path] = weight(set(block.path))
-            score = known[block.path] + weight(text_features(block)) + self.weights.get("", 0.0)
+            score = block.place.weight(self.weights) + sum(self.weights.get(f, 0.0) for f in (*text_features(block), ""))
             if i:
                 from_rest = [best[0] + self.change[0][k] for k in (0, 1)]
                 from_main = [best[1] + self.change[1][k] for k in (0, 1)]
@@ -140,7 +181,7 @@ class Field:
 def train_field(pages: list[tuple[list[Block], list[bool]]], steps: int = 300, rate: float = 0.1, ridge: float = 0.002) -> Field:
     """Fit the field to labelled pages: Adam's method on the log likelihood, all pages at once."""
     pages = [p for p in pages if p[0]]
-    features = [[[*set(b.path), *text_features(b), ""] for b in blocks] for blocks, _ in pages]
+    features = [[[*b.place, *text_features(b), ""] for b in blocks] for blocks, _ in pages]
     names = {f: i for i, f in enumerate(sorted({f for page in features for b in page for f in b}))}
     n, longest = len(pages), max((len(p) for p in features), default=0)
     x = np.zeros((n, longest, len(names)), np.float32)
@@ -228,7 +269,7 @@ def labelled_pages(texts: list[str], count: int = 400, seed: int = 11) -> list[t
         layout = re.sub(r"\((\w+)\|(\w+)\)", element, LAYOUTS[i % len(LAYOUTS)])
         html = re.sub(r"(?<=>)[-+#](?=<)", lambda m: fill[m[0]](), layout)
         blocks = read_blocks(html)
-        pages.append(([Block(b.path, b.text.replace(MARKED, ""), b.links) for b in blocks], [MARKED in b.text for b in blocks]))
+        pages.append(([Block(b.place, b.text.replace(MARKED, ""), b.links) for b in blocks], [MARKED in b.text for b in blocks]))
     return pages
 
 
