@@ -9,6 +9,10 @@ same two shares and count together.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from urllib.parse import quote
+
+import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,9 +20,8 @@ from pyspark.sql import functions as F
 from storymetrics.llm.tables import read_corpus, stored
 from storymetrics.session import work_folder
 
-# Everything that is neither an ASCII letter nor beyond ASCII parts terms.
-BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+# ASCII letters in lower case and all bytes beyond ASCII form terms, a space stands for any other byte.
+TERM_BYTES = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in bytes(range(256)).lower())
 WHOLE = 1_000_000_000
 
 
@@ -32,23 +35,43 @@ def gap(p: Column, q: Column) -> Column:
     return F.call_function("div", (p - q) * (p - q), p + q)
 
 
+def labelled_terms(lang: bytes | None, text: bytes | None) -> bytes:
+    """The terms of a text, parted by spaces, each as ``language/term`` with the language percent-encoded."""
+    label = quote(lang or b"", safe="").encode() + b"/"
+    return b" ".join([label + t for t in (text or b"").translate(TERM_BYTES).split()])
+
+
+def with_tokens(docs: DataFrame) -> DataFrame:
+    """lang, source and the labelled terms of ``docs`` (lang, source, text)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for first in range(0, whole.num_rows, 500):
+                batch = whole.slice(first, 500)
+                langs, texts = (batch.column(i).cast(pa.binary()).to_pylist() for i in (0, 2))
+                found = pa.array(map(labelled_terms, langs, texts), pa.binary()).cast(pa.string())
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), found], names=["lang", "source", "terms"])
+
+    labelled = docs.select("lang", "source", "text").mapInArrow(run, "lang string, source string, terms string")
+    return labelled.select("lang", "source", F.when(F.col("terms") == "", F.array().cast("array<string>")).otherwise(F.split("terms", " ")).alias("tokens"))
+
+
 def count_vectors(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
     """The sparse count vector of each of ``docs`` (lang, source, text), and the kept terms (lang, index, term).
 
     Each term carries its language, so one model holds a vocabulary for each
     language: the terms that at least ``min_docs`` of its documents use.
     """
-    terms = F.filter(F.split(F.translate("text", UPPER, LOWER), BETWEEN_TERMS), lambda t: t != "")
-    tokens = docs.select("lang", "source", F.transform(terms, lambda t: F.concat("lang", F.lit("\0"), t)).alias("tokens"))
+    tokens = with_tokens(docs)
     # The model can't be empty, so an empty term is always in it.
-    filler = docs.sparkSession.range(min_docs).select(F.array(F.lit("\0")).alias("tokens"))
+    filler = docs.sparkSession.range(min_docs).select(F.array(F.lit("/")).alias("tokens"))
     counter = CountVectorizer(inputCol="tokens", outputCol="counts", minDF=float(min_docs), vocabSize=2**31 - 1)
     model = counter.fit(tokens.select("tokens").unionByName(filler))
     path = work_folder(docs.sparkSession, "vocabulary")
     model.save(path)
     entries = docs.sparkSession.read.parquet(f"{path}/data").select(F.posexplode("vocabulary").alias("index", "entry"))
-    term = F.substring_index("entry", "\0", -1)
-    kept = entries.select(F.left("entry", F.length("entry") - F.length(term) - 1).alias("lang"), "index", term.alias("term"))
+    parts = F.split("entry", "/")
+    kept = entries.select(F.url_decode(parts[0]).alias("lang"), "index", parts[1].alias("term"))
     return model.transform(tokens).select("lang", "source", "counts"), kept.where("term <> ''")
 
 

@@ -40,7 +40,7 @@ def test_matches_counting(spark):
     words = ["The", "the", "É", "é", "ß1x", "a-b", "KelvinK", "x" * 300] + [f"{a}{b}" for a in "abcdefgh" for b in "ijklmn"]
     rows = []
     for i in range(150):
-        lang = ["en", "en", "en", "de", None, "x\0y"][i % 6]
+        lang = ["en", "en", "en", "de", None, "x\0 y/+é%2F"][i % 6]
         own = words[i % 5 * 3 :] if i % 7 else []
         rows.append((" ".join(draw.choices(own, k=draw.randrange(60))) if own else None, lang, draw.choice(["a", "b", "É", None, "z"])))
     rows += [("the " * 50_000, "en", "b"), ("", "en", "silent"), ("rare words only", "fr", "a"), ("more", "fr", "b")]
