@@ -11,8 +11,9 @@ price is one partly filled sequence for each task.
 from __future__ import annotations
 
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -25,49 +26,72 @@ from storymetrics.llm.tables import read_corpus, stored
 PIECES = "piece int, start long, length long, ids_crc32 long"
 
 
-class WordIds:
-    """Token ids of words as little-endian bytes, from a tokenizer that never joins text across white space.
+#: Texts that the tokenizer changes in nothing but case: Latin letters, and signs without another normal form.
+PLAIN = re.compile("[\0-\x1b -\u017f\u2010-\u2027\u2030-\u205e\u20ac]*")
+LETTER, DIGIT, BLANK = "a-z\xaa\xb5\xba\xdf-\xf6\xf8-\u017f", "0-9\xb2\xb3\xb9\xbc-\xbe", "\t-\r \x85\xa0"
+#: The runs that the tokenizer encodes one by one, for lower-case text of PLAIN characters.
+RUNS = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTER}]+|[{DIGIT}]|[^{BLANK}{LETTER}{DIGIT}]+")
 
-    New words are encoded together, with a NUL between them, which is one
-    token of its own. ``most`` bounds the words remembered, not those encoded.
+
+class Remembered(dict):
+    """Results of ``find``, in two generations of about ``most``.
+
+    A key that is used moves to the younger one, so common keys stay and rare
+    ones are forgotten.
+    """
+
+    def __init__(self, find: Callable[[str], bytes], most: int = 400_000):
+        self.find, self.most, self.older = find, most, {}
+
+    def __missing__(self, key: str) -> bytes:
+        found = self.older.get(key)
+        self[key] = found = self.find(key) if found is None else found
+        return found
+
+    def age(self) -> None:
+        if len(self) > self.most:
+            self.older = dict(self)
+            self.clear()
+
+
+class TokenIds:
+    """Token ids of whole texts as little-endian bytes, as the tokenizer gives them.
+
+    Words are looked up in lower case. A new word is cut into its runs of
+    letters and of signs, and only a new run goes through the tokenizer's model.
     """
 
-    def __init__(self, tokenizer: str, most: int = 800_000):
+    def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.most, self.known = Tokenizer.from_str(tokenizer), most, {}
-        self.mark = self.tokenizer.encode("\0", add_special_tokens=False).ids
-
-    def learn(self, words: list[bytes]) -> None:
-        texts = [w.decode() for w in words]
-        if len(self.mark) == 1:
-            (found,) = self.tokenizer.encode_batch_fast([" \0 ".join(texts)], add_special_tokens=False)
-            ids = np.array(found.ids, "<u4")
-            ends = np.flatnonzero(ids == self.mark[0])
-            if len(ends) == len(words) - 1:  # else a word holds a NUL itself
-                whole, at = ids.tobytes(), 0
-                for word, end in zip(words, [*ends.tolist(), len(ids)], strict=True):
-                    self.known[word] = whole[4 * at : 4 * end]
-                    at = end + 1
-                return
-        for word, found in zip(words, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-
-    def __call__(self, texts: list[bytes]) -> Iterator[bytes]:
-        """The ids of each text."""
-        for text in texts:
-            words = text.split()
-            if len(self.known) > self.most:
-                self.known.clear()
-            if new := [w for w in set(words) if w not in self.known]:
-                self.learn(new)
-            yield b"".join(map(self.known.__getitem__, words))
+        self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.model = self.tokenizer.model
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # Byte-level vocabularies write each byte as one printable character.
+        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        hidden = [b for b in range(256) if b not in shown]
+        self.letters = {**{b: chr(b) for b in shown}, **{b: chr(256 + i) for i, b in enumerate(hidden)}}
+        self.runs = Remembered(self.run)
+        self.words = Remembered(lambda word: b"".join(map(self.runs.__getitem__, RUNS.findall(word))))
+
+    def run(self, run: str) -> bytes:
+        written = run if run.isascii() and run.isalpha() else run.encode().decode("latin-1").translate(self.letters)
+        return np.array([t.id for t in self.model.tokenize(written)], "<u4").tobytes()
+
+    def __call__(self, text: str) -> bytes:
+        """The ids of a text. One with unusual characters takes the tokenizer's own, slower way."""
+        self.runs.age()
+        self.words.age()
+        if PLAIN.fullmatch(text) and not any(a in text for a in self.added):
+            return b"".join(map(self.words.__getitem__, text.lower().split()))
+        (found,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found.ids, "<u4").tobytes()
 
 
 @lru_cache(maxsize=1)
-def word_ids(tokenizer: str) -> WordIds:
+def token_ids(tokenizer: str) -> TokenIds:
     """One for each Python worker, so later tasks know the words of earlier ones."""
-    return WordIds(tokenizer)
+    return TokenIds(tokenizer)
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text", capacity: int = 4096, end_id: int = 1) -> DataFrame:
@@ -84,11 +108,10 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode = word_ids(tokenizer.value)
+        encode = token_ids(tokenizer.value)
         for batch in batches:
             rows = []
-            for row, ids in enumerate(encode([t or b"" for t in batch.column(1).to_pylist()])):
-                ids += end
+            for row, ids in enumerate(encode(t or "") + end for t in batch.column(1).to_pylist()):
                 rows += [(row, at // width, at // 4, min(width, len(ids) - at) // 4, zlib.crc32(ids[at : at + width])) for at in range(0, len(ids), width)]
             if rows:
                 row, *columns = zip(*rows, strict=True)
@@ -98,7 +121,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_
                     names=[id_column, "piece", "start", "length", "ids_crc32"],
                 )
 
-    return docs.select(id_column, F.col(text_column).cast("binary")).mapInArrow(cut, f"`{id_column}` {kind}, {PIECES}")
+    return docs.select(id_column, text_column).mapInArrow(cut, f"`{id_column}` {kind}, {PIECES}")
 
 
 def best_fit(lengths: np.ndarray, capacities: tuple[float, float, float], weights: tuple[float, float, float]) -> tuple[np.ndarray, np.ndarray]:

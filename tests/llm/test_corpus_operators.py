@@ -226,3 +226,11 @@ def test_main_text_of_unseen_layouts(spark):
     assert got[0].t.startswith("Big") and got[1].t == got[2].t == ""
     assert [b.text for b in read_blocks("a<b>b</b> c<!-- x --><div>d")] == ["ab c", "d"]
     assert all(MARKED not in b.text for blocks, _ in pages for b in blocks)
+
+
+def test_deep_and_endless_pages_are_read():
+    deep = '<div class="a b">x' * 100_000
+    blocks = read_blocks(deep + "</div>y &#" + "9" * 5000 + "; &#00065;")
+    assert len(blocks) == 100_001 and blocks[-1].text == "y � A"
+    assert sorted(blocks[-1].place) == ["name a", "name b", "tag div"]
+    assert [b.text for b in read_blocks("<ul><li>a<li>b<p>c<p>d</ul>e</ul></p>f")] == ["a", "b", "c", "d", "e", "f"]
