@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storymetrics.operators import authors as A
 from storymetrics.operators import drivers as D
+from storymetrics.operators import forecast as H
 from storymetrics.operators import tags as T
 from storymetrics.plans.analysis import load_works
+from storymetrics.session import work_folder
 from storymetrics.sources.munged import WORKS_SCALAR_SQL
 from storymetrics.sources.tables import read_search_tags
 
@@ -36,3 +38,21 @@ def tag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def popularity_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per show, how much each trait of a work goes with its hits when the other traits are held equal."""
     return D.popularity_drivers(load_works(spark, data_dir), read_search_tags(spark, data_dir))
+
+
+def hits_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hits each work could expect from its traits, learned from works of other groups only.
+
+    Writes three tables into one folder under the checkpoint area: ``models``
+    (fold -1 is learned from all works, for scoring planned ones), ``forecast``
+    and ``errors`` per show.
+    """
+    folder = work_folder(spark, "hits-forecast")
+    described = H.with_traits(load_works(spark, data_dir))
+    models = H.train(H.sums_of_products(described))
+    models.write.parquet(f"{folder}/models")
+    predicted = H.predict(described, spark.read.schema(models.schema).parquet(f"{folder}/models"))
+    predicted.write.parquet(f"{folder}/forecast")
+    stored = spark.read.schema(predicted.schema).parquet(f"{folder}/forecast")
+    H.forecast_errors(stored).write.parquet(f"{folder}/errors")
+    return stored

@@ -8,8 +8,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from helpers import canon_rows, duckdb_rows
 from storymetrics.operators.drivers import PREDICTORS, RATINGS, least_squares
+from storymetrics.operators.forecast import forecast_errors, predict, sums_of_products, train, with_traits
 from storymetrics.operators.tags import tag_pairs
 from storymetrics.plans import advice
 from storymetrics.plans import analysis as P
@@ -85,3 +88,27 @@ def test_dependent_and_constant_predictors():
     assert fit({"a": [1, 2, 3], "b": [7, 7, 7]}, [2, 4, 6]) == {"intercept": (0.0, 0.0), "a": (2.0, 0.0), "b": (None, None)}
     assert fit({"a": [1, 2, 3, 5], "b": [2, 4, 6, 10]}, [2, 4, 6, 1]) == dict.fromkeys(["intercept", "a", "b"], (None, None))
     assert fit({"a": [1, 2]}, [3, 5]) == {"intercept": (1.0, None), "a": (2.0, None)}
+
+
+def forecast(works):
+    described = with_traits(works)
+    return predict(described, train(sums_of_products(described)))
+
+
+def test_forecast_learns_from_other_groups_only(spark, data_root):
+    works = P.load_works(spark, f"{data_root}/odd")
+    before = {r.x: r for r in forecast(works).collect()}
+    assert set(before) == {r.x for r in works.where("hits >= 0").collect()}
+    assert all(0 <= r.predicted_hits < float("inf") for r in before.values())
+    own = F.pmod(F.coalesce("work_id", F.lit(0)), F.lit(5)) == 2
+    after = forecast(works.withColumn("hits", F.when(own, F.col("hits") * 9 + 1).otherwise(F.col("hits")))).collect()
+    same = [r.predicted_hits == pytest.approx(before[r.x].predicted_hits, rel=1e-9) for r in after if (r.work_id or 0) % 5 == 2]
+    assert all(same) and same
+    assert any(r.predicted_hits != pytest.approx(before[r.x].predicted_hits, rel=1e-3) for r in after if (r.work_id or 0) % 5 != 2)
+    assert {r.predicted_hits for r in forecast(works.where(own)).collect()} == {None}
+
+
+def test_forecast_beats_the_mean_of_each_show(spark, data_root):
+    errors = forecast_errors(advice.hits_forecast(spark, f"{data_root}/sf0.1")).collect()
+    total, plain = (sum(r.works * r[c] for r in errors) for c in ("squared_error", "variance"))
+    assert total <= 0.95 * plain
