@@ -126,16 +126,12 @@ def _latest(df: DataFrame, keys: list[str], value: Column, name: str, order: lis
     )
 
 
-# Component tables: name -> key columns. Each holds the newest value per key.
-COMPONENT_KEYS = {"entry": ["corpus", "work_id"], "last_class": ["work_id"], "work_page": ["work_id"], "full_body": ["work_id"]}
-
-
 def work_components(classified: DataFrame) -> dict[str, DataFrame]:
     """The newest listing entry, work-page fetch, ok work page and ok full page per work.
 
     Each table has its key columns, ``_order`` (fetched_at, page_id, and the
-    position on the page for listing entries) and one value column named like the table. Merging two sets of components keeps
-    the newer value per key, so batches can be merged in any order, twice.
+    position on the page for listing entries) and one value column named like the
+    table. Newest values don't depend on the order of pages, or on repeated ones.
     """
     entries = listing_entries(classified).where(F.col("work_id").isNotNull())
     entry_cols = [c for c in entries.columns if c not in ("corpus", "work_id", "page_id", "fetched_at")]
@@ -153,35 +149,6 @@ def work_components(classified: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def newest_components(table: DataFrame, name: str) -> DataFrame:
-    """The newest value per key of a component table that several batches wrote."""
-    keys = COMPONENT_KEYS[name]
-    newest = table.groupBy(*keys).agg(F.max_by(F.struct("_order", name), F.col("_order")).alias("_n"))
-    return newest.select(*keys, "_n._order", f"_n.{name}")
-
-
-def merge_components(old: DataFrame, new: DataFrame, name: str) -> DataFrame:
-    """Keep the newer value per key from two component tables."""
-    return newest_components(old.unionByName(new), name)
-
-
-def parts_of_changed_works(state: dict[str, DataFrame], fresh: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The rows of ``state`` needed to assemble the works that the newer components ``fresh`` touch.
-
-    A work is touched by its listing entry, by its work page, and by the
-    full-text page that its work page links.
-    """
-    full_link = work_number(F.col("work_page.full_link"))
-    links = state["work_page"].select("work_id", full_link.alias("full_work_id"))
-    new_bodies = fresh["full_body"].select(F.col("work_id").alias("full_work_id"))
-    touched = links.join(new_bodies, "full_work_id", "left_semi").select("work_id")
-    for name in ("entry", "last_class", "work_page"):
-        touched = touched.unionByName(fresh[name].select("work_id"))
-    parts = {name: state[name].join(touched, "work_id", "left_semi") for name in ("entry", "last_class", "work_page")}
-    linked = links.join(touched, "work_id", "left_semi").select(F.col("full_work_id").alias("work_id"))
-    return parts | {"full_body": state["full_body"].join(linked, "work_id", "left_semi")}
-
-
 def assemble_from_components(parts: dict[str, DataFrame], keep: Sequence[str] = ()) -> DataFrame:
     """Every listed work with its assembled fields and ``error`` (NULL when it is written).
 

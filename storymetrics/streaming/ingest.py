@@ -1,26 +1,23 @@
 """Structured Streaming jobs: stored pages → works table, analysis rows → yearly engagement.
 
-Both read their table as a file stream with an explicit schema and use
-``foreachBatch`` sinks that are idempotent per micro-batch id, so the
-checkpoint plus the sink's own batch log give exactly-once results across
-restarts.
+Both read their table as a file stream with an explicit schema. Each micro-batch
+appends what it found to one table, and reading that table ignores what a batch
+wrote twice, so a restart neither loses nor repeats a row's effect.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from storymetrics import schema
 from storymetrics.functions.aggregates import ratio
 from storymetrics.sources.munged import normalize_works
-from storymetrics.streaming.page_state import PageState, _exists
+from storymetrics.streaming.page_state import PageState
 
 
-def stream_table(spark: SparkSession, folder: str, table: str, struct: StructType, files_per_batch: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, table: str, struct: StructType, files_per_batch: int = 1000) -> DataFrame:
     """A file stream over the table ``<folder>/<table>.parquet``, whether it is a folder of part files or one file.
 
     Beside one file, the stream takes later ones whose names add a number, such
@@ -38,8 +35,7 @@ def stream_table(spark: SparkSession, folder: str, table: str, struct: StructTyp
 def run_page_stream(spark: SparkSession, pages: DataFrame, state_dir: str, checkpoint: str, once: bool = True) -> PageState:
     """Keep the works table, rejects and counts under ``state_dir`` current as pages arrive.
 
-    Each micro-batch is merged with ``PageState.apply`` under its batch id; a
-    batch replayed after a restart finds itself in the log and is skipped.
+    A micro-batch replayed after a restart adds the same pages again, which changes no work.
     """
     state = PageState(spark, state_dir)
 
@@ -57,6 +53,7 @@ def run_page_stream(spark: SparkSession, pages: DataFrame, state_dir: str, check
 
 _PARTIAL = StructType(
     [
+        StructField("batch_id", LongType()),
         StructField("corpus", schema.STR),
         StructField("year", schema.IntegerType()),
         StructField("author", schema.STR),
@@ -86,64 +83,25 @@ def yearly_from_partials(partials: DataFrame) -> DataFrame:
     )
 
 
-_YEARLY_LOG = StructType(
-    [
-        StructField("batch_id", LongType()),
-        StructField("sums", schema.STR),
-        # Whether the sums hold those of all earlier batches too.
-        StructField("whole", BooleanType()),
-    ]
-)
-
-
-def _committed(spark: SparkSession, log_dir: str) -> list:
-    """The committed batches whose sums together make the present table, oldest first."""
-    if not _exists(spark, log_dir):
-        return []
-    log = spark.read.schema(_YEARLY_LOG).parquet(log_dir)
-    first = log.where("whole").agg(F.max("batch_id").alias("first"))
-    return log.join(F.broadcast(first), F.col("batch_id") >= F.col("first")).orderBy("batch_id").collect()
-
-
-def add_partials(partials: DataFrame) -> DataFrame:
-    """One row per (show, year, author) from the sums of several batches."""
-    sums = [F.sum(c).alias(c) for c in ("works", "hits", "kudos", "bookmarks")]
-    return partials.groupBy("corpus", "year", "author").agg(*sums).select(*_PARTIAL.fieldNames())
-
-
-def run_yearly_stream(
-    spark: SparkSession, rows: DataFrame, out_dir: str, checkpoint: str, after: int = 2000, once: bool = True, compact_every: int = 16
-) -> str:
+def run_yearly_stream(spark: SparkSession, rows: DataFrame, out_dir: str, checkpoint: str, after: int = 2000, once: bool = True) -> str:
     """Maintain the sums behind the yearly engagement table under ``out_dir`` from a stream of export rows.
 
     Rows whose ``x`` was already seen are dropped by streaming de-duplication
-    (its state is checkpointed). Each micro-batch writes its own sums per
-    (show, year, author) to a fresh folder and commits it in a batch log, so a
-    batch costs what its rows cost; every ``compact_every`` batches one adds up
-    all sums so far, and earlier folders are no longer read. A replayed batch
-    finds itself in the log and is skipped, so nothing counts twice and
-    nothing is overwritten. ``yearly_table`` reads the result.
+    (its state is checkpointed). Each micro-batch appends its own sums per (show,
+    year, author), so it costs what its rows cost. ``yearly_table`` reads the result.
     """
     works = normalize_works(rows, streaming=True)
     dated = works.where(F.col("date_published") >= F.make_date(F.lit(after + 1), F.lit(1), F.lit(1)))
     slim = dated.select("corpus", F.year("date_published").alias("year"), "author", "hits", "kudos", "bookmarks")
-    log_dir = f"{out_dir}/batch_log"
+    # So that the table can be read before its first batch.
+    spark.createDataFrame([], _PARTIAL).write.mode("append").parquet(out_dir)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        committed = _committed(spark, log_dir)
-        # Micro-batch ids only grow, so anything up to the last committed one is a replay.
-        if committed and batch_id <= committed[-1].batch_id:
-            return
-        sums = add_partials(batch.withColumn("works", F.lit(1).cast("long")))
-        whole = not committed or len(committed) + 1 >= compact_every
-        if whole and committed:
-            sums = add_partials(spark.read.schema(_PARTIAL).parquet(*[c.sums for c in committed]).unionByName(sums))
-        sums_dir = f"{out_dir}/sums/batch-{batch_id}-{uuid.uuid4().hex}"
-        sums.write.mode("errorifexists").parquet(sums_dir)
-        entry = spark.createDataFrame([(int(batch_id), sums_dir, whole)], _YEARLY_LOG)
-        entry.coalesce(1).write.mode("append").parquet(log_dir)
-
-    writer = slim.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        sums = [F.sum(c).alias(c) for c in ("hits", "kudos", "bookmarks")]
+        partial = batch.groupBy("corpus", "year", "author").agg(F.count(F.lit(1)).alias("works"), *sums)
+        partial.select(F.lit(batch_id).cast("long").alias("batch_id"), *_PARTIAL.fieldNames()[1:]).write.mode("append").parquet(out_dir)
+
+    writer = slim.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
     query = (writer.trigger(availableNow=True) if once else writer).start()
     if once:
         query.awaitTermination()
@@ -151,8 +109,6 @@ def run_yearly_stream(
 
 
 def yearly_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The yearly table over all committed batches (empty before the first)."""
-    committed = _committed(spark, f"{out_dir}/batch_log")
-    if not committed:
-        return yearly_from_partials(spark.createDataFrame([], _PARTIAL))
-    return yearly_from_partials(spark.read.schema(_PARTIAL).parquet(*[c.sums for c in committed]))
+    """The yearly table over all micro-batches so far. A replayed one wrote the same sums twice, and they count once."""
+    sums = spark.read.schema(_PARTIAL).parquet(out_dir)
+    return yearly_from_partials(sums.dropDuplicates(["batch_id", "corpus", "year", "author"]))

@@ -1,134 +1,48 @@
-"""A restartable works table kept current as stored pages arrive in batches.
+"""A works table kept current as stored pages arrive in batches.
 
-State lives in a folder as one sub-folder per batch. Applying a batch:
-
-1. skip it if the batch log already records it (re-running is a no-op);
-2. parse and classify the batch's pages once, and reduce them to components
-   (newest listing entry, work-page fetch, ok work page and ok full page per work);
-3. assemble the works that these components touch, from the newest value per
-   key over all batches by (fetched_at, page_id), so an older fetch never
-   overwrites a newer one;
-4. write the batch's components and those works into a fresh attempt folder;
-5. record the batch, version and folder in the log, which is the commit point.
-
-A batch so writes only what it changed. Readers take the newest row per work
-over the folders; every ``compact_every`` versions one batch writes the whole
-table anew, and earlier folders are no longer read.
-
-A stop anywhere before step 5 leaves the last version current; the retry writes
-a new attempt folder, so nothing written earlier is ever replaced. Because the
-merge is a per-key maximum, the final table does not depend on batch
-boundaries or arrival order.
+Each batch is parsed once and its pages, without their html, are appended to one
+table. The works are the newest value per work over that table, by fetch time and
+page id. So neither the order nor the size of batches matters, an older fetch never
+replaces a newer one, and a batch that is applied again changes nothing.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from storymetrics import schema
 from storymetrics.operators import crawl as C
 from storymetrics.sources.html_pages import parse_pages
 
-_LOG_SCHEMA = StructType(
-    [
-        StructField("batch_id", LongType()),
-        StructField("version", LongType()),
-        StructField("folder", StringType()),
-        # The first version whose folder this version still reads.
-        StructField("since", LongType()),
-    ]
-)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
 
 class PageState:
-    """Component tables and works of every applied batch under ``root``."""
+    """The parsed pages of every applied batch under ``root``, and the works they make."""
 
-    def __init__(self, spark: SparkSession, root: str, compact_every: int = 16):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.compact_every = compact_every
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+        none = C.classify(parse_pages(spark.createDataFrame([], schema.ARCHIVE_PAGES)))
+        self.schema = none.withColumn("batch_id", F.lit(0).cast("long")).schema
+        # So that the table can be read before its first batch.
+        spark.createDataFrame([], self.schema).write.mode("append").parquet(root)
 
-    def _log_path(self) -> str:
-        return f"{self.root}/batch_log"
-
-    def applied(self) -> DataFrame:
-        if not _exists(self.spark, self._log_path()):
-            return self.spark.createDataFrame([], _LOG_SCHEMA)
-        return self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path())
-
-    def version(self) -> int:
-        row = self.applied().agg(F.max("version")).first()
-        return int(row[0]) if row and row[0] is not None else 0
-
-    def is_applied(self, batch_id: int) -> bool:
-        return self.applied().where(F.col("batch_id") == batch_id).limit(1).count() > 0
-
-    def folders(self, version: int) -> list[str]:
-        """The folders that make up a version, oldest first (at most ``compact_every``)."""
-        log = self.applied()
-        row = log.where(F.col("version") == version).select("since").first()
-        if row is None:
-            raise ValueError(f"version {version} is not committed under {self.root}")
-        return [r.folder for r in log.where(F.col("version").between(row.since, version)).orderBy("version").collect()]
-
-    def components(self, folders: list[str]) -> dict[str, DataFrame]:
-        """The newest component values over some batch folders."""
-        return {
-            name: C.newest_components(self.spark.read.parquet(*[f"{f}/{name}" for f in folders]), name) for name in C.COMPONENT_KEYS
-        }
-
-    def apply(self, pages: DataFrame, batch_id: int) -> int:
-        """Merge one batch of stored pages; returns the current version afterwards."""
-        if self.is_applied(batch_id):
-            return self.version()
-        current = self.version()
-        target = current + 1
-        earlier = self.folders(current) if current else []
-        compact = len(earlier) + 1 >= self.compact_every
-        attempt = f"{self.root}/v{target}-{uuid.uuid4().hex}"
+    def apply(self, pages: DataFrame, batch_id: int) -> None:
+        """Add one batch of stored pages."""
         parsed = C.classify(parse_pages(pages))
-        parsed.write.mode("errorifexists").parquet(f"{attempt}/pages")
-        batch = C.work_components(self.spark.read.schema(parsed.schema).parquet(f"{attempt}/pages"))
-        before = self.components(earlier) if compact and earlier else None
-        for name, table in batch.items():
-            merged = table if before is None else C.merge_components(before[name], table, name)
-            merged.write.mode("errorifexists").parquet(f"{attempt}/{name}")
-        fresh = self.components([attempt])
-        whole = compact or not earlier
-        parts = fresh if whole else C.parts_of_changed_works(self.components([*earlier, attempt]), fresh)
-        works = C.assemble_from_components(parts).withColumn("version", F.lit(target).cast("long"))
-        works.write.mode("errorifexists").parquet(f"{attempt}/assembled")
-        entry = self.spark.createDataFrame([(int(batch_id), target, attempt, target if whole else target - len(earlier))], _LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self._log_path())
-        return target
+        parsed.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(self.root)
 
-    def assembled(self, version: int | None = None) -> DataFrame:
-        """Every listed work of a version, as the last batch that touched it left it."""
-        folders = self.folders(self.version() if version is None else version)
-        rows = self.spark.read.parquet(*[f"{f}/assembled" for f in folders])
-        if len(folders) > 1:
-            # Only keys and versions are grouped; bodies are not.
-            last = rows.groupBy("corpus", "work_id").agg(F.max("version").alias("version"))
-            rows = rows.join(last, ["corpus", "work_id", "version"], "left_semi")
-        return rows.drop("version")
+    def assembled(self) -> DataFrame:
+        """Every listed work, as the newest pages have it."""
+        return C.assemble_works(self.spark.read.schema(self.schema).parquet(self.root))
 
-    def works(self, version: int | None = None) -> DataFrame:
-        return C.written_works(self.assembled(version))
+    def works(self) -> DataFrame:
+        return C.written_works(self.assembled())
 
-    def rejects(self, version: int | None = None) -> DataFrame:
-        return C.rejected_works(self.assembled(version))
+    def rejects(self) -> DataFrame:
+        return C.rejected_works(self.assembled())
 
-    def summary(self, version: int | None = None) -> DataFrame:
-        return C.ingest_summary(self.assembled(version))
+    def summary(self) -> DataFrame:
+        return C.ingest_summary(self.assembled())
 
 
 def page_id_batches(pages: DataFrame, boundaries: list[int]) -> list[DataFrame]:
@@ -143,4 +57,3 @@ def page_id_batches(pages: DataFrame, boundaries: list[int]) -> list[DataFrame]:
             cond = cond & (F.col("page_id") < hi)
         out.append(pages.where(cond))
     return out
-

@@ -134,9 +134,7 @@ def test_incremental_merge_is_order_free(spark, tmp_path):
     batches = page_id_batches(pages, [3, 5])
     for batch_id, batch in reversed(list(enumerate(batches))):
         state.apply(batch, batch_id)
-    version = state.version()
     state.apply(batches[0], 0)
-    assert state.version() == version
     merged = sorted(map(tuple, state.works().select(*C.WORK_COLUMNS).collect()), key=repr)
     assert merged == full
 

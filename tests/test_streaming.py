@@ -61,22 +61,26 @@ def test_page_stream_survives_restart(spark, sf001, tmp_path):
     assert got == expected
 
 
-def test_a_later_page_batch_writes_only_the_works_it_changes(spark, sf001, tmp_path):
+def test_repeated_page_batches_change_nothing(spark, sf001, tmp_path):
     pages = spark.read.schema(schema.ARCHIVE_PAGES).parquet(f"{sf001}/archive_pages.parquet")
-    last = pages.where("kind = 'full'").agg(F.max("page_id")).first()[0]
-    batches = [pages.where(F.col("page_id") < last - 9), pages.where(F.col("page_id").between(last - 9, last)), pages.where(F.col("page_id") > last)]
     expected = C.assemble_works(C.classify(parse_pages(pages)))
-    listed = expected.count()
-    for compact_every in (2, 16):
-        state = PageState(spark, f"{tmp_path}/state-{compact_every}", compact_every)
-        for i, batch in enumerate(batches):
-            state.apply(batch, i)
-            state.apply(batch, i)
-        assert state.version() == 3
-        assert canon_rows(state.assembled().collect()) == canon_rows(expected.collect())
-        assert canon_rows(state.summary().collect()) == canon_rows(C.ingest_summary(expected).collect())
-        written = spark.read.parquet(f"{state.folders(2)[-1]}/assembled").count()
-        assert written == listed if compact_every == 2 else written < 0.5 * listed
+    state = PageState(spark, f"{tmp_path}/state")
+    assert state.assembled().count() == 0
+    for i, batch in enumerate([pages.where("page_id % 3 = 2"), pages.where("page_id % 3 < 2")]):
+        state.apply(batch, i)
+        state.apply(batch, i)
+    assert canon_rows(state.assembled().collect()) == canon_rows(expected.collect())
+    assert canon_rows(state.summary().collect()) == canon_rows(C.ingest_summary(expected).collect())
+
+
+def test_repeated_sums_count_once(spark, sf001, tmp_path):
+    munged = spark.read.schema(schema.MUNGED_EXPORTS).parquet(f"{sf001}/munged_exports.parquet")
+    munged.repartition(4).write.parquet(f"{tmp_path}/in/munged_exports.parquet")
+    rows = stream_table(spark, f"{tmp_path}/in", "munged_exports", schema.MUNGED_EXPORTS, files_per_batch=1)
+    out = run_yearly_stream(spark, rows, f"{tmp_path}/out", f"{tmp_path}/ckpt")
+    # A micro-batch that a restart runs again writes what it wrote before.
+    spark.read.parquet(out).where("batch_id = 1").write.mode("append").parquet(out)
+    assert canon_rows(yearly_table(spark, out).collect()) == canon_rows(E.yearly_engagement(normalize_works(munged)).collect())
 
 
 def test_stream_reads_a_table_stored_as_part_files_and_no_other(spark, sf001, tmp_path):
