@@ -25,17 +25,17 @@ from storymetrics.sources.tables import read_munged_exports, read_search_tags
 
 def load_works(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed works table of ``data_dir``; a job reads and types only the columns it uses."""
-    return normalize_works(read_munged_exports(spark, data_dir))
+    return normalize_works(read_munged_exports(spark, data_dir), stored=True)
 
 
 def normalized_works(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the export, write it as Parquet partitioned by show, and read the written table."""
-    return written_works(read_munged_exports(spark, data_dir))
+    return written_works(read_munged_exports(spark, data_dir), stored=True)
 
 
-def written_works(export: DataFrame) -> DataFrame:
+def written_works(export: DataFrame, stored: bool = False) -> DataFrame:
     """Type rows of the stacked export, write them partitioned by show, and read the written table."""
-    works = normalize_works(export)
+    works = normalize_works(export, stored)
     path = work_folder(export.sparkSession, "works")
     write_works(works, path)
     return export.sparkSession.read.schema(works.schema).parquet(path).select(*works.columns)

@@ -7,8 +7,7 @@ chapter counts, and key each row by its export index ``x``.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storymetrics.functions.cells import clean_cell, parse_iso_date, split_chapters, work_number
@@ -61,46 +60,31 @@ NORMALIZED_COLUMNS = [
 HEAVY_COLUMNS = ["story_body", "collections", "search_page"]
 
 
-def row_address(df: DataFrame) -> Column | None:
-    """A number for where each row is stored, or None if ``df`` isn't read straight from Parquet files.
+def drop_copies(stored: DataFrame, key: str = "x") -> DataFrame:
+    """Keep one row per ``key`` of a table read straight from Parquet, where rows sharing the key are exact copies.
 
-    It is a 64-bit hash of file and row, so that aggregates of it stay cheap.
+    Only the keys are read first, to find the repeated ones and the address of one
+    row of each. One anti-join then drops the others, so wide rows are read once.
+    It is a broadcast join when the repeated keys measure small, and then no wide
+    row is shuffled.
     """
-    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    try:
-        df.select(place)
-    except AnalysisException:
-        return None
-    return place
-
-
-def drop_copies(df: DataFrame, key: str = "x") -> DataFrame:
-    """Keep one row per ``key`` when rows sharing the key are exact copies.
-
-    Of stored rows only the keys are read first, to find the repeated ones and
-    the address of one row of each. One anti-join then drops the others, so wide
-    rows are read once. It is a broadcast join when the repeated keys measure
-    small, and then no wide row is shuffled. Rows without an address are
-    de-duplicated by their key alone.
-    """
-    place = row_address(df)
-    if place is None:
-        return df.dropDuplicates([key])
-    stays = df.select(F.col(key).alias("_key"), place.alias("_stays")).groupBy("_key").agg(F.count(F.lit(1)).alias("_copies"), F.min("_stays").alias("_stays"))
+    # A 64-bit hash of file and row keeps the aggregate cheap.
+    placed = stored.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    stays = placed.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_copies"), F.min("_place").alias("_stays"))
     stays = stays.where("_copies > 1").drop("_copies")
-    placed = df.withColumn("_place", place)
     return placed.join(stays, (F.col(key) == F.col("_key")) & (F.col("_place") != F.col("_stays")), "left_anti").drop("_place")
 
 
-def normalize_works(munged: DataFrame, streaming: bool = False) -> DataFrame:
+def normalize_works(munged: DataFrame, stored: bool = False) -> DataFrame:
     """Type the stacked analysis export.
 
     Rows sharing ``x`` are copies and count once; a work collected under two
     shows keeps one row per show. Unused columns are pruned by the optimizer,
-    so a query that never reads bodies never reads them from storage. A
-    streaming input is de-duplicated with streaming state instead.
+    so a query that never reads bodies never reads them from storage. ``stored``
+    says that ``munged`` is read straight from Parquet, which allows the cheaper
+    ``drop_copies``. A stream is de-duplicated with streaming state.
     """
-    unique = munged.dropDuplicates(["x"]) if streaming or munged.isStreaming else drop_copies(munged, "x")
+    unique = drop_copies(munged, "x") if stored else munged.dropDuplicates(["x"])
     return unique.select(*_normalized_columns())
 
 

@@ -48,7 +48,7 @@ def test_shares_and_stacking(spark):
     assert ranked == {"x": 1, "y": 2}
 
 
-def test_copy_removal_matches_distinct(spark):
+def test_copy_removal_matches_distinct(spark, tmp_path):
     from storymetrics.sources.exports import drop_identical_rows
     from storymetrics.sources.munged import drop_copies
 
@@ -56,7 +56,8 @@ def test_copy_removal_matches_distinct(spark):
     df = spark.createDataFrame(rows, "x long, s string, t string")
     assert sorted(map(tuple, drop_identical_rows(df).collect()), key=repr) == sorted(map(tuple, df.distinct().collect()), key=repr)
     copies = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (3, "c"), (3, "c"), (3, "c")], "x long, s string")
-    assert sorted(map(tuple, drop_copies(copies, "x").collect())) == [(1, "a"), (2, "b"), (3, "c")]
+    copies.repartition(4).write.parquet(f"{tmp_path}/copies")
+    assert sorted(map(tuple, drop_copies(spark.read.parquet(f"{tmp_path}/copies"), "x").collect())) == [(1, "a"), (2, "b"), (3, "c")]
 
 
 def test_relational_helpers(spark):
