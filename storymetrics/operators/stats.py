@@ -3,10 +3,9 @@
 Equal values are counted first (``counted_values``), so a value that many
 rows share, such as 0, is one weighted row from then on. Exact order
 statistics come from running counts over the sorted distinct values; no
-group's values are gathered into one task. Kernel densities expand each
-distinct value only to the grid points where its Gaussian term is not zero in
-double precision (within 40 bandwidths), and the binned variant first reduces
-the values to weighted bins.
+group's values are gathered into one task. Kernel densities sum the values of
+each small cell as a power series and expand only the cells, to the grid points
+where a Gaussian term is not zero in double precision (within 40 bandwidths).
 """
 
 from __future__ import annotations
@@ -23,6 +22,9 @@ from storymetrics.session import work_folder
 
 # Gaussian terms beyond this many bandwidths underflow to 0.0 in double precision.
 KERNEL_REACH = 40.0
+# Values up to this many bandwidths from a cell's centre are summed as one power series of so many terms.
+CELL_RADIUS = 1 / 32
+SERIES_TERMS = 15
 SQRT_2PI = math.sqrt(2.0 * math.pi)
 
 
@@ -183,21 +185,38 @@ def bandwidth(counted: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _kernel_sum(points: DataFrame, by: Sequence[str], points_n: int) -> DataFrame:
-    """Sum weighted Gaussian terms onto grid points within reach.
+    """Sum weighted Gaussian terms onto grid points within reach, by a fast Gauss transform.
 
     ``points`` carries ``_v`` (value), ``_w`` (weight), ``h`` (bandwidth), and
     ``g0`` and ``step`` (grid origin and spacing) per row.
+
+    With ``d`` a value's distance from the centre of its cell and ``x`` that of
+    a grid point, both in bandwidths, its term is
+    ``exp(-x^2/2) * exp(-d^2/2) * exp(x*d)``. The last factor is a power series
+    in ``x*d``, so a cell needs only the sums of ``exp(-d^2/2) * d^k``, whatever
+    the number of its values. ``|x*d|`` is at most 1.26, and the terms left out
+    change a density by less than one part in 10^10, in its tails too.
     """
-    reach = KERNEL_REACH * F.col("h")
-    first = F.when(F.col("step") > 0, F.greatest(F.lit(0), F.ceil((F.col("_v") - reach - F.col("g0")) / F.col("step")))).otherwise(F.lit(0))
-    last = F.when(
-        F.col("step") > 0, F.least(F.lit(points_n - 1), F.floor((F.col("_v") + reach - F.col("g0")) / F.col("step")))
-    ).otherwise(F.lit(points_n - 1))
-    expanded = points.where(first <= last).select(
-        *by, "_v", "_w", "h", "g0", "step", F.explode(F.sequence(first.cast("int"), last.cast("int"))).alias("i")
-    )
-    z = (F.col("g0") + F.col("i") * F.col("step") - F.col("_v")) / F.col("h")
-    return expanded.groupBy(*by, "i").agg(F.sum(F.col("_w") * F.exp(-0.5 * z * z)).alias("_s"))
+    v, h, g0, step, i = (F.col(c) for c in ("_v", "h", "g0", "step", "i"))
+    width = 2 * CELL_RADIUS * h
+    centre = g0 + (F.floor((v - g0) / width) + 0.5) * width
+    # A value is its own centre where doubles are too coarse to place one this near.
+    near = F.abs(v - F.col("_cell")) <= 0.501 * width
+    placed = points.withColumn("_cell", centre).withColumn("_cell", F.when(near, F.col("_cell")).otherwise(v))
+    offset = placed.select(*by, "h", "g0", "step", "_cell", "_w", ((v - F.col("_cell")) / h).alias("_d"))
+    weighted = offset.withColumn("_w", F.col("_w") * F.exp(-0.5 * F.col("_d") * F.col("_d")))
+    series = [(F.sum(F.col("_w") * F.pow("_d", F.lit(float(k)))) / math.factorial(k)).alias(f"_m{k}") for k in range(SERIES_TERMS)]
+    cells = weighted.groupBy(*by, "h", "g0", "step", "_cell").agg(*series)
+
+    reach = KERNEL_REACH * h
+    first = F.when(step > 0, F.greatest(F.lit(0), F.ceil((F.col("_cell") - reach - g0) / step))).otherwise(F.lit(0))
+    last = F.when(step > 0, F.least(F.lit(points_n - 1), F.floor((F.col("_cell") + reach - g0) / step))).otherwise(F.lit(points_n - 1))
+    reached = cells.where(first <= last).withColumn("i", F.explode(F.sequence(first.cast("int"), last.cast("int"))))
+    x = F.col("_x")
+    total = F.col(f"_m{SERIES_TERMS - 1}")
+    for k in range(SERIES_TERMS - 2, -1, -1):
+        total = total * x + F.col(f"_m{k}")
+    return reached.withColumn("_x", (g0 + i * step - F.col("_cell")) / h).groupBy(*by, "i").agg(F.sum(F.exp(-0.5 * x * x) * total).alias("_s"))
 
 
 def density(

@@ -77,6 +77,21 @@ def test_density_matches_numpy(values, binned):
         assert np.all(np.abs(dens - expected) <= tolerance + 1e-12)
 
 
+def test_density_keeps_its_accuracy_in_the_tails(spark):
+    rng = np.random.default_rng(5)
+    # "far" has outliers many bandwidths away; "fine" lies where doubles are coarser than a cell is wide.
+    data = {"far": [*rng.normal(0, 1, 3000), 30.0, 31.5, -25.0], "fine": [1e9 + k * 2.0**-22 for k in range(8)] * 5}
+    df = spark.createDataFrame([(g, float(v)) for g, vs in data.items() for v in vs], "g string, v double")
+    got = S.density(df, "v", ["g"]).collect()
+    for g, vals in data.items():
+        dens = np.array([d for _, d in sorted((r.i, r.density) for r in got if r.g == g)])
+        grid = np.array([x for _, x in sorted((r.i, r.grid) for r in got if r.g == g)])
+        expected = numpy_density(vals, grid)
+        told = expected > 1e-280
+        assert told.sum() > 100
+        assert np.allclose(dens[told], expected[told], rtol=1e-9, atol=0)
+
+
 def test_density_on_a_grid_shared_by_some_groups(spark):
     # "b" is flat and "c" has one value, which still widens the grid.
     data = {"a": [0.1] * 70 + [0.5, 0.9, 1.5] * 10, "b": [0.1, 0.1, 0.1], "c": [4.0], None: [0.2, 0.4]}
