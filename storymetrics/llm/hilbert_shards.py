@@ -17,24 +17,42 @@ from storymetrics.llm.tables import read_corpus, shielded, stored, without
 ADDED = ("hilbert", "shard", "slot")
 
 
-def dimension_keys(docs: DataFrame, dimensions: list[str]) -> list[Column]:
-    """A number for each dimension that sorts as its values do; a missing value sorts first.
+def text_cuts(docs: DataFrame, texts: list[str], cells: int) -> dict[str, list[str | None]]:
+    """The values of each text column at the quantiles that cut its rows into ``cells`` equal parts.
 
-    Of a text dimension it holds the seven bytes after the prefix that the
-    smallest and the largest value, and so all values, share.
+    Whole values are compared, byte by byte, and a missing one sorts first.
+    Only distinct values with their counts are sorted, over many tasks.
     """
-    texts = [c for c, kind in docs.dtypes if c in dimensions and kind == "string"]
-    ends = docs.agg(F.lit(0), *[f(c) for c in texts for f in (F.min, F.max)]).first()
-    keys = []
-    for c in dimensions:
+    if not texts:
+        return {}
+    pairs = F.explode(F.array(*[F.struct(F.lit(i).alias("column"), F.col(c).alias("value")) for i, c in enumerate(texts)])).alias("v")
+    counts = docs.select(pairs).groupBy("v.column", "v.value").agg(F.count(F.lit(1)).alias("n"))
+    run = stored(counts.orderBy("column", "value").withColumn("task", F.spark_partition_id()), "text-values")
+    sizes = run.groupBy("task").agg(F.sum("n").alias("rows"))
+    # One row for each sort task.
+    before = sizes.select("task", (F.sum("rows").over(Window.orderBy("task")) - F.col("rows")).alias("before"), F.sum("rows").over(Window.partitionBy()).alias("total"))
+    upto = F.sum("n").over(Window.partitionBy("task").orderBy("column", "value"))
+    # Every column has as many rows as the table, so the columns lie one after the other at equal distances.
+    placed = run.join(F.broadcast(before), "task").withColumn("last", F.col("before") + upto).withColumn("size", F.expr(f"total div {len(texts)}"))
+    passed = placed.withColumn("cuts", F.expr(f"(last - column * size) * {cells} div size - (last - n - column * size) * {cells} div size"))
+    # At most one row for each cut comes back.
+    found = passed.where("cuts > 0").orderBy("column", "value").select("column", "value", "cuts").collect()
+    return {c: [r["value"] for r in found if r["column"] == i for _ in range(r["cuts"])][: cells - 1] for i, c in enumerate(texts)}
+
+
+def coordinates(docs: DataFrame, dimensions: list[str], bits: int, accuracy: int) -> Column:
+    """An array with each dimension's number of quantiles below the row's value: 2 ** ``bits`` cells, whatever the distribution."""
+    kinds, cells = dict(docs.dtypes), 1 << bits
+    texts = text_cuts(docs, [c for c in dimensions if kinds[c] == "string"], cells)
+    numbers = {c: F.coalesce(F.col(c).cast("double"), F.lit(float("-inf"))) for c in dimensions if c not in texts}
+    found = docs.agg(F.lit(0), *[F.percentile_approx(k, [i / cells for i in range(1, cells)], accuracy).alias(c) for c, k in numbers.items()]).first()
+
+    def above(c: str) -> list[Column]:
         if c in texts:
-            low, high = ((x or "").encode() for x in ends[1 + 2 * texts.index(c) :][:2])
-            shared = next((i for i, (a, b) in enumerate(zip(low, high)) if a != b), min(len(low), len(high)))
-            tail = F.rpad(F.substring(F.encode(c, "utf-8"), shared + 1, 7), 7, F.lit(b"\0"))
-            keys.append(F.coalesce(F.conv(F.hex(tail), 16, 10).cast("double"), F.lit(-1.0)))
-        else:
-            keys.append(F.coalesce(F.col(c).cast("double"), F.lit(float("-inf"))))
-    return keys
+            return [F.col(c).isNotNull() if cut is None else F.col(c) > F.lit(cut) for cut in texts[c]]
+        return [numbers[c] > F.lit(cut) for cut in found[c] or []]
+
+    return F.array(*[sum([F.when(over, 1).otherwise(0) for over in above(c)], F.lit(0)) for c in dimensions])
 
 
 def hilbert_index(cells: Column, dimensions: int, bits: int) -> Column:
@@ -81,11 +99,7 @@ def hilbert_shards(docs: DataFrame, dimensions: list[str], shards: int, order: l
     tasks. Columns of ``docs`` with one of the new names are replaced.
     """
     plain, names = shielded(without(docs, ADDED))
-    keys = dimension_keys(plain, [names[d] for d in dimensions])
-    cuts = [i / (1 << bits) for i in range(1, 1 << bits)]
-    bounds = plain.agg(*[F.percentile_approx(k, cuts, accuracy) for k in keys]).first()
-    # A coordinate is the number of quantiles below the value: 2 ** bits cells, whatever the distribution.
-    cells = F.array(*[sum([F.when(k > F.lit(b), 1).otherwise(0) for b in found or []], F.lit(0)) for k, found in zip(keys, bounds, strict=True)])
+    cells = coordinates(plain, [names[d] for d in dimensions], bits, accuracy)
     indexed = plain.withColumn("cells", cells).withColumn("hilbert", hilbert_index(F.col("cells"), len(dimensions), bits)).drop("cells")
     ordered = indexed.orderBy("hilbert", *[names[c] for c in order], F.xxhash64(*names.values()))
     # The sorted run is written once with each row's task and place in it; counts of the tasks before give its global place.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 import os
 import random
 import re
@@ -13,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from storymetrics.llm.hilbert_shards import hilbert_index, hilbert_shards
+from storymetrics.llm.hilbert_shards import hilbert_index, hilbert_shards, text_cuts
 from storymetrics.llm.licenses import scan_licenses
 from storymetrics.llm.main_text import MARKED, join_main, labelled_pages, main_text, read_blocks, train_field
 from storymetrics.llm.packing import best_fit, pack_pieces, tokenize_pieces
@@ -113,6 +114,22 @@ def test_shards_are_even_and_gapless(docs):
     assert hilbert_shards(docs.limit(0), ["lang", "doc_id"], 4, ["doc_id"]).count() == 0
 
 
+def test_text_dimensions_are_cut_by_whole_values(spark):
+    # Made-up source names that differ late, one of them frequent, and missing ones.
+    sources = [None] * 9 + ["books"] * 20 + [f"common_crawl_{year}" for year in range(2010, 2024) for _ in range(3)] + ["common_crawl_2023_b"] * 40
+    rows = [(i, s, "ba"[i % 2]) for i, s in enumerate(sources)]
+
+    def cuts(values):
+        ordered = sorted(values, key=lambda s: (s is not None, s))
+        return [ordered[math.ceil(len(ordered) * j / 16) - 1] for j in range(1, 16)]
+
+    docs = spark.createDataFrame(rows, "doc_id long, source string, other string")
+    expected = cuts(sources)
+    assert text_cuts(docs, ["other", "source"], 16) == {"other": cuts([r[2] for r in rows]), "source": expected}
+    got = hilbert_shards(docs, ["source"], 4, ["doc_id"]).collect()
+    assert {r.doc_id: r.hilbert for r in got} == {i: sum(s is not None and (cut is None or s > cut) for cut in expected) for i, s, _ in rows}
+
+
 def test_licenses(spark, docs):
     got = scan_licenses(docs).collect()
     assert len(got) == len(TEXTS)
