@@ -3,12 +3,13 @@
 Everything is a built-in column expression (regular expressions, higher-order
 array functions, Spark ML's stop-word remover), so bodies never leave the JVM.
 Word counts explode tokens and aggregate them with partial aggregation, which
-absorbs the skew of very common words before the shuffle.
+absorbs the skew of very common words before the shuffle. Counts for each work
+are taken within its row and need no shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
@@ -80,12 +81,39 @@ def cloud_text(body: Column) -> Column:
     return F.lower(F.regexp_replace(no_punct, r"\s+", " "))
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once per row, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def tally(terms: Column) -> Column:
+    """The distinct terms of an array, each with its occurrences ``n``, read off the sorted array."""
+
+    def counts(ordered: Column) -> Column:
+        ends = F.transform(ordered, lambda t, i: F.when(~F.get(ordered, i + 1).eqNullSafe(t), i))
+        return computed_once(F.filter(ends, F.isnotnull), lambda last: F.transform(last, lambda end, k: counted(ordered, last, end, k)))
+
+    def counted(ordered: Column, last: Column, end: Column, k: Column) -> Column:
+        before = F.coalesce(F.get(last, k - 1), F.lit(-1))
+        return F.struct(F.get(ordered, end).alias("term"), (end - before).cast("long").alias("n"))
+
+    return computed_once(F.sort_array(terms), counts)
+
+
 def term_document_counts(works: DataFrame, min_length: int = 3, keep: Sequence[str] = ("x", "corpus")) -> DataFrame:
-    """Per work and term, occurrences of terms of at least ``min_length`` characters."""
+    """Per work and term, occurrences of terms of at least ``min_length`` characters.
+
+    ``x`` is the key of the works table, so a work's terms are all in its own row
+    and are counted there: a task holds one work at a time. If ``keep`` leaves
+    ``x`` out, the counts of works that share the kept columns are summed.
+    """
     terms = F.filter(F.split(cloud_text(F.col("story_body")), r"\s+"), lambda t: F.length(t) >= min_length)
-    # explode_outer: an inner explode makes the optimizer re-run the cleaning for a size filter.
-    exploded = works.where(F.col("story_body").isNotNull()).select(*keep, F.explode_outer(terms).alias("term"))
-    exploded = exploded.where(F.col("term").isNotNull())
+    with_body = works.where(F.col("story_body").isNotNull())
+    if "x" in keep:
+        # explode_outer: an inner explode makes the optimizer re-run the cleaning for a size filter.
+        counted = with_body.select(*keep, F.explode_outer(tally(terms)).alias("_count"))
+        return counted.select(*keep, "_count.term", "_count.n").where(F.col("term").isNotNull())
+    exploded = with_body.select(*keep, F.explode_outer(terms).alias("term")).where(F.col("term").isNotNull())
     return exploded.groupBy(*keep, "term").agg(rows().alias("n"))
 
 
