@@ -1,7 +1,7 @@
 """How far the wording of each source stands from the other sources of its language.
 
-A CountVectorizer keeps the terms that enough documents of a language use and
-turns each document into a sparse vector of exact counts. Sums of these vectors
+A CountVectorizer holds the terms that enough documents of a language use and
+turns the documents into sparse vectors of exact counts. Sums of these vectors
 by source give every source a share for each kept term. Two sources are compared
 term by term, but only over the terms that one of them uses: all others have the
 same two shares and count together.
@@ -9,6 +9,7 @@ same two shares and count together.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -24,6 +25,11 @@ from storymetrics.session import work_folder
 TERM_BYTES = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in bytes(range(256)).lower())
 WHOLE = 1_000_000_000
 
+# What a task holds before it passes rows on: distinct terms, bytes of terms for all sources, and for one row.
+HELD_TERMS = 300_000
+HELD_BYTES = 32_000_000
+ROW_BYTES = 1_000_000
+
 
 def share(count: Column, total: Column, terms: Column) -> Column:
     """The smoothed share of a term in billionths, at least 1, in whole numbers."""
@@ -35,44 +41,96 @@ def gap(p: Column, q: Column) -> Column:
     return F.call_function("div", (p - q) * (p - q), p + q)
 
 
-def labelled_terms(lang: bytes | None, text: bytes | None) -> bytes:
-    """The terms of a text, parted by spaces, each as ``language/term`` with the language percent-encoded."""
-    label = quote(lang or b"", safe="").encode() + b"/"
-    return b" ".join([label + t for t in (text or b"").translate(TERM_BYTES).split()])
+def terms_of(text: bytes | None) -> list[bytes]:
+    """The terms of a text in order."""
+    return (text or b"").translate(TERM_BYTES).split()
+
+
+def label(lang: bytes | None) -> bytes:
+    """What stands before each term of a language: its percent-encoded name and a slash."""
+    return quote(lang or b"", safe="").encode() + b"/"
+
+
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[list[list[bytes | None]]]:
+    """The string columns of some hundred rows at a time, as bytes."""
+    for whole in batches:
+        for first in range(0, whole.num_rows, 500):
+            yield [c.cast(pa.binary()).to_pylist() for c in whole.slice(first, 500).columns]
+
+
+def document_counts(docs: DataFrame) -> DataFrame:
+    """token and n: how many of ``docs`` (lang, text) use each labelled term."""
+
+    def counted(found: dict[bytes | None, Counter]) -> pa.RecordBatch:
+        tokens = [label(lang) + t for lang, terms in found.items() for t in terms]
+        uses = [n for terms in found.values() for n in terms.values()]
+        return pa.RecordBatch.from_arrays([pa.array(tokens, pa.binary()).cast(pa.string()), pa.array(uses, pa.int64())], names=["token", "n"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: defaultdict[bytes | None, Counter] = defaultdict(Counter)
+        for langs, texts in slices(batches):
+            for lang, text in zip(langs, texts):
+                found[lang].update(set(terms_of(text)))
+            if sum(map(len, found.values())) > HELD_TERMS:
+                yield counted(found)
+                found.clear()
+        yield counted(found)
+
+    return docs.select("lang", "text").mapInArrow(run, "token string, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
 def with_tokens(docs: DataFrame) -> DataFrame:
-    """lang, source and the labelled terms of ``docs`` (lang, source, text)."""
+    """lang, source and the labelled terms of ``docs`` (lang, source, text).
+
+    Short documents of one source share a row, because only the sums by source
+    count. Documents without terms have none.
+    """
+
+    def joined(rows: list[tuple[bytes | None, bytes | None, bytes]]) -> pa.RecordBatch:
+        columns = [pa.array([r[i] for r in rows], pa.binary()).cast(pa.string()) for i in range(3)]
+        return pa.RecordBatch.from_arrays(columns, names=["lang", "source", "terms"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for first in range(0, whole.num_rows, 500):
-                batch = whole.slice(first, 500)
-                langs, texts = (batch.column(i).cast(pa.binary()).to_pylist() for i in (0, 2))
-                found = pa.array(map(labelled_terms, langs, texts), pa.binary()).cast(pa.string())
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), found], names=["lang", "source", "terms"])
+        held: dict[tuple[bytes | None, bytes | None], bytearray] = {}
+        size = 0
+        for langs, sources, texts in slices(batches):
+            for lang, source, text in zip(langs, sources, texts):
+                if not (terms := terms_of(text)):
+                    continue
+                mark = b" " + label(lang)
+                row = held.setdefault((lang, source), bytearray())
+                before = len(row)
+                row += mark[not row :] + mark.join(terms)
+                size += len(row) - before
+                if len(row) > ROW_BYTES:
+                    size -= len(row)
+                    yield joined([(lang, source, bytes(held.pop((lang, source))))])
+            if size > HELD_BYTES:
+                yield joined([(*key, bytes(row)) for key, row in held.items()])
+                held, size = {}, 0
+        yield joined([(*key, bytes(row)) for key, row in held.items()])
 
     labelled = docs.select("lang", "source", "text").mapInArrow(run, "lang string, source string, terms string")
-    return labelled.select("lang", "source", F.when(F.col("terms") == "", F.array().cast("array<string>")).otherwise(F.split("terms", " ")).alias("tokens"))
+    return labelled.select("lang", "source", F.split("terms", " ").alias("tokens"))
 
 
 def count_vectors(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
-    """The sparse count vector of each of ``docs`` (lang, source, text), and the kept terms (lang, index, term).
+    """Sparse count vectors of ``docs`` (lang, source, text) by source, and the kept terms (lang, index, term).
 
     Each term carries its language, so one model holds a vocabulary for each
-    language: the terms that at least ``min_docs`` of its documents use.
+    language: the terms that at least ``min_docs`` of its documents use. These are
+    selected first, so the model learns from one row for each of them.
     """
-    tokens = with_tokens(docs)
+    frequent = document_counts(docs).where(F.col("n") >= min_docs).select(F.array("token").alias("tokens"))
     # The model can't be empty, so an empty term is always in it.
-    filler = docs.sparkSession.range(min_docs).select(F.array(F.lit("/")).alias("tokens"))
-    counter = CountVectorizer(inputCol="tokens", outputCol="counts", minDF=float(min_docs), vocabSize=2**31 - 1)
-    model = counter.fit(tokens.select("tokens").unionByName(filler))
+    filler = docs.sparkSession.range(1).select(F.array(F.lit("/")).alias("tokens"))
+    model = CountVectorizer(inputCol="tokens", outputCol="counts", vocabSize=2**31 - 1).fit(frequent.unionByName(filler))
     path = work_folder(docs.sparkSession, "vocabulary")
     model.save(path)
     entries = docs.sparkSession.read.parquet(f"{path}/data").select(F.posexplode("vocabulary").alias("index", "entry"))
     parts = F.split("entry", "/")
     kept = entries.select(F.url_decode(parts[0]).alias("lang"), "index", parts[1].alias("term"))
-    return model.transform(tokens).select("lang", "source", "counts"), kept.where("term <> ''")
+    return model.transform(with_tokens(docs)).select("lang", "source", "counts"), kept.where("term <> ''")
 
 
 def source_divergence(docs: DataFrame, min_docs: int = 10, top: int = 10) -> DataFrame:
@@ -136,8 +194,9 @@ def source_gaps(groups: DataFrame, used: DataFrame) -> DataFrame:
     alike = used.groupBy("lang", "source", "unused", "p").agg(F.count(F.lit(1)).alias("times")).join(other, "lang").where("source <> item")
     single = alike.select("lang", "source", "item", (F.col("times") * (gap(F.col("p"), F.col("other_unused")) - neither)).alias("value"))
 
-    theirs = used.select("lang", "index", F.col("source").alias("item"), F.col("p").alias("q"), F.col("unused").alias("other_unused"))
-    both = used.join(theirs, ["lang", "index"]).where("source < item")
+    # An index belongs to one language.
+    theirs = used.select("index", F.col("source").alias("item"), F.col("p").alias("q"), F.col("unused").alias("other_unused"))
+    both = used.join(theirs, "index").where("source < item")
     mended = gap(F.col("p"), F.col("q")) - gap(F.col("p"), F.col("other_unused")) - gap(F.col("q"), F.col("unused")) + neither
     shared = both.groupBy("lang", "source", "item").agg(F.sum(mended).alias("value"))
 

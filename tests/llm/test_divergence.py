@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+from storymetrics.llm import divergence
 from storymetrics.llm.divergence import source_divergence
 
 
@@ -54,3 +55,14 @@ def test_matches_counting(spark):
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "text string, lang string, source string")
     assert source_divergence(docs).count() == 0
+
+
+def test_short_documents_share_a_vector(spark, monkeypatch):
+    rows = [(f"the {'ab'[i % 2]} word {'x' * (i % 4 + 1)}", "en", "st"[i % 3 % 2]) for i in range(60)]
+    docs = spark.createDataFrame(rows, "text string, lang string, source string").coalesce(1)
+    assert divergence.count_vectors(docs, 2)[0].count() == 2
+    # The same sums when rows are passed on early.
+    for limit in ("HELD_TERMS", "HELD_BYTES", "ROW_BYTES"):
+        monkeypatch.setattr(divergence, limit, 40)
+    assert divergence.count_vectors(docs, 2)[0].count() > 2
+    assert {tuple(r) for r in source_divergence(docs, 2, 3).collect()} == plain_divergence(rows, 2, 3)
