op8_license_scan: explode only runs made of license words

Symptom: The license scan spent most of its CPU on three-word runs that no license text contains.
Evidence: Over 0.51 GB of documents, tasks took 429 CPU seconds a GB (JVM 415, Python 1, GC 4). Nearly all of it was one stage that joined every run of words to a string, exploded it and copied the document's words to each row.
Fix: Runs with a word that no license text has are dropped before their strings are built, and the words are counted before the explode so that they aren't copied. The results are the same.
Effect: at 0.6 GB of input CPU 497 -> 256 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 30 -> 10 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 3041 -> 1002 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 66 -> 21 s, peak JVM execution memory of a task 75 -> 75 MB; with hot keys, at 0.6 GB of input CPU 243 -> 227 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -10,6 +10,9 @@ covered word is an equal word.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -44,17 +47,23 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
 
 
-def runs(found: Column, k: int) -> Column:
-    """Every run of ``k`` words joined by spaces, in order."""
-    at = F.sequence(F.lit(0), F.size(found) - k)
-    return F.when(F.size(found) < k, F.array().cast("array<string>")).otherwise(F.transform(at, lambda i: F.concat_ws(" ", *[F.get(found, i + n) for n in range(k)])))
+def runs(found: Column, k: int, vocabulary: Sequence[str] | None = None) -> Column:
+    """Every run of ``k`` words: its place and its words joined by spaces, in order. With a vocabulary, only runs of its words."""
+
+    def run(i: Column) -> list[Column]:
+        return [F.get(found, i + n) for n in range(k)]
+
+    at = F.when(F.size(found) < k, F.array().cast("array<int>")).otherwise(F.sequence(F.lit(0), F.size(found) - k))
+    if vocabulary is not None:
+        at = F.filter(at, lambda i: reduce(Column.__and__, [word.isin(vocabulary) for word in run(i)]))
+    return F.transform(at, lambda i: F.struct(i.alias("place"), F.concat_ws(" ", *run(i)).alias("run")))
 
 
 def template_runs(spark: SparkSession, k: int, phrases: dict[str, str], texts: dict[str, str]) -> DataFrame:
     """One row for each run of each template: template, label, base, length (words), place and run."""
     rows = [(i, text, label, i < len(phrases)) for i, (text, label) in enumerate([*phrases.items(), *texts.items()])]
     table = spark.createDataFrame(rows, "template int, text string, label string, base boolean").withColumn("w", words(F.col("text")))
-    return table.select("template", "label", "base", F.size("w").alias("length"), F.posexplode(runs(F.col("w"), k)).alias("place", "run"))
+    return table.select("template", "label", "base", F.size("w").alias("length"), F.inline(runs(F.col("w"), k)))
 
 
 def scan_licenses(
@@ -77,14 +86,19 @@ def scan_licenses(
     templates, 0 without a label. A null text has no words.
     """
     templates = template_runs(docs.sparkSession, k, PHRASES if phrases is None else phrases, TEXTS if texts is None else texts)
+    # Most runs of a text hold a word that no template has. They are left out before they are joined to strings and exploded.
+    vocabulary = sorted({word for (run,) in templates.select("run").collect() for word in run.split(" ")})
     # The run "" stands before each text and keeps documents without votes. This table depends on the templates alone.
     templates = templates.unionByName(docs.sparkSession.createDataFrame([(None, None, False, 0, -1, "")], templates.schema))
     texts_ = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), words(F.coalesce(text_column, F.lit(""))).alias("w"))
+    # Counted here, or else the whole column of words is copied to each exploded run.
+    texts_ = texts_.withColumn("n_words", F.size("w"))
     # The outer form has no filter on the runs that the optimizer would push below the column of words and evaluate for each word.
+    before = F.array(F.struct(F.lit(-1).alias("place"), F.lit("").alias("run")))
     votes = (
-        texts_.select("row", "id", F.size("w").alias("n_words"), F.posexplode_outer(F.concat(F.array(F.lit("")), runs(F.col("w"), k))).alias("at", "run"))
+        texts_.select("row", "id", "n_words", F.inline_outer(F.concat(before, runs(F.col("w"), k, vocabulary))).alias("at", "run"))
         .join(F.broadcast(templates), "run")
-        .withColumn("diagonal", F.col("at") - 1 - F.col("place"))
+        .withColumn("diagonal", F.col("at") - F.col("place"))
     )
     # Dealt once by document; all that follows groups within a document.
     line = ["row", "id", "n_words", "template", "label", "base", "length"]

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storymetrics.llm.hilbert_shards import hilbert_index, hilbert_shards, text_cuts
-from storymetrics.llm.licenses import scan_licenses
+from storymetrics.llm.licenses import runs, scan_licenses, words
 from storymetrics.llm.main_text import MARKED, join_main, labelled_pages, main_text, read_blocks, train_field
 from storymetrics.llm.packing import best_fit, pack_pieces, tokenize_pieces
 from storymetrics.llm.pieces import Normalizer, encode_documents
@@ -142,6 +142,23 @@ def test_licenses(spark, docs):
     assert scan_licenses(docs.limit(0)).count() == 0
 
 
+def test_license_scan_explodes_only_runs_of_template_words(spark):
+    # Made-up texts: a license named twice, words of licenses in another order, missing and repeated identifiers.
+    named = "It is under the MIT license, yes, under the MIT license"
+    rows = [(None, named), (1, named), (1, named), (1, "license mit the under"), (2, None), (None, "the")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = docs.where("doc_id = 1").limit(1).select(F.inline(runs(words(F.col("text")), 3, ["under", "the", "mit", "license"])))
+    assert left.columns == ["place", "run"]
+    assert [tuple(r) for r in left.collect()] == [(2, "under the mit"), (3, "the mit license"), (7, "under the mit"), (8, "the mit license")]
+    scanned = scan_licenses(docs)
+    # The words of a text are not copied to each of its runs.
+    assert re.search(r"Generate inline\(concat.*\[row#\w+, id#\w+, n_words#\w+\], true", scanned._jdf.queryExecution().executedPlan().toString())
+    found = ("mit", 1.0, 11, 2, 2, 7)
+    nothing = ("", 0.0)
+    got = Counter((r.doc_id, r.labels, r.score, r.n_words, r.n_base, r.first_word, r.last_word) for r in scanned.collect())
+    assert got == Counter([(None, *found), (1, *found), (1, *found), (1, *nothing, 4, 0, None, None), (2, *nothing, 0, 0, None, None), (None, *nothing, 1, 0, None, None)])
+
+
 def test_pieces_match_the_library_and_cover_the_text(docs):
     import sentencepiece
 
