text_statistics: count syllables in one pass over the text

Symptom: Counting syllables took about half of the CPU of text_statistics, as each body was rewritten twice before the count.
Evidence: Over 0.05 GB, JVM CPU was 437 seconds a GB. All but a tenth was in the stage that applies the counting patterns.
Fix: One pattern with look-ahead counts the same syllables on the text as it is. The results are the same, also for the readability queries that share the counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 417 -> 317 s, shuffle 0.73 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 27 -> 16 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 1619 -> 1137 s, shuffle 4.38 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 2.87 -> 2.87 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 203 -> 203 MB; with hot keys, at 1 GB of input CPU 426 -> 271 s, shuffle 0.73 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 28 -> 14 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -127,9 +127,9 @@ def top_terms(counts: DataFrame, n: int = 100, by: Sequence[str] = ("corpus",))
 # Readability counting rules, applied to the lower-cased body without apostrophes.
 WORD_PATTERN = r"\p{L}+"
 SENTENCE_PATTERN = r"\p{L}[^.!?]*"
-SILENT_E_PATTERN = r"([^aeiouyl\P{L}])e(\P{L}|$)"
-VOWEL_RUN_PATTERN = r"[aeiouy]+"
-EXTRA_SYLLABLE_PATTERN = r"[aeiouy][^aeiouy\P{L}]+[aeiouy]"
+# A word has a syllable for each run of vowels after its first: a vowel, consonants, and a vowel that is not a silent final e.
+# The last vowel is only looked at, because its run may also begin the next match. A final e after an l is not silent.
+EXTRA_SYLLABLE_PATTERN = r"[aeiouy][^aeiouy\P{L}]++(?=[aeiouy])(?!(?<!l)e(?!\p{L}))"
 
 
 def text_counts(body: Column) -> tuple[Column, Column, Column]:
@@ -137,8 +137,7 @@ def text_counts(body: Column) -> tuple[Column, Column, Column]:
     text = F.translate(F.lower(body), "'’", "")
     words = F.regexp_count(text, F.lit(WORD_PATTERN))
     sentences = F.regexp_count(text, F.lit(SENTENCE_PATTERN))
-    shaped = F.regexp_replace(F.regexp_replace(text, SILENT_E_PATTERN, "$1$2"), VOWEL_RUN_PATTERN, "aa")
-    syllables = words + F.regexp_count(shaped, F.lit(EXTRA_SYLLABLE_PATTERN))
+    syllables = words + F.regexp_count(text, F.lit(EXTRA_SYLLABLE_PATTERN))
     return words.cast("long"), sentences.cast("long"), syllables.cast("long")
 
 

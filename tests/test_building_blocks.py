@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -28,6 +30,23 @@ def test_readability_examples(spark):
     assert scores[3] == (None, None)
 
 
+def test_text_counts_follow_the_rules_in_one_pass_each(spark):
+    # Invented strings of the signs that the rules tell apart, some of them repeated, and a missing text.
+    draw = random.Random(7)
+    texts = [None, "", *("".join(draw.choices("aeeilytté1. -'’\nE", k=draw.randint(1, 14))) for _ in range(4000))]
+
+    def counted(text):
+        text = re.sub("['’]", "", text.lower())
+        words = len(re.findall(r"[^\W\d_]+", text))
+        shaped = re.sub("[aeiouy]+", "aa", re.sub(r"([^aeiouyl\W\d_])e([\W\d_]|$)", r"\1\2", text))
+        return words, len(re.findall(r"[^\W\d_][^.!?]*", text)), words + len(re.findall(r"[aeiouy][^aeiouy\W\d_]+[aeiouy]", shaped))
+
+    df = spark.createDataFrame([(i, "c", i % 5, t) for i, t in enumerate(texts)], "x int, corpus string, work_id int, story_body string")
+    stats = X.text_statistics(df)
+    assert {r.x: (r.words, r.sentences, r.syllables) for r in stats.collect()} == {i: counted(t) for i, t in enumerate(texts) if t is not None}
+    assert "regexp_replace" not in stats._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_dates_and_ranks(spark):
     df = spark.createDataFrame([("2019-03-14",), ("2019/03/14",), ("14 Mar 2019",), ("N/A",)], "d string")
     got = [r[0] for r in df.select(parse_date("d")).collect()]
