text_statistics: remove apostrophes by whole-string replacement

Symptom: Removing two kinds of apostrophes cost more CPU than lower-casing the text.
Evidence: Over 0.05 GB, JVM CPU was 307 seconds a GB and task run time 596. translate looks up each character of a body in a map.
Fix: Two plain replacements remove the same characters. The results are the same, also for the readability queries that share the counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 417 -> 317 s, shuffle 0.73 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 27 -> 16 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 1619 -> 1137 s, shuffle 4.38 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 2.87 -> 2.87 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 203 -> 203 MB; with hot keys, at 1 GB of input CPU 426 -> 271 s, shuffle 0.73 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 28 -> 14 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -134,7 +134,8 @@ EXTRA_SYLLABLE_PATTERN = r"[aeiouy][^aeiouy\P{L}]++(?=[aeiouy])(?!(?<!l)e(?!\p{L
 
 def text_counts(body: Column) -> tuple[Column, Column, Column]:
     """Word, sentence and syllable counts of a text (NULL text gives NULL counts)."""
-    text = F.translate(F.lower(body), "'’", "")
+    # Two replacements of whole strings cost less than translate, which looks up every character.
+    text = F.replace(F.replace(F.lower(body), F.lit("'"), F.lit("")), F.lit("’"), F.lit(""))
     words = F.regexp_count(text, F.lit(WORD_PATTERN))
     sentences = F.regexp_count(text, F.lit(SENTENCE_PATTERN))
     syllables = words + F.regexp_count(text, F.lit(EXTRA_SYLLABLE_PATTERN))

@@ -44,7 +44,8 @@ def test_text_counts_follow_the_rules_in_one_pass_each(spark):
     df = spark.createDataFrame([(i, "c", i % 5, t) for i, t in enumerate(texts)], "x int, corpus string, work_id int, story_body string")
     stats = X.text_statistics(df)
     assert {r.x: (r.words, r.sentences, r.syllables) for r in stats.collect()} == {i: counted(t) for i, t in enumerate(texts) if t is not None}
-    assert "regexp_replace" not in stats._jdf.queryExecution().optimizedPlan().toString()
+    plan = stats._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_replace" not in plan and "translate" not in plan
 
 
 def test_dates_and_ranks(spark):
